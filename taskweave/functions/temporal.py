@@ -78,3 +78,16 @@ def utc_date_of(ts: Column | str) -> Column:
 def utc_midnight(day: Column | str) -> Column:
     """The instant 00:00 UTC of a calendar day."""
     return F.timestamp_seconds(F.unix_date(_col(day)).cast("long") * F.lit(86400))
+
+
+def due_date_sql(column: str) -> str:
+    """DuckDB twin of `due_date_of`, for reference SQL in tests."""
+    return (
+        f"(CASE WHEN regexp_full_match({column}, '[0-9][0-9][0-9][0-9]-[0-9][0-9]?-[0-9][0-9]?') "
+        f"THEN try_strptime({column}, '%Y-%m-%d')::DATE END)"
+    )
+
+
+def instant_sql(column: str) -> str:
+    """DuckDB twin of `instant_of` for zoned ISO-8601 text."""
+    return f"TRY_CAST({column} AS TIMESTAMPTZ)"

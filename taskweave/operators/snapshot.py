@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taskweave.dates import as_date
+from taskweave.functions.temporal import due_date_sql
 from taskweave.functions import (
     due_date_of,
     instant_of,
@@ -102,15 +103,14 @@ def overdue_totals_by_run_date(tasks: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the one-day snapshot, used by the tests.
-DAILY_TASK_SNAPSHOT_SQL = """
-SELECT DATE '{day}' AS snapshot_date,
+DAILY_TASK_SNAPSHOT_SQL = f"""
+SELECT DATE '{{day}}' AS snapshot_date,
        CASE WHEN project IS NULL THEN 0 ELSE project.id END AS project_id,
        CASE WHEN project IS NULL THEN '(no project)' ELSE project.name END AS project_name,
        owner.id AS owner_id, owner.email AS owner_email, status,
        count(*)::BIGINT AS task_count,
        count(*) FILTER (WHERE status IS NOT NULL AND status <> 'done'
-             AND (CASE WHEN regexp_full_match(due_date, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
-                       THEN try_strptime(due_date, '%Y-%m-%d')::DATE END) < DATE '{day}')::BIGINT AS overdue_count
-FROM landed_tasks WHERE run_date = DATE '{day}'
+             AND {due_date_sql("due_date")} < DATE '{{day}}')::BIGINT AS overdue_count
+FROM landed_tasks WHERE run_date = DATE '{{day}}'
 GROUP BY ALL
 """
