@@ -26,6 +26,7 @@ from taskweave.functions import (
 )
 from taskweave.conventions import NO_PROJECT_ID, NO_PROJECT_LABEL
 from taskweave.operators.snapshot import on_day
+from taskweave.functions.temporal import due_date_sql, instant_sql
 
 
 def latest_row_per_id(tasks: DataFrame, partition: tuple[str, ...] = ("id",)) -> DataFrame:
@@ -179,3 +180,67 @@ def due_soon_tasks(tasks: DataFrame, day: dt.date | str, window_days: int = 7) -
         due.alias("due_date"),
         F.date_diff(due, F.lit(d)).alias("days_left"),
     )
+
+
+# Reference SQL (DuckDB) for the current-day reports; `{day}` is the day.
+_T = f"""WITH t AS (SELECT *, {due_date_sql('due_date')} AS due,
+    (status IS NOT NULL AND status <> 'done') AS open,
+    coalesce(status IS NOT NULL AND status <> 'done' AND {due_date_sql('due_date')} < DATE '{{day}}', false) AS overdue,
+    COALESCE(project.name, '(no project)') AS label
+  FROM landed_tasks WHERE run_date = DATE '{{day}}')
+"""
+
+OWNER_WORKLOAD_SQL = _T + """
+SELECT owner.id AS owner_id, count(*)::BIGINT AS tasks, count(*) FILTER (WHERE open)::BIGINT AS open_tasks,
+       count(*) FILTER (WHERE overdue)::BIGINT AS overdue, count(DISTINCT owner.email)::BIGINT AS emails,
+       count(DISTINCT CASE WHEN project IS NULL THEN 0 ELSE project.id END)::BIGINT AS projects
+FROM t GROUP BY 1
+"""
+
+PROJECT_HEALTH_SQL = _T + """
+SELECT CASE WHEN project IS NULL THEN 0 ELSE project.id END AS project_id,
+       CASE WHEN project IS NULL THEN '(no project)' ELSE min(project.name) END AS project_name,
+       count(*)::BIGINT AS tasks, count(*) FILTER (WHERE open)::BIGINT AS open_tasks,
+       count(*) FILTER (WHERE overdue)::BIGINT AS overdue,
+       CASE WHEN count(*) FILTER (WHERE open) > 0
+            THEN (count(*) FILTER (WHERE overdue))::DOUBLE / count(*) FILTER (WHERE open) END AS overdue_share,
+       min(due) FILTER (WHERE overdue) AS oldest_overdue_due
+FROM t GROUP BY 1, project IS NULL
+"""
+
+OVERDUE_TASKS_SQL = _T + """
+SELECT id, owner.id AS owner_id, owner.email AS owner_email, project.id AS project_id, status,
+       due AS due_date, (DATE '{day}' - due)::INT AS days_overdue
+FROM t WHERE overdue
+"""
+
+OVERDUE_AGING_BUCKETS_SQL = _T + """
+SELECT label AS project_name,
+       CASE WHEN DATE '{day}' - due <= 7 THEN '1-7' WHEN DATE '{day}' - due <= 30 THEN '8-30'
+            WHEN DATE '{day}' - due <= 90 THEN '31-90' ELSE '91+' END AS bucket,
+       count(*)::BIGINT AS tasks
+FROM t WHERE overdue GROUP BY 1, 2
+"""
+
+TOP_OVERDUE_PROJECTS_SQL = _T + """
+SELECT (row_number() OVER (ORDER BY overdue DESC, project_name))::INT AS rank, project_name, overdue FROM (
+  SELECT label AS project_name, count(*) FILTER (WHERE overdue)::BIGINT AS overdue FROM t GROUP BY 1)
+ORDER BY rank LIMIT 10
+"""
+
+_LATEST = f"""WITH t AS (SELECT *, {instant_sql('updated_at')} AS ts, {due_date_sql('due_date')} AS due
+  FROM landed_tasks WHERE run_date = DATE '{{day}}'
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY {instant_sql('updated_at')} DESC) = 1)
+"""
+
+STALE_OPEN_TASKS_SQL = _LATEST + """
+SELECT id, owner.id AS owner_id, project.id AS project_id, status, date_trunc('second', ts) AS updated_at,
+       floor((epoch(CAST(DATE '{day}' AS TIMESTAMP)) - epoch(ts)) / 86400)::INT AS idle_days
+FROM t WHERE status IS NOT NULL AND status <> 'done'
+  AND epoch(CAST(DATE '{day}' AS TIMESTAMP)) - epoch(ts) >= 30 * 86400
+"""
+
+DUE_SOON_TASKS_SQL = _LATEST + """
+SELECT id, owner.id AS owner_id, project.id AS project_id, due AS due_date, (due - DATE '{day}')::INT AS days_left
+FROM t WHERE status IS NOT NULL AND status <> 'done' AND due BETWEEN DATE '{day}' AND DATE '{day}' + 6
+"""

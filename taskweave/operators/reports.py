@@ -27,6 +27,13 @@ def label_status_counts(tasks: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("task_count"))
 
 
+def label_status_counts_by_day(tasks: DataFrame) -> DataFrame:
+    """(run_date, project_name, status, task_count) for every landed day at once."""
+    return tasks.groupBy(
+        "run_date", project_label("project").alias("project_name"), F.col("status")
+    ).agg(F.count(F.lit(1)).alias("task_count"))
+
+
 def ordered_counts(counts: DataFrame) -> DataFrame:
     return counts.orderBy(F.col("project_name").asc(), F.col("status").asc())
 
@@ -169,3 +176,8 @@ FROM labels l CROSS JOIN statuses s
 LEFT JOIN counts c ON c.project_name = l.project_name AND c.status IS NOT DISTINCT FROM s.status
 ORDER BY 1, 2
 """
+
+TASK_COUNT_HISTORY_SQL = f"""
+SELECT run_date, {_LABEL} AS project_name, status, count(*)::BIGINT AS task_count
+FROM landed_tasks GROUP BY run_date, {_LABEL}, status
+"""

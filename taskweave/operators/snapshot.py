@@ -114,3 +114,17 @@ SELECT DATE '{{day}}' AS snapshot_date,
 FROM landed_tasks WHERE run_date = DATE '{{day}}'
 GROUP BY ALL
 """
+
+RAW_TASKS_SQL = f"""
+SELECT id, title, description, status, {due_date_sql('due_date')} AS due_date,
+  owner.id AS owner_id, owner.email AS owner_email, project.id AS project_id, project.name AS project_name,
+  date_trunc('second', TRY_CAST(created_at AS TIMESTAMPTZ)) AS created_at,
+  date_trunc('second', TRY_CAST(updated_at AS TIMESTAMPTZ)) AS updated_at
+FROM landed_tasks WHERE run_date = DATE '{{day}}'
+"""
+
+OVERDUE_FLAGS_SQL = f"""
+SELECT id, status, {due_date_sql('due_date')} AS due_date,
+  coalesce(status IS NOT NULL AND status <> 'done' AND {due_date_sql('due_date')} < DATE '{{day}}', false) AS overdue
+FROM landed_tasks WHERE run_date = DATE '{{day}}'
+"""

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taskweave.functions.temporal import due_date_sql
+
 
 def overdue_trend(snapshots: DataFrame) -> DataFrame:
     """(snapshot_date, total_overdue) per stored day, in date order."""
@@ -21,6 +23,20 @@ def overdue_trend(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def backfilled_overdue_trend(snapshots: DataFrame, landed_totals: DataFrame) -> DataFrame:
+    """The overdue trend as it reads once every landed day has been rebuilt:
+    landed days from their extract's totals, other stored days as stored.
+
+    `landed_totals` has (run_date, overdue), one row per landed day.
+    """
+    landed = landed_totals.select(
+        F.col("run_date").alias("snapshot_date"), F.col("overdue").cast("long").alias("total_overdue")
+    )
+    stored = snapshots.groupBy("snapshot_date").agg(F.sum("overdue_count").cast("long").alias("total_overdue"))
+    kept = stored.join(landed.select("snapshot_date"), "snapshot_date", "left_anti")
+    return kept.unionByName(landed).orderBy("snapshot_date")
+
+
 def overdue_trend_by_project(snapshots: DataFrame) -> DataFrame:
     return snapshots.groupBy("snapshot_date", "project_id", "project_name").agg(
         F.sum("task_count").cast("long").alias("total_tasks"),
@@ -149,3 +165,13 @@ FROM b, generate_series(b.lo + INTERVAL 1 DAY, b.hi - INTERVAL 1 DAY, INTERVAL 1
 WHERE b.lo < b.hi AND CAST(g.d AS DATE) NOT IN (SELECT snapshot_date FROM snapshot_history)
 ORDER BY 1
 """
+
+OVERDUE_TREND_BACKFILLED_SQL = f"""
+WITH l AS (SELECT run_date AS snapshot_date,
+                  count(*) FILTER (WHERE status IS NOT NULL AND status <> 'done'
+                                   AND {due_date_sql('due_date')} < run_date)::BIGINT AS total_overdue
+           FROM landed_tasks GROUP BY 1)
+SELECT snapshot_date, sum(overdue_count)::BIGINT AS total_overdue FROM snapshot_history
+WHERE snapshot_date NOT IN (SELECT snapshot_date FROM l) GROUP BY 1
+UNION ALL SELECT * FROM l ORDER BY 1
+"""
