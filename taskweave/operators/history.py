@@ -360,7 +360,7 @@ REOPENED_TASKS_SQL = _DAYS_SQL + """
              AND b.status IS DISTINCT FROM 'done') AS reopened_on
         FROM x a WHERE a.status = 'done')
 SELECT c.id, min(c.first_done) AS first_done, arg_min(c.reopened_on, c.first_done) AS reopened_on,
-       arg_min(x.status, c.first_done) AS status_after
+       first(x.status ORDER BY c.first_done) AS status_after
 FROM c JOIN x ON x.id = c.id AND x.run_date = c.reopened_on
 WHERE c.reopened_on IS NOT NULL GROUP BY c.id
 """

@@ -128,3 +128,13 @@ SELECT id, status, {due_date_sql('due_date')} AS due_date,
   coalesce(status IS NOT NULL AND status <> 'done' AND {due_date_sql('due_date')} < DATE '{{day}}', false) AS overdue
 FROM landed_tasks WHERE run_date = DATE '{{day}}'
 """
+
+# The current-state table after replacing it with the day's rows, which only
+# happens when every required column is filled and ids are non-negative.
+REPLACE_RAW_TASKS_SQL = f"""
+WITH n AS ({RAW_TASKS_SQL}),
+bad AS (SELECT count(*) > 0 AS b FROM n WHERE id IS NULL OR id < 0 OR title IS NULL OR description IS NULL
+        OR status IS NULL OR owner_id IS NULL OR owner_id < 0 OR owner_email IS NULL
+        OR created_at IS NULL OR updated_at IS NULL)
+SELECT * FROM n WHERE NOT (SELECT b FROM bad)
+"""

@@ -56,7 +56,10 @@ def replace_snapshot_day(spark: SparkSession, tables_dir: str, day: dt.date = RE
     """Reload one stored day from its landed extract."""
     wh, _ = seeded_warehouse(spark, tables_dir, "replace_snapshot_day")
     rows = daily_task_snapshot(tables.landed_tasks(spark, tables_dir), day)
-    wh.replace_snapshot_day(rows, day)
+    try:
+        wh.replace_snapshot_day(rows, day)
+    except LoadRejected as rejected:
+        log.warning("snapshot load for %s rejected: %s", day, rejected.violations)
     return wh.snapshots()
 
 
@@ -162,8 +165,13 @@ ENSURE_TABLES_SQL = "SELECT * FROM snapshot_history"
 DROP_SNAPSHOT_DAY_SQL = "SELECT * FROM snapshot_history WHERE snapshot_date <> DATE '{day}'"
 
 REPLACE_SNAPSHOT_DAY_SQL = (
-    "SELECT * FROM snapshot_history WHERE snapshot_date <> DATE '{day}' UNION ALL "
+    "WITH n AS ("
     + _SNAPSHOT_OF.format(day="DATE '{day}'", due=_due("due_date"), src="landed_tasks WHERE run_date = DATE '{day}'")
+    + "), bad AS (SELECT count(*) > 0 AS b FROM n WHERE project_name IS NULL OR owner_id IS NULL "
+    "OR owner_email IS NULL OR status IS NULL OR project_id IS NULL) "
+    "SELECT * FROM snapshot_history WHERE snapshot_date <> DATE '{day}' OR (SELECT b FROM bad) "
+    "OR NOT EXISTS (SELECT 1 FROM n) "
+    "UNION ALL SELECT * FROM n WHERE NOT (SELECT b FROM bad)"
 )
 
 SNAPSHOT_BACKFILL_SQL = (

@@ -48,9 +48,9 @@ def test_page_unnest_keys_and_records(spark, tables_dir, duck):
 
 
 def test_replace_raw_tasks_matches_flat_rows(spark, tables_dir, duck):
-    from taskweave.operators.snapshot import RAW_TASKS_SQL
+    from taskweave.operators.snapshot import REPLACE_RAW_TASKS_SQL
 
-    assert_same_rows(jobs.replace_raw_tasks(spark, tables_dir), duck, RAW_TASKS_SQL.format(day=REPORT_DAY))
+    assert_same_rows(jobs.replace_raw_tasks(spark, tables_dir), duck, REPLACE_RAW_TASKS_SQL.format(day=REPORT_DAY))
 
 
 # -- load semantics on small tables built here ---------------------------------
