@@ -103,6 +103,28 @@ def daily_sync_rerun(spark: SparkSession, tables_dir: str, day: dt.date = SYNC_D
     return wh.snapshots()
 
 
+def warehouse_export(spark: SparkSession, tables_dir: str, day: dt.date = REPORT_DAY) -> DataFrame:
+    """Export the current tasks of `day` and every stored snapshot day into a
+    SQL warehouse over JDBC, twice (a rerun must not double a day), and read
+    the exported snapshot table back.
+
+    The target here is an embedded Derby database in the run folder, which
+    lives inside the Spark JVM; a real deployment passes its warehouse URL.
+    """
+    from taskweave.plans.export import JdbcTarget, export_raw_tasks, export_snapshot_days
+
+    run = storage.new_run_folder(spark, "warehouse_export").removeprefix("file:")
+    target = JdbcTarget(f"jdbc:derby:{run}/derby;create=true", "org.apache.derby.jdbc.EmbeddedDriver", connections=1)
+    history = tables.snapshot_history(spark, tables_dir)
+    days = sorted(r["snapshot_date"] for r in history.select("snapshot_date").distinct().collect())
+    raw = flatten_tasks(on_day(tables.landed_tasks(spark, tables_dir), day))
+    for _ in range(2):
+        export_raw_tasks(target, raw)
+        export_snapshot_days(spark, target, history, days)
+    exported = target.read(spark, "DAILY_TASK_SNAPSHOT")
+    return exported.select(*history.columns)
+
+
 def land_task_pages(spark: SparkSession, tables_dir: str, day: dt.date = SYNC_DAY) -> DataFrame:
     run = storage.new_run_folder(spark, "land_task_pages")
     landed = landing.land_tasks(spark, tables.api_pages(spark, tables_dir), f"{run}/landed", day)

@@ -257,3 +257,8 @@ SELECT run_date, shard, page_no, position, json_extract(rec, '$.id')::BIGINT AS
   json_extract_string(rec, '$.created_at') AS created_at, json_extract_string(rec, '$.archived_at') AS archived_at
 FROM e WHERE resource = 'projects'
 """
+
+DAY_TASK_RECORDS_SQL = PAGE_LOG_SQL + f"""
+SELECT run_date, shard, page_no, position, {TYPED_TASK_SQL} FROM e
+WHERE resource = 'tasks' AND run_date = DATE '{{day}}'
+"""
