@@ -42,3 +42,11 @@ def reopened_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def completion_lag_by_project(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.completion_lag_by_project(tables.landed_tasks(spark, tables_dir))
+
+
+def overdue_risk_model(spark: SparkSession, tables_dir: str, horizon: int = 7) -> DataFrame:
+    """Risk that each open task of the latest landed day becomes overdue
+    within `horizon` days, from a model fitted on the earlier days."""
+    from taskweave.operators import risk
+
+    return risk.score_open_tasks(tables.landed_tasks(spark, tables_dir), horizon)
