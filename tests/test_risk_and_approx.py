@@ -60,4 +60,4 @@ def test_age_quantiles_within_rank_error(spark, tables_dir):
         for q, got in ((0.5, r["p50_days"]), (0.9, r["p90_days"])):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
-            assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
+            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n
