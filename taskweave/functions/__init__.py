@@ -20,6 +20,7 @@ from taskweave.functions.tasks import (
     not_closed,
     project_key,
     project_label,
+    row_digest,
     snapshot_project_id,
     snapshot_project_name,
 )
@@ -38,6 +39,7 @@ __all__ = [
     "not_closed",
     "project_key",
     "project_label",
+    "row_digest",
     "snapshot_project_id",
     "snapshot_project_name",
 ]

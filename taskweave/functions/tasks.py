@@ -81,3 +81,13 @@ def snapshot_project_name(project: Column | str = "project") -> Column:
     `(no project)` when the struct itself is null."""
     p = _col(project)
     return F.when(p.isNull(), F.lit(NO_PROJECT_LABEL)).otherwise(p.getField("name"))
+
+
+def row_digest(*cols: Column | str) -> Column:
+    """64-bit digest of the given columns' values, nulls included.
+
+    Used to compare the versions of one task (a handful of rows), where a
+    collision has probability about 2^-64 per comparison; it lets shuffles
+    carry eight bytes instead of long text fields.
+    """
+    return F.xxhash64(F.to_json(F.struct(*[_col(c) for c in cols]), {"ignoreNullFields": "false"}))

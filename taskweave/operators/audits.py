@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from taskweave.conventions import CLOSED_STATUS
 from taskweave.dates import as_date
-from taskweave.functions import due_date_form, is_closed, is_iso_instant, utc_midnight
+from taskweave.functions import due_date_form, is_closed, is_iso_instant, row_digest, utc_midnight
 from taskweave.functions.temporal import due_date_sql
 from taskweave.operators.snapshot import on_day, overdue_totals_by_run_date
 
@@ -46,11 +46,12 @@ def status_values_audit(tasks: DataFrame) -> DataFrame:
 def landed_duplicates_audit(tasks: DataFrame) -> DataFrame:
     """Per day: rows, distinct ids, exact repeats and ids with conflicting versions.
 
-    Whole rows are grouped first (one shuffle on the full row), then per id,
-    then per day; each level shrinks the data before the next.
+    Rows are compared through a digest of all their columns, grouped within
+    (run day, id), so the shuffle carries keys and digests, not long text.
+    Grouping goes row version -> id -> day; each level shrinks the data.
     """
-    cols = [c for c in tasks.columns]
-    whole = tasks.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    digest = row_digest(*tasks.columns)
+    whole = tasks.groupBy("run_date", "id", digest.alias("_row")).agg(F.count(F.lit(1)).alias("_copies"))
     per_id = whole.groupBy("run_date", "id").agg(
         F.count(F.lit(1)).alias("_versions"), F.sum("_copies").alias("_rows")
     )

@@ -23,6 +23,7 @@ from taskweave.functions import (
     is_closed,
     not_closed,
     project_key,
+    row_digest,
     utc_date_of,
     whole_seconds,
 )
@@ -132,16 +133,25 @@ def newest_version(tasks: DataFrame) -> DataFrame:
 
 def task_version_history(tasks: DataFrame) -> DataFrame:
     """Spans of consecutive landed days over which a task kept the same version."""
-    days = id_days(tasks)
-    version = F.struct(*_RECORD_FIELDS)
+    slim = tasks.select(
+        "run_date",
+        "id",
+        "status",
+        F.col("owner.id").alias("_owner_id"),
+        F.col("project.id").alias("_project_id"),
+        "updated_at",
+        row_digest(*_RECORD_FIELDS).alias("_version"),
+    )
+    days = id_days(slim)
+    version = F.col("_version")
     w = _by_id()
     marked = days.select(
         "id",
         "run_date",
         "day_idx",
         "status",
-        "owner",
-        "project",
+        "_owner_id",
+        "_project_id",
         "updated_at",
         (
             F.lag("day_idx").over(w).isNull()
@@ -156,8 +166,8 @@ def task_version_history(tasks: DataFrame) -> DataFrame:
         F.min("run_date").alias("valid_from"),
         F.max("run_date").alias("valid_to"),
         F.first("status").alias("status"),
-        F.first(F.col("owner.id")).alias("owner_id"),
-        F.first(F.col("project.id")).alias("project_id"),
+        F.first("_owner_id").alias("owner_id"),
+        F.first("_project_id").alias("project_id"),
         F.first(whole_seconds(instant_of("updated_at"))).alias("updated_at"),
     ).drop("_span")
 
@@ -213,37 +223,47 @@ def owner_reassignments(tasks: DataFrame) -> DataFrame:
 
 
 def daily_flow(tasks: DataFrame) -> DataFrame:
-    """Per landed day: ids, open ids, new ids, newly closed ids and vanished ids."""
-    d = _with_previous(id_days(tasks), "status")
-    w = _by_id()
-    nxt = F.lead("day_idx").over(w)
-    flagged = d.select(
-        "run_date",
-        "day_idx",
-        "next_day",
-        "last_day",
-        not_closed("status").alias("_open"),
-        (~F.col("_had_prev")).alias("_new"),
-        (F.col("_had_prev") & is_closed("status") & not_closed("prev_status")).alias("_closed"),
-        ((F.col("run_date") < F.col("last_day")) & (nxt.isNull() | (nxt != F.col("day_idx") + 1))).alias("_gone"),
-    )
-    per_day = flagged.groupBy("run_date", "day_idx").agg(
-        F.count(F.lit(1)).alias("total_tasks"),
-        F.count_if("_open").alias("open_tasks"),
-        F.count_if("_new").alias("_n"),
-        F.count_if("_closed").alias("_c"),
+    """Per landed day: ids, open ids, new ids, newly closed ids and vanished ids.
+
+    Every (id, day) row contributes its own day's figures and, when the id is
+    gone on the next landed day, one vanished count to that next day; both go
+    through a single aggregation so the rows are shuffled by id only once.
+    """
+    d = _with_previous(id_days(tasks), "status").withColumn("_nxt", F.lead("day_idx").over(_by_id()))
+    nxt = F.col("_nxt")
+    gone = (F.col("run_date") < F.col("last_day")) & (nxt.isNull() | (nxt != F.col("day_idx") + 1))
+    one, zero = F.lit(1), F.lit(0)
+
+    def counts(day, total, open_, new, closed, vanished):
+        return F.struct(
+            day.alias("d"), total.alias("t"), open_.alias("o"), new.alias("n"), closed.alias("c"), vanished.alias("g")
+        )
+
+    own = counts(
+        F.col("run_date"),
+        one,
+        not_closed("status").cast("int"),
+        (~F.col("_had_prev")).cast("int"),
+        (F.col("_had_prev") & is_closed("status") & not_closed("prev_status")).cast("int"),
+        zero,
     )
-    gone = flagged.where("_gone").groupBy(F.col("next_day").alias("run_date")).agg(
-        F.count(F.lit(1)).alias("_g")
+    vanished = F.when(gone, counts(F.col("next_day"), zero, zero, zero, zero, one))
+    parts = d.select(F.explode(F.array(own, vanished)).alias("x")).where(F.col("x").isNotNull()).select("x.*")
+    per_day = parts.groupBy(F.col("d").alias("run_date")).agg(
+        F.sum("t").alias("total_tasks"),
+        F.sum("o").alias("open_tasks"),
+        F.sum("n").alias("_n"),
+        F.sum("c").alias("_c"),
+        F.sum("g").alias("_g"),
     )
-    first = F.col("day_idx") == 1
-    return per_day.join(gone, "run_date", "left").select(
+    first = F.col("run_date") == F.min("run_date").over(Window.partitionBy())
+    return per_day.select(
         "run_date",
-        "total_tasks",
-        "open_tasks",
-        F.when(~first, F.col("_n")).alias("new_tasks"),
-        F.when(~first, F.col("_c")).alias("closed"),
-        F.when(~first, F.coalesce("_g", F.lit(0))).cast("long").alias("gone"),
+        F.col("total_tasks").cast("long"),
+        F.col("open_tasks").cast("long"),
+        F.when(~first, F.col("_n")).cast("long").alias("new_tasks"),
+        F.when(~first, F.col("_c")).cast("long").alias("closed"),
+        F.when(~first, F.col("_g")).cast("long").alias("gone"),
     )
 
 
