@@ -215,3 +215,69 @@ SELECT column_name, violations::BIGINT AS violations, (SELECT count(*) FROM t)::
   UNION ALL SELECT 'due_date', count(*) FILTER (WHERE due_date <> '' AND {due_date_sql('due_date')} IS NULL) FROM iso
   UNION ALL SELECT 'project_id', count(*) FILTER (WHERE project.id < 0) FROM iso)
 """
+
+
+def snapshot_rebuild_diff(snapshots: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Groups whose stored counts differ from a rebuild from the landed extract,
+    on days both stored and landed: what a reload of those days would change.
+
+    Both sides are reduced to one row per (day, group) before a full outer
+    join on the whole group key (null-safe, since names and statuses can be
+    null), so no key is hot in the join.
+    """
+    from taskweave.operators.snapshot import snapshot_by_run_date
+    from taskweave.schemas import DAILY_SNAPSHOT_GROUP_KEY
+
+    days = snapshots.select("snapshot_date").distinct().join(
+        tasks.select(F.col("run_date").alias("snapshot_date")).distinct(), "snapshot_date"
+    )
+    key = ["snapshot_date", *DAILY_SNAPSHOT_GROUP_KEY]
+    stored = snapshots.join(days, "snapshot_date", "left_semi").groupBy(*key).agg(
+        F.sum("task_count").cast("long").alias("stored_tasks"),
+        F.sum("overdue_count").cast("long").alias("stored_overdue"),
+    )
+    landed = tasks.join(days.withColumnRenamed("snapshot_date", "run_date"), "run_date", "left_semi")
+    rebuilt = snapshot_by_run_date(landed).select(
+        *[F.col(k).alias(f"_r_{k}") for k in key],
+        F.col("task_count").alias("rebuilt_tasks"),
+        F.col("overdue_count").alias("rebuilt_overdue"),
+    )
+    cond = [stored[k].eqNullSafe(rebuilt[f"_r_{k}"]) for k in key]
+    j = stored.join(rebuilt, cond, "full_outer")
+    zero = F.lit(0).cast("long")
+    out = j.select(
+        *[F.coalesce(F.col(k), F.col(f"_r_{k}")).alias(k) for k in key],
+        F.coalesce("stored_tasks", zero).alias("stored_tasks"),
+        F.coalesce("rebuilt_tasks", zero).alias("rebuilt_tasks"),
+        F.coalesce("stored_overdue", zero).alias("stored_overdue"),
+        F.coalesce("rebuilt_overdue", zero).alias("rebuilt_overdue"),
+    )
+    return out.where(
+        (F.col("stored_tasks") != F.col("rebuilt_tasks")) | (F.col("stored_overdue") != F.col("rebuilt_overdue"))
+    )
+
+
+SNAPSHOT_REBUILD_DIFF_SQL = f"""
+WITH days AS (SELECT DISTINCT snapshot_date FROM snapshot_history
+              WHERE snapshot_date IN (SELECT run_date FROM landed_tasks)),
+s AS (SELECT snapshot_date, project_id, project_name, owner_id, owner_email, status,
+             sum(task_count)::BIGINT AS stored_tasks, sum(overdue_count)::BIGINT AS stored_overdue
+      FROM snapshot_history WHERE snapshot_date IN (SELECT snapshot_date FROM days) GROUP BY ALL),
+r AS (SELECT run_date AS snapshot_date, CASE WHEN project IS NULL THEN 0 ELSE project.id END AS project_id,
+             CASE WHEN project IS NULL THEN '(no project)' ELSE project.name END AS project_name,
+             owner.id AS owner_id, owner.email AS owner_email, status, count(*)::BIGINT AS rebuilt_tasks,
+             count(*) FILTER (WHERE {_OVERDUE_SQL})::BIGINT AS rebuilt_overdue
+      FROM landed_tasks WHERE run_date IN (SELECT snapshot_date FROM days) GROUP BY ALL)
+SELECT coalesce(s.snapshot_date, r.snapshot_date) AS snapshot_date, coalesce(s.project_id, r.project_id) AS project_id,
+       CASE WHEN s.snapshot_date IS NOT NULL THEN s.project_name ELSE r.project_name END AS project_name,
+       coalesce(s.owner_id, r.owner_id) AS owner_id,
+       CASE WHEN s.snapshot_date IS NOT NULL THEN s.owner_email ELSE r.owner_email END AS owner_email,
+       CASE WHEN s.snapshot_date IS NOT NULL THEN s.status ELSE r.status END AS status,
+       coalesce(s.stored_tasks, 0)::BIGINT AS stored_tasks, coalesce(r.rebuilt_tasks, 0)::BIGINT AS rebuilt_tasks,
+       coalesce(s.stored_overdue, 0)::BIGINT AS stored_overdue, coalesce(r.rebuilt_overdue, 0)::BIGINT AS rebuilt_overdue
+FROM s FULL OUTER JOIN r ON s.snapshot_date = r.snapshot_date AND s.project_id = r.project_id
+  AND s.project_name IS NOT DISTINCT FROM r.project_name AND s.owner_id = r.owner_id
+  AND s.owner_email IS NOT DISTINCT FROM r.owner_email AND s.status IS NOT DISTINCT FROM r.status
+WHERE coalesce(s.stored_tasks, 0) <> coalesce(r.rebuilt_tasks, 0)
+   OR coalesce(s.stored_overdue, 0) <> coalesce(r.rebuilt_overdue, 0)
+"""

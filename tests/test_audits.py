@@ -32,6 +32,7 @@ CASES = [
     (audits.landing_lateness, A.LANDING_LATENESS_SQL),
     (audits.raw_tasks_conformance, A.RAW_TASKS_CONFORMANCE_SQL),
     (audits.snapshot_reconciliation, A.SNAPSHOT_RECONCILIATION_SQL),
+    (audits.snapshot_rebuild_diff, A.SNAPSHOT_REBUILD_DIFF_SQL),
     (audits.task_count_history, R.TASK_COUNT_HISTORY_SQL),
     (audits.overdue_trend_backfilled, T.OVERDUE_TREND_BACKFILLED_SQL),
     (audits.project_rename_log, P.PROJECT_RENAME_LOG_SQL),

@@ -152,3 +152,15 @@ def test_sync_rerun_tables_equal_one_clean_run(spark, tables_dir):
     once = spark_rows(jobs.daily_sync(spark, tables_dir))
     again = spark_rows(jobs.daily_sync_rerun(spark, tables_dir))
     assert sorted(once, key=repr) == sorted(again, key=repr)
+
+
+def test_conform_makes_true_nulls_and_whole_seconds(spark):
+    from taskweave.plans.warehouse import conform
+
+    df = spark.createDataFrame(
+        [(1.0, float("nan"), dt.datetime(2026, 6, 1, 7, 0, 0, 987654))],
+        "id double, project_id double, created_at timestamp",
+    )
+    row = conform(df, schemas.RAW_TASKS).first()
+    assert row["id"] == 1 and row["project_id"] is None and row["title"] is None
+    assert row["created_at"] == dt.datetime(2026, 6, 1, 7, 0, 0)
