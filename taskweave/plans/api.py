@@ -83,3 +83,63 @@ def rest_paged_scan(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def api_page_log(
+    spark: SparkSession,
+    base_url: str,
+    resource: str,
+    run_date: dt.date | str,
+    shards: list[int] | None = None,
+    **options: str,
+) -> DataFrame:
+    """Fetch a resource through the API source as page-log rows (one attempt
+    per shard), in the layout of the recorded page log."""
+    d = as_date(run_date)
+    parts = []
+    for shard in shards if shards is not None else [None]:
+        opts = dict(options)
+        if shard is not None:
+            opts["params"] = "&".join(p for p in [opts.get("params", ""), f"shard={shard}"] if p)
+        raw = read_api_pages(spark, base_url, resource, **opts)
+        parts.append(
+            raw.select(
+                F.xxhash64(F.lit(d.isoformat()), F.col("url")).alias("fetch_id"),
+                F.lit(d).alias("run_date"),
+                F.lit(resource).alias("resource"),
+                F.lit(shard if shard is not None else 0).cast("int").alias("shard"),
+                F.lit(1).alias("attempt"),
+                F.col("page_no"),
+                F.col("url").alias("request_url"),
+                F.current_timestamp().alias("fetched_at"),
+                F.col("http_status"),
+                F.col("body"),
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select(*schemas.API_PAGES.fieldNames())
+
+
+def sync_from_api(
+    spark: SparkSession,
+    warehouse,
+    work_folder: str,
+    base_url: str,
+    day: dt.date | str,
+    shards: list[int] | None = None,
+    **options: str,
+) -> dict:
+    """Run the daily sync for `day` straight from the API.
+
+    The fetched pages are written once to `<work_folder>/pages` and the sync
+    reads them back, so a retried task never sees a different extract.
+    """
+    from taskweave.plans.sync import DailySync
+
+    d = as_date(day)
+    path = f"{work_folder.rstrip('/')}/pages/run_date={d.isoformat()}"
+    api_page_log(spark, base_url, "tasks", d, shards, **options).drop("run_date").write.mode("overwrite").parquet(path)
+    fetched = spark.read.parquet(path).select(F.lit(d).alias("run_date"), "*").select(*schemas.API_PAGES.fieldNames())
+    return DailySync(spark, warehouse, f"{work_folder.rstrip('/')}/landed").run(fetched, d)

@@ -48,3 +48,18 @@ def test_missing_page_fails_the_scan(spark, tables_dir):
         api.read_api_pages(
             spark, "https://tracker.example.com", "tasks", params="shard=0", transport=f"recorded:{folder}"
         ).collect()
+
+
+def test_sync_straight_from_the_api(spark, tables_dir, duck):
+    from taskweave.plans.jobs import DAILY_SYNC_SQL
+    from taskweave.plans.warehouse import Warehouse
+    from tests.compare import assert_same_rows
+
+    folder = _recorded(spark, tables_dir, SYNC_DAY)
+    run = storage.new_run_folder(spark, "test_api_sync")
+    wh = Warehouse(spark, storage.new_name("t"), run)
+    wh.append_snapshots(tables.snapshot_history(spark, tables_dir))
+    # Made-up credentials: the recorded transport accepts any login.
+    api.sync_from_api(spark, wh, run, "https://tracker.example.com", SYNC_DAY, shards=[0],
+                      transport=f"recorded:{folder}", email="x@example.com", password="made-up")
+    assert_same_rows(wh.snapshots(), duck, DAILY_SYNC_SQL.format(day=SYNC_DAY.isoformat()))
