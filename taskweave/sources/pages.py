@@ -262,3 +262,7 @@ DAY_TASK_RECORDS_SQL = PAGE_LOG_SQL + f"""
 SELECT run_date, shard, page_no, position, {TYPED_TASK_SQL} FROM e
 WHERE resource = 'tasks' AND run_date = DATE '{{day}}'
 """
+
+PAGE_UNNEST_SQL = PAGE_LOG_SQL + """
+SELECT run_date, resource, shard, page_no, position, json_extract(rec, '$.id')::BIGINT AS id, rec::VARCHAR AS record FROM e
+"""

@@ -5,8 +5,9 @@ update-mode aggregation (which carries the full, current value of each
 group it touched) is written to its own `batch_id=<n>` folder with a path
 overwrite, so replaying a batch after a failure rewrites the same folder
 instead of appending twice.  Reading resolves each key to the row of its
-highest batch id, one aggregation on the key; `compact` folds the log into
-a single version when it grows long.
+highest batch id, one aggregation on the key.  The log grows by one folder
+per micro-batch that changed something; a long-running stream folds it by
+writing `current()` as a new table and starting a fresh log from there.
 """
 
 from __future__ import annotations

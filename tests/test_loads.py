@@ -42,6 +42,7 @@ def test_matches_sql(spark, tables_dir, duck, fn, sql, day):
 def test_page_unnest_keys_and_records(spark, tables_dir, duck):
     df = jobs.page_unnest(spark, tables_dir)
     assert_same_rows(df.drop("record"), duck, P.PAGE_UNNEST_KEYS_SQL)
+    assert_same_rows(df, duck, P.PAGE_UNNEST_SQL)
     # Each record is the page element itself: its id parses back out of the text.
     bad = df.where(F.get_json_object("record", "$.id").cast("long") != F.col("id")).count()
     assert bad == 0
@@ -164,3 +165,14 @@ def test_conform_makes_true_nulls_and_whole_seconds(spark):
     row = conform(df, schemas.RAW_TASKS).first()
     assert row["id"] == 1 and row["project_id"] is None and row["title"] is None
     assert row["created_at"] == dt.datetime(2026, 6, 1, 7, 0, 0)
+
+
+def test_failed_raw_tasks_write_keeps_old_content(spark, wh):
+    wh.replace_raw_tasks(_raw(spark, [_task(1)]))
+    # The write itself fails part-way (a value that errors when computed), after validation passed.
+    rows = _raw(spark, [_task(2), _task(3)]).withColumn(
+        "title", F.when(F.col("id") == 3, F.raise_error(F.lit("boom"))).otherwise(F.col("title"))
+    )
+    with pytest.raises(Exception):
+        wh.replace_raw_tasks(rows, required=["id"])
+    assert [r[0] for r in spark_rows(wh.raw_tasks())] == [1]
