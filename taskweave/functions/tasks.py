@@ -91,3 +91,18 @@ def row_digest(*cols: Column | str) -> Column:
     carry eight bytes instead of long text fields.
     """
     return F.xxhash64(F.to_json(F.struct(*[_col(c) for c in cols]), {"ignoreNullFields": "false"}))
+
+
+# Fields that break ties between rows of one task with the same updated_at,
+# greatest first (nulls lose), so the pick never depends on row order.
+TIE_BREAK_FIELDS = ["status", "title", "description", "due_date", "owner", "project", "created_at"]
+
+
+def newest_first(updated: Column, *leading: Column) -> Column:
+    """Ordering key for "the task's latest row": `leading` keys, the updated_at
+    instant, then the tie-break fields; use with `max_by`."""
+    return F.struct(*leading, updated, *[F.col(c) for c in TIE_BREAK_FIELDS])
+
+
+# DuckDB twin of the same ordering (without leading keys), for reference SQL.
+TIE_BREAK_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in TIE_BREAK_FIELDS)

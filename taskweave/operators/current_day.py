@@ -26,13 +26,22 @@ from taskweave.functions import (
 )
 from taskweave.conventions import NO_PROJECT_ID, NO_PROJECT_LABEL
 from taskweave.operators.snapshot import on_day
+from taskweave.functions.tasks import TIE_BREAK_SQL, newest_first
 from taskweave.functions.temporal import due_date_sql, instant_sql
 
 
-def latest_row_per_id(tasks: DataFrame, partition: tuple[str, ...] = ("id",)) -> DataFrame:
-    """Keep each key's row with the latest updated_at instant (ties: any one)."""
-    w = Window.partitionBy(*partition).orderBy(instant_of("updated_at").desc_nulls_last())
-    return tasks.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+def latest_row_per_id(tasks: DataFrame, keys: tuple[str, ...] = ("id",)) -> DataFrame:
+    """Keep each key's row with the latest updated_at instant (ties: any one).
+
+    An aggregation rather than a window, so repeated copies of one task
+    collapse map-side before the shuffle.
+    """
+    others = [c for c in tasks.columns if c not in keys]
+    return (
+        tasks.groupBy(*keys)
+        .agg(F.max_by(F.struct(*others), newest_first(instant_of("updated_at"))).alias("_r"))
+        .select(*keys, "_r.*")
+    )
 
 
 def _judged(tasks: DataFrame, d: dt.date) -> DataFrame:
@@ -230,7 +239,7 @@ ORDER BY rank LIMIT 10
 
 _LATEST = f"""WITH t AS (SELECT *, {instant_sql('updated_at')} AS ts, {due_date_sql('due_date')} AS due
   FROM landed_tasks WHERE run_date = DATE '{{day}}'
-  QUALIFY row_number() OVER (PARTITION BY id ORDER BY {instant_sql('updated_at')} DESC) = 1)
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY {instant_sql('updated_at')} DESC, {TIE_BREAK_SQL}) = 1)
 """
 
 STALE_OPEN_TASKS_SQL = _LATEST + """

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from taskweave.functions.tasks import TIE_BREAK_FIELDS, TIE_BREAK_SQL, newest_first
 from taskweave.functions.temporal import due_date_sql, instant_sql
 from taskweave.functions import (
     due_date_of,
@@ -51,16 +52,19 @@ def id_days(tasks: DataFrame) -> DataFrame:
     """One row per (id, run_date): the id's row with the latest updated_at that
     day (ties: any one), with the run-day index columns attached.
 
-    Output is hash-partitioned by id and sorted by (id, run_date).
+    The pick is an aggregation (`max_by`), so repeated copies of a task
+    collapse map-side before any shuffle, however many there are.  The
+    result is then hash-partitioned by id and sorted by (id, run_date), which
+    every per-task window downstream reuses.
     """
     ts = instant_of("updated_at")
-    w = Window.partitionBy("id", "run_date").orderBy(F.col(_TS).desc_nulls_last())
+    others = [c for c in tasks.columns if c not in ("run_date", "id")]
     latest = (
-        tasks.withColumn(_TS, ts)
+        tasks.groupBy("run_date", "id")
+        .agg(F.max_by(F.struct(*others), newest_first(ts)).alias("_r"))
+        .select("run_date", "id", "_r.*")
         .repartition("id")
-        .withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") == 1)
-        .drop("_rn")
+        .sortWithinPartitions("id", "run_date")
     )
     return latest.join(F.broadcast(run_day_index(tasks)), "run_date")
 
@@ -99,7 +103,7 @@ def task_current_state(tasks: DataFrame) -> DataFrame:
     """Each id's row from its latest run day (latest updated_at within it),
     flattened, with that day and whether it is the table's latest day."""
     ts = instant_of("updated_at")
-    won = _winner(tasks, F.struct(F.col("run_date"), ts))
+    won = _winner(tasks, newest_first(ts, F.col("run_date")))
     index = run_day_index(tasks).select("run_date", "last_day")
     return won.join(F.broadcast(index), "run_date").select(
         *flat_state(won),
@@ -117,7 +121,7 @@ def incremental_task_upsert(tasks: DataFrame) -> DataFrame:
     are merged in parallel rather than one after another.
     """
     ts = instant_of("updated_at")
-    won = _winner(tasks, F.struct(ts, -F.unix_date("run_date")))
+    won = _winner(tasks, F.struct(ts, -F.unix_date("run_date"), *[F.col(c) for c in TIE_BREAK_FIELDS]))
     return won.select(*flat_state(won), F.col("run_date").alias("version_run_date"))
 
 
@@ -127,7 +131,7 @@ def newest_version(tasks: DataFrame) -> DataFrame:
     Associative and commutative, so arrival order never changes the result.
     """
     ts = instant_of("updated_at")
-    won = _winner(tasks, F.struct(ts, F.col("run_date")))
+    won = _winner(tasks, F.struct(ts, F.col("run_date"), *[F.col(c) for c in TIE_BREAK_FIELDS]))
     return won.select(*flat_state(won), F.col("run_date").alias("version_run_date"))
 
 
@@ -136,7 +140,7 @@ def task_version_history(tasks: DataFrame) -> DataFrame:
     slim = tasks.select(
         "run_date",
         "id",
-        "status",
+        *TIE_BREAK_FIELDS,
         F.col("owner.id").alias("_owner_id"),
         F.col("project.id").alias("_project_id"),
         "updated_at",
@@ -316,7 +320,7 @@ def completion_lag_by_project(tasks: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB) for the history reports, used by the tests.
 _DAYS_SQL = f"""
 WITH t AS (SELECT *, {instant_sql("updated_at")} AS ts FROM landed_tasks),
-d AS (SELECT * FROM t QUALIFY row_number() OVER (PARTITION BY id, run_date ORDER BY ts DESC) = 1),
+d AS (SELECT * FROM t QUALIFY row_number() OVER (PARTITION BY id, run_date ORDER BY ts DESC, {TIE_BREAK_SQL}) = 1),
 days AS (SELECT run_date, row_number() OVER (ORDER BY run_date) AS idx,
                 lead(run_date) OVER (ORDER BY run_date) AS next_day, max(run_date) OVER () AS last_day
          FROM (SELECT DISTINCT run_date FROM landed_tasks)),
@@ -338,13 +342,13 @@ TASK_CURRENT_STATE_SQL = f"""
 WITH t AS (SELECT *, {instant_sql("updated_at")} AS ts FROM landed_tasks)
 SELECT {_FLAT_SQL}, run_date AS last_run_date,
        run_date = (SELECT max(run_date) FROM landed_tasks) AS in_last_extract
-FROM t QUALIFY row_number() OVER (PARTITION BY id ORDER BY run_date DESC, ts DESC) = 1
+FROM t QUALIFY row_number() OVER (PARTITION BY id ORDER BY run_date DESC, ts DESC, {TIE_BREAK_SQL}) = 1
 """
 
 INCREMENTAL_TASK_UPSERT_SQL = f"""
 WITH t AS (SELECT *, {instant_sql("updated_at")} AS ts FROM landed_tasks)
 SELECT {_FLAT_SQL}, run_date AS version_run_date
-FROM t QUALIFY row_number() OVER (PARTITION BY id ORDER BY ts DESC, run_date ASC) = 1
+FROM t QUALIFY row_number() OVER (PARTITION BY id ORDER BY ts DESC, run_date ASC, {TIE_BREAK_SQL}) = 1
 """
 
 TASK_DELETIONS_SQL = _DAYS_SQL + """

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from taskweave.conventions import NO_PROJECT_LABEL
 from taskweave.dates import as_date
 from taskweave.functions import instant_of, is_open
+from taskweave.operators.joins import small_side
 from taskweave.operators.snapshot import on_day
 
 
@@ -92,9 +93,14 @@ def project_name_collisions(tasks: DataFrame, day: dt.date | str) -> DataFrame:
 
 def unknown_project_refs(tasks: DataFrame, projects: DataFrame, day: dt.date | str) -> DataFrame:
     d = as_date(day)
-    t = on_day(tasks, d).where(F.col("project").isNotNull()).select("id", F.col("project.id").alias("project_id"))
+    t = (
+        on_day(tasks, d)
+        .where(F.col("project").isNotNull())
+        .select("id", F.col("project.id").alias("project_id"))
+        .distinct()
+    )
     known = on_day(projects, d).select(F.col("id").alias("project_id")).distinct()
-    return t.join(known, "project_id", "left_anti").select("id", "project_id").distinct()
+    return t.join(small_side(known), "project_id", "left_anti")
 
 
 def tasks_in_archived_projects(tasks: DataFrame, projects: DataFrame, day: dt.date | str) -> DataFrame:
@@ -105,13 +111,18 @@ def tasks_in_archived_projects(tasks: DataFrame, projects: DataFrame, day: dt.da
         .groupBy(F.col("id").alias("project_id"))
         .agg(F.min("archived_at").alias("archived_at"))
     )
-    t = on_day(tasks, d).where(is_open("status")).select("id", F.col("project.id").alias("project_id"))
-    return t.join(archived, "project_id", "inner").select("id", "project_id", "archived_at").distinct()
+    t = on_day(tasks, d).where(is_open("status")).select("id", F.col("project.id").alias("project_id")).distinct()
+    return t.join(small_side(archived), "project_id", "inner").select("id", "project_id", "archived_at")
 
 
 def projects_without_tasks(tasks: DataFrame, projects: DataFrame, day: dt.date | str) -> DataFrame:
     d = as_date(day)
-    used = on_day(tasks, d).where(F.col("project.id").isNotNull()).select(F.col("project.id").alias("project_id"))
+    used = (
+        on_day(tasks, d)
+        .where(F.col("project.id").isNotNull())
+        .select(F.col("project.id").alias("project_id"))
+        .distinct()
+    )
     listed = on_day(projects, d).groupBy(F.col("id").alias("project_id")).agg(F.min("name").alias("name"))
     return listed.join(used, "project_id", "left_anti")
 

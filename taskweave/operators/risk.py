@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from taskweave.functions import due_date_of, instant_of, is_open, is_overdue, project_key, utc_date_of
 from taskweave.operators.history import id_days
+from taskweave.operators.joins import small_side
 
 NUMERIC = ["days_to_due", "age_days", "idle_days", "has_project", "owner_open", "owner_overdue_share",
            "project_open", "project_overdue_share"]
@@ -66,8 +67,8 @@ def examples(tasks: DataFrame, horizon: int = 7) -> DataFrame:
     cand = rows.where(F.col("open") & (F.col("due") >= F.col("run_date")))
     known = F.date_add("run_date", horizon) <= F.col("last_day")
     return (
-        cand.join(owner, ["run_date", "owner_id"], "left")
-        .join(project, ["run_date", "project_id"], "left")
+        cand.join(small_side(owner), ["run_date", "owner_id"], "left")
+        .join(small_side(project), ["run_date", "project_id"], "left")
         .select(
             "id",
             "run_date",

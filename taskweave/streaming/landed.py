@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from taskweave import schemas
 from taskweave.functions import instant_of, is_overdue, snapshot_project_id, snapshot_project_name
+from taskweave.functions.tasks import TIE_BREAK_FIELDS, TIE_BREAK_SQL
 from taskweave.functions.temporal import due_date_sql
 from taskweave.operators.history import flat_state
 from taskweave.streaming.sinks import KeyedUpsertLog, run_until_caught_up
@@ -49,7 +50,7 @@ def overdue_total_updates(stream: DataFrame) -> DataFrame:
 def newest_version_updates(stream: DataFrame) -> DataFrame:
     """Running newest row per id: latest updated_at, then latest run day."""
     row = F.struct("run_date", *_RECORD)
-    order = F.struct(instant_of("updated_at"), F.col("run_date"))
+    order = F.struct(instant_of("updated_at"), F.col("run_date"), *[F.col(c) for c in TIE_BREAK_FIELDS])
     return stream.groupBy("id").agg(F.max_by(row, order).alias("_r")).select("id", "_r.*")
 
 
@@ -110,5 +111,5 @@ SELECT id, title, description, status, {_due('due_date')} AS due_date, owner.id
        date_trunc('second', TRY_CAST(created_at AS TIMESTAMPTZ)) AS created_at,
        date_trunc('second', TRY_CAST(updated_at AS TIMESTAMPTZ)) AS updated_at, run_date AS version_run_date
 FROM landed_tasks
-QUALIFY row_number() OVER (PARTITION BY id ORDER BY TRY_CAST(updated_at AS TIMESTAMPTZ) DESC, run_date DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY TRY_CAST(updated_at AS TIMESTAMPTZ) DESC, run_date DESC, {TIE_BREAK_SQL}) = 1
 """
