@@ -116,12 +116,15 @@ class PageStage:
         self.pages = _BatchStore(spark, f"{workdir}/pages", _STAGED, ["run_date"])
         self.ledger = _BatchStore(spark, f"{workdir}/ledger", _LEDGER)
 
-    def stage(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Stage the batch; return staged fetches of the shards it touched."""
+    def stage(self, batch: DataFrame, batch_id: int, scope: list[str] | None = None) -> DataFrame:
+        """Stage the batch; return every staged fetch (this batch and earlier
+        ones) that shares a `scope` key with the batch: by default the extract
+        shards it touched, or e.g. whole run days for day-level decisions."""
+        scope = scope or P.EXTRACT_KEY
         fresh = batch.dropDuplicates(["fetch_id"])
         self.pages.write(fresh, batch_id)
-        touched = fresh.select(*P.EXTRACT_KEY).distinct()
-        return self.pages.upto(batch_id).drop("batch_id").join(touched, P.EXTRACT_KEY, "left_semi")
+        touched = fresh.select(*scope).distinct()
+        return self.pages.upto(batch_id).drop("batch_id").join(touched, scope, "left_semi")
 
 
 class PageLanding:
@@ -185,7 +188,9 @@ class ContinuousSync:
         )
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        staged = self.stage.stage(batch.where(F.col("resource") == "tasks"), batch_id)
+        # A day is loadable only when all of its shards are complete, so every
+        # shard of each touched day is re-examined, not only the touched ones.
+        staged = self.stage.stage(batch.where(F.col("resource") == "tasks"), batch_id, ["run_date", "resource"])
         classified = P.classify(P.distinct_fetches(staged), schemas.TASK_RECORD)
         summary = P.attempt_summary(classified)
         chosen = P.complete_attempts(summary)

@@ -37,7 +37,7 @@ def _page(results, nxt):
 def _log(spark, rows):
     full = []
     for n, (shard, attempt, page, status, body) in enumerate(rows):
-        full.append((n + 1, D, "tasks", shard, attempt, page, f"https://t.example.com/api/tasks/?page={page}&shard={shard}",
+        full.append((shard * 1000 + attempt * 100 + page, D, "tasks", shard, attempt, page, f"https://t.example.com/api/tasks/?page={page}&shard={shard}",
                      T0 + dt.timedelta(seconds=n), status, body))
     return spark.createDataFrame(full, schemas.API_PAGES)
 
@@ -87,3 +87,50 @@ def test_sync_loads_all_shards_and_rejects_bad_owner(spark):
     with pytest.raises(LoadRejected):
         DailySync(spark, wh, f"{run}/landed").run(_log(spark, bad), D)
     assert sorted(r[0] for r in spark_rows(wh.raw_tasks())) == [1, 2, 3, 10, 11]
+
+
+def test_continuous_sync_loads_a_day_once_when_its_last_shard_completes(spark):
+    from taskweave.streaming.pages import sync_continuously
+    from taskweave.streaming.sources import page_log_stream
+
+    run = storage.new_run_folder(spark, "test_continuous")
+    inbox = f"{run}/inbox"
+    wh = Warehouse(spark, storage.new_name("t"), run)
+    wh.ensure_tables()
+
+    def stream():
+        return page_log_stream(spark, inbox, file_glob="*.parquet")
+
+    # Round 1: shard 0 complete, shard 1 stopped at a bad page; the day must not load.
+    _log(spark, GOOD[:4]).write.mode("append").parquet(inbox)
+    assert sync_continuously(spark, stream(), wh, run).count() == 0
+    # Round 2: shard 1's retry completes; the day loads with both shards.
+    _log(spark, GOOD).where("attempt = 2").write.mode("append").parquet(inbox)
+    snap = {(r["project_id"], r["status"]): r["task_count"] for r in sync_continuously(spark, stream(), wh, run).collect()}
+    assert snap == {(7, "todo"): 3, (0, "todo"): 1, (7, "done"): 1}
+    # Round 3: the same log rows again (repeated fetch ids) change nothing.
+    _log(spark, GOOD).write.mode("append").parquet(inbox)
+    again = {(r["project_id"], r["status"]): r["task_count"] for r in sync_continuously(spark, stream(), wh, run).collect()}
+    assert again == snap
+    assert sorted(r[0] for r in spark_rows(wh.raw_tasks())) == [1, 2, 3, 10, 11]
+
+
+def test_page_landing_releases_an_attempt_only_when_complete(spark):
+    from taskweave.streaming.pages import land_pages_continuously
+    from taskweave.streaming.sources import page_log_stream
+
+    run = storage.new_run_folder(spark, "test_page_landing")
+    inbox = f"{run}/inbox"
+
+    def landed_ids():
+        df = land_pages_continuously(spark, page_log_stream(spark, inbox, file_glob="*.parquet"), run)
+        return sorted((r["shard"], r["id"]) for r in df.collect())
+
+    _log(spark, GOOD[:1] + GOOD[2:4]).write.mode("append").parquet(inbox)
+    assert landed_ids() == []  # shard 0 has not reached its last page, shard 1 failed
+    _log(spark, GOOD[:2]).write.mode("append").parquet(inbox)
+    assert landed_ids() == [(0, 1), (0, 2), (0, 3)]
+    retry = _log(spark, GOOD).where("attempt = 2")
+    retry.write.mode("append").parquet(inbox)
+    retry.write.mode("append").parquet(inbox)  # the same fetches logged twice
+    assert landed_ids() == [(0, 1), (0, 2), (0, 3), (1, 10), (1, 11)]
