@@ -11,7 +11,6 @@ import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from taskweave import storage
 from taskweave.functions.temporal import due_date_sql

@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from taskweave import schemas, storage
-from taskweave.operators.snapshot import flatten_tasks
 from taskweave.plans import jobs, landing
 from taskweave.plans.defaults import DROP_DAY, RELOAD_DAY, REPORT_DAY, SYNC_DAY
 from taskweave.plans.warehouse import LoadRejected, Warehouse
