@@ -100,10 +100,21 @@ def pipeline() -> Pipeline:
     )
 
 
+def materialized_examples(tasks: DataFrame, horizon: int = 7) -> DataFrame:
+    """The example table written once under the shared folder and read back,
+    so fitting, scoring and evaluation do not each recompute its lineage."""
+    from taskweave import storage
+
+    path = storage.new_run_folder(tasks.sparkSession, "risk_examples")
+    ex = examples(tasks, horizon)
+    ex.write.parquet(path)
+    return tasks.sparkSession.read.schema(ex.schema).parquet(path)
+
+
 def held_out_auc(tasks: DataFrame, horizon: int = 7, test_days: int = 7) -> tuple[float, int, int]:
     """Train on earlier labelled days, return (AUC, train rows, test rows) on
     the last `test_days` labelled days."""
-    ex = examples(tasks, horizon).where(F.col("label").isNotNull())
+    ex = materialized_examples(tasks, horizon).where(F.col("label").isNotNull())
     last = ex.agg(F.max("run_date")).first()[0]
     if last is None:
         return float("nan"), 0, 0
@@ -117,7 +128,7 @@ def held_out_auc(tasks: DataFrame, horizon: int = 7, test_days: int = 7) -> tupl
 
 def score_open_tasks(tasks: DataFrame, horizon: int = 7) -> DataFrame:
     """Fit on every labelled day and score the open tasks of the latest day."""
-    ex = examples(tasks, horizon)
+    ex = materialized_examples(tasks, horizon)
     model = pipeline().fit(ex.where(F.col("label").isNotNull()))
     latest = ex.join(tasks.agg(F.max("run_date").alias("run_date")), "run_date", "left_semi")
     scored = model.transform(latest)
