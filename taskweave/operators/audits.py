@@ -15,7 +15,8 @@ from taskweave.conventions import CLOSED_STATUS
 from taskweave.dates import as_date
 from taskweave.functions import due_date_form, is_closed, is_iso_instant, row_digest, utc_midnight
 from taskweave.functions.temporal import due_date_sql
-from taskweave.operators.snapshot import on_day, overdue_totals_by_run_date
+from taskweave.operators.snapshot import on_day, overdue_totals_by_run_date, snapshot_by_run_date
+from taskweave.schemas import DAILY_SNAPSHOT_GROUP_KEY
 
 
 def due_date_quality(tasks: DataFrame) -> DataFrame:
@@ -225,9 +226,6 @@ def snapshot_rebuild_diff(snapshots: DataFrame, tasks: DataFrame) -> DataFrame:
     join on the whole group key (null-safe, since names and statuses can be
     null), so no key is hot in the join.
     """
-    from taskweave.operators.snapshot import snapshot_by_run_date
-    from taskweave.schemas import DAILY_SNAPSHOT_GROUP_KEY
-
     days = snapshots.select("snapshot_date").distinct().join(
         tasks.select(F.col("run_date").alias("snapshot_date")).distinct(), "snapshot_date"
     )
