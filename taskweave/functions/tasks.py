@@ -104,5 +104,5 @@ def newest_first(updated: Column, *leading: Column) -> Column:
     return F.struct(*leading, updated, *[F.col(c) for c in TIE_BREAK_FIELDS])
 
 
-# DuckDB twin of the same ordering (without leading keys), for reference SQL.
+# DuckDB twin of the same ordering (without leading keys), for check SQL.
 TIE_BREAK_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in TIE_BREAK_FIELDS)

@@ -81,7 +81,7 @@ def utc_midnight(day: Column | str) -> Column:
 
 
 def due_date_sql(column: str) -> str:
-    """DuckDB twin of `due_date_of`, for reference SQL in tests."""
+    """DuckDB twin of `due_date_of`, for check SQL in tests."""
     return (
         f"(CASE WHEN regexp_full_match({column}, '[0-9][0-9][0-9][0-9]-[0-9][0-9]?-[0-9][0-9]?') "
         f"THEN try_strptime({column}, '%Y-%m-%d')::DATE END)"

@@ -191,7 +191,7 @@ def due_soon_tasks(tasks: DataFrame, day: dt.date | str, window_days: int = 7) -
     )
 
 
-# Reference SQL (DuckDB) for the current-day reports; `{day}` is the day.
+# Check SQL (DuckDB) for the current-day reports; `{day}` is the day.
 _T = f"""WITH t AS (SELECT *, {due_date_sql('due_date')} AS due,
     (status IS NOT NULL AND status <> 'done') AS open,
     coalesce(status IS NOT NULL AND status <> 'done' AND {due_date_sql('due_date')} < DATE '{{day}}', false) AS overdue,

@@ -317,7 +317,7 @@ def completion_lag_by_project(tasks: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the history reports, used by the tests.
+# Check SQL (DuckDB) for the history reports, used by the tests.
 _DAYS_SQL = f"""
 WITH t AS (SELECT *, {instant_sql("updated_at")} AS ts FROM landed_tasks),
 d AS (SELECT * FROM t QUALIFY row_number() OVER (PARTITION BY id, run_date ORDER BY ts DESC, {TIE_BREAK_SQL}) = 1),

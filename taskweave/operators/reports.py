@@ -136,7 +136,7 @@ def project_status_pivot(counts: DataFrame) -> DataFrame:
 
 _LABEL = "COALESCE(project.name, '(no project)')"
 
-# Reference SQL (DuckDB) for the reports; `{day}` is the current-tasks day.
+# Check SQL (DuckDB) for the reports; `{day}` is the current-tasks day.
 TASK_COUNT_BY_PROJECT_STATUS_SQL = f"""
 SELECT {_LABEL} AS project_name, status, count(*)::BIGINT AS task_count
 FROM landed_tasks WHERE run_date = DATE '{{day}}'

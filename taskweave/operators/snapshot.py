@@ -102,7 +102,7 @@ def overdue_totals_by_run_date(tasks: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the one-day snapshot, used by the tests.
+# Check SQL (DuckDB) for the one-day snapshot, used by the tests.
 DAILY_TASK_SNAPSHOT_SQL = f"""
 SELECT DATE '{{day}}' AS snapshot_date,
        CASE WHEN project IS NULL THEN 0 ELSE project.id END AS project_id,

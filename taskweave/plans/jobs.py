@@ -168,7 +168,7 @@ def bad_page_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.select(*bad.columns)
 
 
-# Reference SQL (DuckDB) for the load jobs' end states, used by the tests.
+# Check SQL (DuckDB) for the load jobs' end states, used by the tests.
 _due = due_date_sql
 _LOG = P.PAGE_LOG_SQL
 _TYPED = P.TYPED_TASK_SQL

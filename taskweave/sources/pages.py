@@ -190,7 +190,7 @@ def bad_fetches(pages: DataFrame) -> DataFrame:
     ).where(F.col("reason").isNotNull())
 
 
-# Reference SQL (DuckDB) for the page log, used by the tests.  `PAGE_LOG_SQL`
+# Check SQL (DuckDB) for the page log, used by the tests.  `PAGE_LOG_SQL`
 # defines the CTEs f (one row per fetch), g (classified), a (attempts),
 # c (chosen complete attempt per extract shard) and e (their records).
 PAGE_LOG_SQL = """

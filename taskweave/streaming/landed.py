@@ -88,7 +88,7 @@ def maintain_current_tasks(spark: SparkSession, stream: DataFrame, workdir: str)
     return current.select(*flat_state(current), F.col("run_date").alias("version_run_date"))
 
 
-# Reference SQL (DuckDB): the final state each stream must reach.
+# Check SQL (DuckDB): the final state each stream must reach.
 _due = due_date_sql
 
 STREAMING_OVERDUE_TOTALS_SQL = f"""

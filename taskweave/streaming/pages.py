@@ -234,7 +234,7 @@ def sync_continuously(spark: SparkSession, stream: DataFrame, warehouse: Warehou
     return warehouse.snapshots()
 
 
-# Reference SQL (DuckDB): the final state each stream must reach.
+# Check SQL (DuckDB): the final state each stream must reach.
 STREAMING_FETCH_ERRORS_SQL = P.PAGE_LOG_SQL + """
 SELECT time_bucket(INTERVAL 1 HOUR, fetched_at) AS window_start, resource, shard,
        count(*)::BIGINT AS fetches, count(*) FILTER (WHERE NOT good)::BIGINT AS bad

@@ -1,4 +1,4 @@
-"""Audits, project checks and current-day lists against reference SQL."""
+"""Audits, project checks and current-day lists against check SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Current-day reports against reference SQL on the sf0.01 tables."""
+"""Current-day reports against check SQL on the sf0.01 tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""History reports against reference SQL on the sf0.01 tables."""
+"""History reports against check SQL on the sf0.01 tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Load jobs and page-log reports: reference SQL and load semantics."""
+"""Load jobs and page-log reports: check SQL and load semantics."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Streams: final state against reference SQL, and resume from a checkpoint."""
+"""Streams: final state against check SQL, and resume from a checkpoint."""
 
 from __future__ import annotations
 
