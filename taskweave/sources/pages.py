@@ -7,10 +7,12 @@ when its pages 1..n are all good and page n has no `next` link; only
 complete attempts contribute records, so a failed attempt's good pages never
 leak into an extract.  Log rows repeating a fetch id are copies and count once.
 
-Plan shape: the log is deduplicated by fetch id (one shuffle that carries
-the bodies), attempt bookkeeping is a small aggregation over page metadata,
-and the chosen attempts (one row per run day, resource and shard) are joined
-back to the pages before the records are exploded.
+Plan shape: each log row's metadata (good or not, whether it ends the
+attempt, its record count) is derived where the row is read; only that
+metadata is deduplicated and aggregated into attempt bookkeeping.  The
+chosen attempts (one row per run day, resource and shard) are broadcast to
+select their pages, and only those pages' bodies are deduplicated and
+exploded into records.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from taskweave.operators.joins import small_side
 from taskweave.schemas import OWNER, PROJECT, TASK_RECORD
 
 ATTEMPT_KEY = ["run_date", "resource", "shard", "attempt"]
@@ -36,7 +39,10 @@ def envelope_schema(record_type: T.DataType = T.StringType()) -> T.StructType:
 
 
 def distinct_fetches(pages: DataFrame) -> DataFrame:
-    """One row per fetch id; repeated log rows are exact copies."""
+    """One row per fetch id; repeated log rows are exact copies.
+
+    A deduplication is an aggregation, so copies collapse map-side first.
+    """
     return pages.dropDuplicates(["fetch_id"])
 
 
@@ -58,17 +64,39 @@ def bad_reason(http_status: Column, body: Column) -> Column:
     )
 
 
-def attempt_summary(classified: DataFrame) -> DataFrame:
+def fetch_metadata(pages: DataFrame) -> DataFrame:
+    """One row per fetch id with what the bookkeeping needs and no body.
+
+    Bodies are parsed where the log rows are read, and only the small
+    metadata rows are deduplicated, so audits never shuffle page bodies.
+    Copies of a fetch are identical, so any copy's metadata is the fetch's.
+    """
+    classified = classify(pages)
+    meta = classified.select(
+        "fetch_id",
+        *EXTRACT_KEY,
+        "attempt",
+        "page_no",
+        "fetched_at",
+        "http_status",
+        "good",
+        F.col("_env.next").isNull().alias("ends"),
+        F.when(F.col("good"), F.size("_env.results")).alias("n_results"),
+        bad_reason(F.col("http_status"), F.col("body")).alias("reason"),
+    )
+    return distinct_fetches(meta)
+
+
+def attempt_summary(meta: DataFrame) -> DataFrame:
     """Per attempt: pages, good pages, records and whether it completed."""
-    last_next_null = F.max_by(F.col("_env.next").isNull(), F.col("page_no"))
-    s = classified.groupBy(*ATTEMPT_KEY).agg(
+    s = meta.groupBy(*ATTEMPT_KEY).agg(
         F.count(F.lit(1)).alias("fetches"),
         F.count_if(~F.col("good")).alias("bad_fetches"),
         F.count_distinct("page_no").alias("pages"),
         F.min("page_no").alias("_first_page"),
         F.max("page_no").alias("_last_page"),
-        F.coalesce(last_next_null, F.lit(False)).alias("_ends"),
-        F.sum(F.when(F.col("good"), F.size("_env.results"))).alias("records"),
+        F.coalesce(F.max_by(F.col("ends"), F.col("page_no")), F.lit(False)).alias("_ends"),
+        F.sum("n_results").alias("records"),
         F.max("fetched_at").alias("last_fetched_at"),
     )
     complete = (
@@ -93,10 +121,16 @@ def complete_attempts(summary: DataFrame) -> DataFrame:
 
 
 def extract_pages(pages: DataFrame, record_type: T.DataType = T.StringType()) -> DataFrame:
-    """Good pages of complete attempts only, with the parsed envelope."""
-    classified = classify(distinct_fetches(pages), record_type)
-    chosen = complete_attempts(attempt_summary(classified)).select(*ATTEMPT_KEY)
-    return classified.join(chosen, ATTEMPT_KEY, "left_semi")
+    """Pages of complete attempts only (one row per fetch), with the envelope
+    parsed as `record_type` records.
+
+    The chosen attempts (one row per extract shard) are size-checked and
+    broadcast, so selecting their pages is a map-side semi-join even when one
+    shard holds most of the log; only the selected pages are deduplicated.
+    """
+    chosen = complete_attempts(attempt_summary(fetch_metadata(pages))).select(*ATTEMPT_KEY)
+    kept = pages.join(small_side(chosen), ATTEMPT_KEY, "left_semi")
+    return classify(distinct_fetches(kept), record_type).where("good")
 
 
 def page_records(pages: DataFrame, record_type: T.DataType = T.StringType()) -> DataFrame:
@@ -139,7 +173,7 @@ def ingest_tasks(pages: DataFrame) -> DataFrame:
 def fetch_audit(pages: DataFrame) -> DataFrame:
     """Per (run day, resource, shard): attempts, fetches, bad fetches, the
     completed attempt with its pages and records, and the last fetch time."""
-    summary = attempt_summary(classify(distinct_fetches(pages)))
+    summary = attempt_summary(fetch_metadata(pages))
     per = summary.groupBy(*EXTRACT_KEY).agg(
         F.count(F.lit(1)).alias("attempts"),
         F.sum("fetches").cast("long").alias("fetches"),
@@ -177,17 +211,9 @@ def extract_completeness(pages: DataFrame) -> DataFrame:
 
 def bad_fetches(pages: DataFrame) -> DataFrame:
     """Every bad fetch once, with the reason it is bad."""
-    fetches = distinct_fetches(pages)
-    return fetches.select(
-        "fetch_id",
-        "run_date",
-        "resource",
-        "shard",
-        "attempt",
-        "page_no",
-        "http_status",
-        bad_reason(F.col("http_status"), F.col("body")).alias("reason"),
-    ).where(F.col("reason").isNotNull())
+    return fetch_metadata(pages).where(F.col("reason").isNotNull()).select(
+        "fetch_id", "run_date", "resource", "shard", "attempt", "page_no", "http_status", "reason"
+    )
 
 
 # Check SQL (DuckDB) for the page log, used by the tests.  `PAGE_LOG_SQL`

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from taskweave import schemas
 from taskweave.functions.temporal import due_date_sql
+from taskweave.operators.joins import small_side
 from taskweave.operators.snapshot import flatten_tasks, snapshot_by_run_date
 from taskweave.plans.sync import SYNC_REQUIRED
 from taskweave.plans.warehouse import Warehouse
@@ -138,11 +139,11 @@ class PageLanding:
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         staged = self.stage.stage(batch.where(F.col("resource") == self.resource), batch_id)
-        classified = P.classify(P.distinct_fetches(staged), schemas.TASK_RECORD)
-        chosen = P.complete_attempts(P.attempt_summary(classified)).select(*P.ATTEMPT_KEY)
+        chosen = P.complete_attempts(P.attempt_summary(P.fetch_metadata(staged))).select(*P.ATTEMPT_KEY)
         landed_before = self.stage.ledger.before(batch_id).select(*P.EXTRACT_KEY)
         new = chosen.join(landed_before, P.EXTRACT_KEY, "left_anti")
-        pages = classified.join(new, P.ATTEMPT_KEY, "left_semi")
+        kept = staged.join(small_side(new), P.ATTEMPT_KEY, "left_semi")
+        pages = P.classify(P.distinct_fetches(kept), schemas.TASK_RECORD)
         recs = pages.select(
             "run_date", "shard", "page_no", F.posexplode("_env.results").alias("position", "record")
         ).select(
@@ -191,8 +192,7 @@ class ContinuousSync:
         # A day is loadable only when all of its shards are complete, so every
         # shard of each touched day is re-examined, not only the touched ones.
         staged = self.stage.stage(batch.where(F.col("resource") == "tasks"), batch_id, ["run_date", "resource"])
-        classified = P.classify(P.distinct_fetches(staged), schemas.TASK_RECORD)
-        summary = P.attempt_summary(classified)
+        summary = P.attempt_summary(P.fetch_metadata(staged))
         chosen = P.complete_attempts(summary)
         shards = summary.select(*P.EXTRACT_KEY).distinct()
         per_day = shards.join(chosen.select(*P.EXTRACT_KEY, "attempt"), P.EXTRACT_KEY, "left").groupBy("run_date").agg(
@@ -205,7 +205,8 @@ class ContinuousSync:
         to_load = candidate.join(changed_days, "run_date", "left_semi")
         days = sorted(r["run_date"] for r in changed_days.collect())
         if days:
-            pages = classified.join(to_load, P.ATTEMPT_KEY, "left_semi")
+            kept = staged.join(small_side(to_load), P.ATTEMPT_KEY, "left_semi")
+            pages = P.classify(P.distinct_fetches(kept), schemas.TASK_RECORD)
             records = pages.select("run_date", F.posexplode("_env.results").alias("_pos", "record")).select(
                 F.current_timestamp().alias("landed_at"),
                 *[F.col("record").getField(f.name).alias(f.name) for f in schemas.TASK_RECORD.fields],
