@@ -279,3 +279,65 @@ FROM s FULL OUTER JOIN r ON s.snapshot_date = r.snapshot_date AND s.project_id =
 WHERE coalesce(s.stored_tasks, 0) <> coalesce(r.rebuilt_tasks, 0)
    OR coalesce(s.stored_overdue, 0) <> coalesce(r.rebuilt_overdue, 0)
 """
+
+
+def snapshot_gap_fill(snapshots: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Calendar days without stored snapshot rows, from the first stored day
+    through the last stored or landed day, with what a rebuild would add.
+
+    A day with a landed extract can be filled: the row shows how many snapshot
+    rows (groups), tasks and overdue tasks its rebuild would store.  A day
+    without one (a failed run) stays listed with `rebuildable` false and null
+    figures, so the hole in the history remains visible.
+
+    The day lists hold one row per calendar day, so they are broadcast; only
+    the landed rows of missing days reach the snapshot aggregation, selected
+    by a broadcast semi-join on the run day.
+    """
+    stored_days = snapshots.select("snapshot_date").distinct()
+    landed_days = tasks.select(F.col("run_date").alias("snapshot_date")).distinct()
+    bounds = (
+        stored_days.withColumn("_stored", F.lit(True))
+        .unionByName(landed_days.withColumn("_stored", F.lit(False)))
+        .agg(F.min(F.when(F.col("_stored"), F.col("snapshot_date"))).alias("lo"), F.max("snapshot_date").alias("hi"))
+    )
+    calendar = bounds.where(F.col("lo").isNotNull()).select(
+        F.explode(F.sequence("lo", "hi")).alias("snapshot_date")
+    )
+    missing = calendar.join(F.broadcast(stored_days), "snapshot_date", "left_anti")
+    landed = tasks.join(F.broadcast(missing.withColumnRenamed("snapshot_date", "run_date")), "run_date", "left_semi")
+    per_day = snapshot_by_run_date(landed).groupBy("snapshot_date").agg(
+        F.count(F.lit(1)).alias("snapshot_rows"),
+        F.sum("task_count").cast("long").alias("task_count"),
+        F.sum("overdue_count").cast("long").alias("overdue_count"),
+    )
+    return (
+        missing.join(F.broadcast(per_day), "snapshot_date", "left")
+        .select(
+            "snapshot_date",
+            F.col("snapshot_rows").isNotNull().alias("rebuildable"),
+            "snapshot_rows",
+            "task_count",
+            "overdue_count",
+        )
+        .orderBy("snapshot_date")
+    )
+
+
+SNAPSHOT_GAP_FILL_SQL = f"""
+WITH b AS (SELECT (SELECT min(snapshot_date) FROM snapshot_history) AS lo,
+                  greatest((SELECT max(snapshot_date) FROM snapshot_history),
+                           (SELECT max(run_date) FROM landed_tasks)) AS hi),
+cal AS (SELECT CAST(g.d AS DATE) AS snapshot_date FROM b, generate_series(b.lo, b.hi, INTERVAL 1 DAY) g(d)
+        WHERE b.lo IS NOT NULL),
+m AS (SELECT snapshot_date FROM cal WHERE snapshot_date NOT IN (SELECT snapshot_date FROM snapshot_history)),
+r AS (SELECT run_date AS snapshot_date, CASE WHEN project IS NULL THEN 0 ELSE project.id END AS project_id,
+             CASE WHEN project IS NULL THEN '(no project)' ELSE project.name END AS project_name,
+             owner.id AS owner_id, owner.email AS owner_email, status, count(*) AS n,
+             count(*) FILTER (WHERE {_OVERDUE_SQL}) AS o
+      FROM landed_tasks WHERE run_date IN (SELECT snapshot_date FROM m) GROUP BY ALL),
+d AS (SELECT snapshot_date, count(*)::BIGINT AS snapshot_rows, sum(n)::BIGINT AS task_count,
+             sum(o)::BIGINT AS overdue_count FROM r GROUP BY 1)
+SELECT m.snapshot_date, d.snapshot_date IS NOT NULL AS rebuildable, d.snapshot_rows, d.task_count, d.overdue_count
+FROM m LEFT JOIN d USING (snapshot_date) ORDER BY 1
+"""

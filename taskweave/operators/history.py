@@ -22,6 +22,7 @@ from taskweave.functions import (
     due_date_of,
     instant_of,
     is_closed,
+    is_open,
     not_closed,
     project_key,
     row_digest,
@@ -226,6 +227,45 @@ def owner_reassignments(tasks: DataFrame) -> DataFrame:
     )
 
 
+def owner_reassignment_load(tasks: DataFrame) -> DataFrame:
+    """Per landed day and owner: open tasks gained and lost through reassignment.
+
+    A task handed from one owner to another between consecutive landed days
+    counts as gained by the new owner when it is open on the new day, and as
+    lost by the previous owner when it was open on the previous day.  Each
+    hand-off gives one row per side; the sides are summed in one aggregation
+    with partial sums before the shuffle, so an owner receiving a large share
+    of hand-offs (a triage account) collapses map-side.  Days and owners
+    without an open task moving either way are left out.
+    """
+    d = id_days(tasks).withColumn("owner_id", F.col("owner.id"))
+    d = _with_previous(d, "owner_id", "status")
+    moved = d.where(F.col("_had_prev") & ~F.col("prev_owner_id").eqNullSafe(F.col("owner_id")))
+
+    def side(owner: Column, gained: Column, lost: Column) -> Column:
+        return F.struct(owner.alias("owner_id"), gained.alias("g"), lost.alias("l"))
+
+    sides = moved.select(
+        "run_date",
+        F.explode(
+            F.array(
+                side(F.col("owner_id"), is_open("status").cast("int"), F.lit(0)),
+                side(F.col("prev_owner_id"), F.lit(0), is_open("prev_status").cast("int")),
+            )
+        ).alias("x"),
+    ).select("run_date", "x.*")
+    per = sides.groupBy("run_date", "owner_id").agg(
+        F.sum("g").cast("long").alias("open_gained"), F.sum("l").cast("long").alias("open_lost")
+    )
+    return per.where((F.col("open_gained") > 0) | (F.col("open_lost") > 0)).select(
+        "run_date",
+        "owner_id",
+        "open_gained",
+        "open_lost",
+        (F.col("open_gained") - F.col("open_lost")).alias("net_open"),
+    )
+
+
 def daily_flow(tasks: DataFrame) -> DataFrame:
     """Per landed day: ids, open ids, new ids, newly closed ids and vanished ids.
 
@@ -366,6 +406,17 @@ SELECT id, run_date AS changed_on, prev_owner AS from_owner_id, owner.id AS to_o
 FROM p WHERE had_prev AND prev_owner IS DISTINCT FROM owner.id
 """
 
+OWNER_REASSIGNMENT_LOAD_SQL = _DAYS_SQL + """
+, r AS (SELECT run_date, owner.id AS to_owner, prev_owner AS from_owner, status, prev_status
+        FROM p WHERE had_prev AND prev_owner IS DISTINCT FROM owner.id),
+e AS (SELECT run_date, to_owner AS owner_id, (status IS NOT NULL AND status <> 'done')::INT AS g, 0 AS l FROM r
+      UNION ALL
+      SELECT run_date, from_owner, 0, (prev_status IS NOT NULL AND prev_status <> 'done')::INT FROM r)
+SELECT run_date, owner_id, sum(g)::BIGINT AS open_gained, sum(l)::BIGINT AS open_lost,
+       (sum(g) - sum(l))::BIGINT AS net_open
+FROM e GROUP BY 1, 2 HAVING sum(g) + sum(l) > 0
+"""
+
 DAILY_FLOW_SQL = _DAYS_SQL + """
 , g AS (SELECT next_day AS run_date, count(*) AS n FROM p
         WHERE run_date < last_day AND (nxt IS NULL OR nxt <> idx + 1) GROUP BY 1)

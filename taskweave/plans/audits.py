@@ -44,6 +44,12 @@ def snapshot_rebuild_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def snapshot_gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.snapshot_gap_fill(
+        tables.snapshot_history(spark, tables_dir), tables.landed_tasks(spark, tables_dir)
+    )
+
+
 def task_count_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.label_status_counts_by_day(tables.landed_tasks(spark, tables_dir))
 

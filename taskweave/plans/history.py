@@ -32,6 +32,10 @@ def owner_reassignments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.owner_reassignments(tables.landed_tasks(spark, tables_dir))
 
 
+def owner_reassignment_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.owner_reassignment_load(tables.landed_tasks(spark, tables_dir))
+
+
 def daily_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.daily_flow(tables.landed_tasks(spark, tables_dir))
 

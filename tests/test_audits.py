@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 import pytest
 
+from taskweave import schemas
 from taskweave.operators import audits as A
 from taskweave.operators import current_day as C
 from taskweave.operators import projects as P
@@ -33,6 +37,7 @@ CASES = [
     (audits.raw_tasks_conformance, A.RAW_TASKS_CONFORMANCE_SQL),
     (audits.snapshot_reconciliation, A.SNAPSHOT_RECONCILIATION_SQL),
     (audits.snapshot_rebuild_diff, A.SNAPSHOT_REBUILD_DIFF_SQL),
+    (audits.snapshot_gap_fill, A.SNAPSHOT_GAP_FILL_SQL),
     (audits.task_count_history, R.TASK_COUNT_HISTORY_SQL),
     (audits.overdue_trend_backfilled, T.OVERDUE_TREND_BACKFILLED_SQL),
     (audits.project_rename_log, P.PROJECT_RENAME_LOG_SQL),
@@ -48,3 +53,39 @@ CASES = [
 @pytest.mark.parametrize("fn, sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, tables_dir, duck, fn, sql):
     assert_same_rows(fn(spark, tables_dir), duck, sql.format(day=DAY))
+
+
+def test_gap_fill_lists_every_missing_day_and_what_a_rebuild_adds(spark):
+    day = [dt.date(2026, 6, n) for n in range(1, 8)]
+
+    def stored(d):
+        return (d, 1, "P", 1, "a@example.com", "todo", 3, 1)
+
+    def landed(d, i, status="todo", due=None, project=None):
+        return (d, dt.datetime.combine(d, dt.time(1)), i, "t", "", status, due, (1, "a@example.com", "A"), project,
+                "2026-05-01T00:00:00Z", "2026-05-01T00:00:00Z")
+
+    snaps = spark.createDataFrame([stored(day[0]), stored(day[1]), stored(day[3])], schemas.DAILY_SNAPSHOT)
+    tasks = spark.createDataFrame(
+        [
+            landed(day[3], 1),  # a stored day with an extract is not a gap
+            landed(day[4], 1, due="2026-06-01"), landed(day[4], 1, due="2026-06-01"),  # repeats count twice
+            landed(day[4], 2, "done", project=(5, "Q")),
+            landed(day[6], 1, due="2026-6-9"),
+            # 2026-06-03 and 2026-06-06 have no extract
+        ],
+        schemas.LANDED_TASKS,
+    )
+    got = [tuple(r) for r in A.snapshot_gap_fill(snaps, tasks).collect()]
+    assert got == [
+        (day[2], False, None, None, None),
+        (day[4], True, 2, 3, 2),
+        (day[5], False, None, None, None),
+        (day[6], True, 1, 1, 0),
+    ]
+
+
+def test_gap_fill_without_stored_days_is_empty(spark):
+    snaps = spark.createDataFrame([], schemas.DAILY_SNAPSHOT)
+    tasks = spark.read.schema(schemas.LANDED_TASKS).parquet(os.path.join(os.environ["TEST_DATA_DIR"], "odd", "landed_tasks.parquet"))
+    assert A.snapshot_gap_fill(snaps, tasks).count() == 0

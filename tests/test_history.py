@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
+from taskweave import schemas
 from taskweave.operators import history as H
 from taskweave.plans import history
 from tests.compare import assert_same_rows
@@ -17,6 +20,7 @@ from tests.compare import assert_same_rows
         (history.task_deletions, H.TASK_DELETIONS_SQL),
         (history.status_transition_counts, H.STATUS_TRANSITION_COUNTS_SQL),
         (history.owner_reassignments, H.OWNER_REASSIGNMENTS_SQL),
+        (history.owner_reassignment_load, H.OWNER_REASSIGNMENT_LOAD_SQL),
         (history.daily_flow, H.DAILY_FLOW_SQL),
         (history.reopened_tasks, H.REOPENED_TASKS_SQL),
         (history.completion_lag_by_project, H.COMPLETION_LAG_BY_PROJECT_SQL),
@@ -26,3 +30,42 @@ from tests.compare import assert_same_rows
 )
 def test_history_matches_sql(spark, tables_dir, duck, fn, sql):
     assert_same_rows(fn(spark, tables_dir), duck, sql)
+
+
+def _day_rows(day, rows):
+    landed = dt.datetime.combine(day, dt.time(1))
+    return [
+        (day, landed, i, f"Task {i}", "", status, None, (owner, f"o{owner}@example.com", "Owner"), None,
+         "2026-06-01T10:00:00Z", stamp)
+        for i, status, owner, stamp in rows
+    ]
+
+
+def test_reassignment_load_counts_open_hand_offs_per_side(spark):
+    d1, d2, d3, d4 = (dt.date(2026, 6, n) for n in (1, 2, 3, 5))
+    rows = (
+        _day_rows(d1, [(1, "todo", 10, "2026-06-01T10:00:00Z"), (2, "done", 10, "2026-06-01T10:00:00Z"),
+                       (3, "todo", 10, "2026-06-01T10:00:00Z"), (4, None, 10, "2026-06-01T10:00:00Z")])
+        + _day_rows(d2, [
+            (1, "todo", 20, "2026-06-02T10:00:00Z"),  # open hand-off 10 -> 20
+            (1, "todo", 10, "2026-06-01T10:00:00Z"),  # stale copy of the same task
+            (2, "done", 20, "2026-06-02T10:00:00Z"),  # a closed task moving counts for nobody
+            (3, "done", 20, "2026-06-02T10:00:00Z"),  # open before, closed after: lost only
+            (4, "todo", 20, "2026-06-02T10:00:00Z"),  # null status before: gained only
+        ])
+        + _day_rows(d3, [(1, "todo", 30, "2026-06-03T10:00:00Z")])
+        # No extract on 06-04; 06-03 -> 06-05 are still consecutive landed days.
+        + _day_rows(d4, [(1, "todo", 40, "2026-06-05T10:00:00Z")])
+    )
+    got = {
+        (r["run_date"], r["owner_id"]): (r["open_gained"], r["open_lost"], r["net_open"])
+        for r in H.owner_reassignment_load(spark.createDataFrame(rows, schemas.LANDED_TASKS)).collect()
+    }
+    assert got == {
+        (d2, 10): (0, 2, -2),
+        (d2, 20): (2, 0, 2),
+        (d3, 20): (0, 1, -1),
+        (d3, 30): (1, 0, 1),
+        (d4, 30): (0, 1, -1),
+        (d4, 40): (1, 0, 1),
+    }
