@@ -100,7 +100,7 @@ def unknown_project_refs(tasks: DataFrame, projects: DataFrame, day: dt.date | s
         .distinct()
     )
     known = on_day(projects, d).select(F.col("id").alias("project_id")).distinct()
-    return t.join(small_side(known), "project_id", "left_anti")
+    return t.join(small_side(known), "project_id", "left_anti").select("id", "project_id")
 
 
 def tasks_in_archived_projects(tasks: DataFrame, projects: DataFrame, day: dt.date | str) -> DataFrame:
