@@ -71,12 +71,14 @@ _TOTALS = T.StructType(
 def maintain_snapshot(spark: SparkSession, stream: DataFrame, workdir: str) -> DataFrame:
     sink = KeyedUpsertLog(f"{workdir}/snapshot", SNAPSHOT_KEY, schemas.DAILY_SNAPSHOT)
     run_until_caught_up(snapshot_updates(stream), f"{workdir}/checkpoint/snapshot", sink.write)
+    sink.compact(spark)
     return sink.current(spark)
 
 
 def maintain_overdue_totals(spark: SparkSession, stream: DataFrame, workdir: str) -> DataFrame:
     sink = KeyedUpsertLog(f"{workdir}/totals", ["run_date"], _TOTALS)
     run_until_caught_up(overdue_total_updates(stream), f"{workdir}/checkpoint/totals", sink.write)
+    sink.compact(spark)
     return sink.current(spark)
 
 
@@ -84,6 +86,7 @@ def maintain_current_tasks(spark: SparkSession, stream: DataFrame, workdir: str)
     """Upsert the newest version of every task id; ids are never deleted."""
     sink = KeyedUpsertLog(f"{workdir}/tasks", ["id"], _VERSION)
     run_until_caught_up(newest_version_updates(stream), f"{workdir}/checkpoint/tasks", sink.write)
+    sink.compact(spark)
     current = sink.current(spark)
     return current.select(*flat_state(current), F.col("run_date").alias("version_run_date"))
 

@@ -58,6 +58,7 @@ _FETCH_ERRORS = T.StructType(
 def monitor_fetch_errors(spark: SparkSession, stream: DataFrame, workdir: str, lateness: str = "2 days") -> DataFrame:
     sink = KeyedUpsertLog(f"{workdir}/fetch_errors", ["window_start", "resource", "shard"], _FETCH_ERRORS)
     run_until_caught_up(fetch_error_updates(stream, lateness), f"{workdir}/checkpoint/fetch_errors", sink.write)
+    sink.compact(spark)
     return sink.current(spark)
 
 

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from taskweave import storage
 from taskweave.plans import streams
 from taskweave.sources import tables
 from taskweave.streaming import landed as L
 from taskweave.streaming import pages as SP
+from taskweave.streaming.sinks import KeyedUpsertLog
 from tests.compare import assert_same_rows
+from tests.test_plans import plan_text
 
 CASES = [
     (streams.streaming_overdue_totals, L.STREAMING_OVERDUE_TOTALS_SQL),
@@ -49,3 +52,31 @@ def test_page_landing_replay_is_idempotent(spark, tables_dir, duck):
     streams.streaming_page_landing(spark, tables_dir, workdir=work)
     again = streams.streaming_page_landing(spark, tables_dir, workdir=work)
     assert_same_rows(again, duck, SP.STREAMING_PAGE_LANDING_SQL)
+
+
+def test_upsert_log_fold_keeps_the_newest_row_per_key_and_skips_old_batches(spark):
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType())])
+    log = KeyedUpsertLog(storage.new_run_folder(spark, "upsert_log_test"), ["k"], schema)
+    batches = {
+        0: [(1, "a0"), (2, "b0"), (None, "null key 0")],
+        1: [(1, "a1")],
+        2: [(3, "c2"), (None, "null key 2")],
+    }
+    for batch_id, rows in batches.items():
+        log.write(spark.createDataFrame(rows, schema), batch_id)
+    log.write(spark.createDataFrame([(3, "c2")], schema), 2)  # a replayed batch rewrites its folder
+    assert not log.compact(spark, min_batches=4)
+    assert log.compact(spark, min_batches=3)
+    assert log.committed_base(spark)[0] == 2
+
+    batches[3] = [(2, "b3"), (4, "d3")]
+    log.write(spark.createDataFrame(batches[3], schema), 3)
+    newest = {}
+    for batch_id in sorted(batches):
+        rows = [(3, "c2")] if batch_id == 2 else batches[batch_id]
+        newest.update({k: v for k, v in rows})
+    assert {(r["k"], r["v"]) for r in log.current(spark).collect()} == set(newest.items())
+
+    read = plan_text(log.current(spark))
+    assert "batch_id#" in read and "> 2)" in read  # folders up to the base are pruned at the scan
+    assert not log.compact(spark, min_batches=2)
