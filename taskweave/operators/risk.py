@@ -9,9 +9,14 @@ and of its project that day.
 
 Everything is computed with Spark: the per-task future uses a window over
 the task's own days (task ids are never skewed), owner and project figures
-are hash aggregations joined back on (day, key) where the small side is
-broadcast by adaptive execution, and the model is MLlib logistic
-regression, trained on the executors.  The newest `horizon` days have no
+are hash aggregations joined back on (day, key), and the model is MLlib
+logistic regression, trained on the executors.
+
+The figures are not counted up front: they derive from the full per-task
+shuffle, and an eager size check would run that shuffle twice.  Adaptive
+execution measures each aggregate once its shuffle has run and broadcasts
+it only when it is under the broadcast threshold; larger ones stay shuffle
+joins, where skew splitting handles a hot owner or project.  The newest `horizon` days have no
 known outcome yet and are only scored.
 """
 
@@ -30,7 +35,6 @@ from pyspark.sql import functions as F
 from taskweave import storage
 from taskweave.functions import due_date_of, instant_of, is_open, is_overdue, project_key, utc_date_of
 from taskweave.operators.history import id_days
-from taskweave.operators.joins import small_side
 
 NUMERIC = ["days_to_due", "age_days", "idle_days", "has_project", "owner_open", "owner_overdue_share",
            "project_open", "project_overdue_share"]
@@ -68,8 +72,8 @@ def examples(tasks: DataFrame, horizon: int = 7) -> DataFrame:
     cand = rows.where(F.col("open") & (F.col("due") >= F.col("run_date")))
     known = F.date_add("run_date", horizon) <= F.col("last_day")
     return (
-        cand.join(small_side(owner), ["run_date", "owner_id"], "left")
-        .join(small_side(project), ["run_date", "project_id"], "left")
+        cand.join(owner, ["run_date", "owner_id"], "left")
+        .join(project, ["run_date", "project_id"], "left")
         .select(
             "id",
             "run_date",
