@@ -93,16 +93,34 @@ def row_digest(*cols: Column | str) -> Column:
     return F.xxhash64(F.to_json(F.struct(*[_col(c) for c in cols]), {"ignoreNullFields": "false"}))
 
 
-# Fields that break ties between rows of one task with the same updated_at,
-# greatest first (nulls lose), so the pick never depends on row order.
-TIE_BREAK_FIELDS = ["status", "title", "description", "due_date", "owner", "project", "created_at"]
+def tie_break() -> list[Column]:
+    """What breaks ties between rows of one task with the same updated_at,
+    greatest first (nulls lose), so the pick never depends on row order.
+
+    Title and description enter as their MD5 digests (hex of the UTF-8
+    text, the same in Spark and DuckDB): the order stays total and
+    deterministic, and an ordering key carried through a shuffle holds 32
+    characters instead of a whole description.
+    """
+    return [
+        F.col("status"),
+        F.md5(F.col("title")),
+        F.md5(F.col("description")),
+        F.col("due_date"),
+        F.col("owner"),
+        F.col("project"),
+        F.col("created_at"),
+    ]
 
 
 def newest_first(updated: Column, *leading: Column) -> Column:
     """Ordering key for "the task's latest row": `leading` keys, the updated_at
-    instant, then the tie-break fields; use with `max_by`."""
-    return F.struct(*leading, updated, *[F.col(c) for c in TIE_BREAK_FIELDS])
+    instant, then the tie-break; use with `max_by`."""
+    return F.struct(*leading, updated, *tie_break())
 
 
-# DuckDB twin of the same ordering (without leading keys), for check SQL.
-TIE_BREAK_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in TIE_BREAK_FIELDS)
+# DuckDB twin of the tie-break (without leading keys), for check SQL.
+TIE_BREAK_SQL = (
+    "status DESC NULLS LAST, md5(title) DESC NULLS LAST, md5(description) DESC NULLS LAST, "
+    "due_date DESC NULLS LAST, owner DESC NULLS LAST, project DESC NULLS LAST, created_at DESC NULLS LAST"
+)

@@ -30,13 +30,17 @@ from taskweave.functions.tasks import TIE_BREAK_SQL, newest_first
 from taskweave.functions.temporal import due_date_sql, instant_sql
 
 
-def latest_row_per_id(tasks: DataFrame, keys: tuple[str, ...] = ("id",)) -> DataFrame:
-    """Keep each key's row with the latest updated_at instant (ties: any one).
+def latest_row_per_id(
+    tasks: DataFrame, keys: tuple[str, ...] = ("id",), keep: list[str] | None = None
+) -> DataFrame:
+    """Keep each key's row with the latest updated_at instant (ties: any one),
+    with the `keep` columns (default: all).
 
     An aggregation rather than a window, so repeated copies of one task
-    collapse map-side before the shuffle.
+    collapse map-side before the shuffle; only `keep` and the ordering key
+    travel through it.
     """
-    others = [c for c in tasks.columns if c not in keys]
+    others = keep or [c for c in tasks.columns if c not in keys]
     return (
         tasks.groupBy(*keys)
         .agg(F.max_by(F.struct(*others), newest_first(instant_of("updated_at"))).alias("_r"))
@@ -159,7 +163,7 @@ def stale_open_tasks(tasks: DataFrame, day: dt.date | str, idle_days: int = 30)
     """Open tasks whose latest row was last updated `idle_days` or more before
     00:00 UTC of the day, with the whole days since that update."""
     d = as_date(day)
-    latest = latest_row_per_id(on_day(tasks, d))
+    latest = latest_row_per_id(on_day(tasks, d), keep=["status", "owner", "project", "updated_at"])
     upd = whole_seconds(instant_of("updated_at"))
     midnight = utc_midnight(F.lit(d))
     idle_seconds = F.unix_seconds(midnight) - F.unix_seconds(instant_of("updated_at"))
@@ -178,7 +182,7 @@ def stale_open_tasks(tasks: DataFrame, day: dt.date | str, idle_days: int = 30)
 def due_soon_tasks(tasks: DataFrame, day: dt.date | str, window_days: int = 7) -> DataFrame:
     """Open tasks whose latest row falls due from the day through day + window - 1."""
     d = as_date(day)
-    latest = latest_row_per_id(on_day(tasks, d))
+    latest = latest_row_per_id(on_day(tasks, d), keep=["status", "owner", "project", "due_date"])
     due = due_date_of("due_date")
     return latest.where(
         is_open("status") & (due >= F.lit(d)) & (due <= F.lit(d + dt.timedelta(days=window_days - 1)))

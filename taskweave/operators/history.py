@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from taskweave.functions.tasks import TIE_BREAK_FIELDS, TIE_BREAK_SQL, newest_first
+from taskweave.functions.tasks import TIE_BREAK_SQL, newest_first, tie_break
 from taskweave.functions.temporal import due_date_sql, instant_sql
 from taskweave.functions import (
     due_date_of,
@@ -49,17 +49,19 @@ def run_day_index(tasks: DataFrame) -> DataFrame:
     )
 
 
-def id_days(tasks: DataFrame) -> DataFrame:
+def id_days(tasks: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per (id, run_date): the id's row with the latest updated_at that
-    day (ties: any one), with the run-day index columns attached.
+    day (ties: any one), with its `keep` columns (default: all) and the
+    run-day index columns attached.
 
     The pick is an aggregation (`max_by`), so repeated copies of a task
-    collapse map-side before any shuffle, however many there are.  The
-    result is then hash-partitioned by id and sorted by (id, run_date), which
-    every per-task window downstream reuses.
+    collapse map-side before any shuffle, however many there are; only
+    `keep` and the ordering key (digests in place of free text) travel
+    through it.  The result is then hash-partitioned by id and sorted by
+    (id, run_date), which every per-task window downstream reuses.
     """
     ts = instant_of("updated_at")
-    others = [c for c in tasks.columns if c not in ("run_date", "id")]
+    others = keep or [c for c in tasks.columns if c not in ("run_date", "id")]
     latest = (
         tasks.groupBy("run_date", "id")
         .agg(F.max_by(F.struct(*others), newest_first(ts)).alias("_r"))
@@ -122,7 +124,7 @@ def incremental_task_upsert(tasks: DataFrame) -> DataFrame:
     are merged in parallel rather than one after another.
     """
     ts = instant_of("updated_at")
-    won = _winner(tasks, F.struct(ts, -F.unix_date("run_date"), *[F.col(c) for c in TIE_BREAK_FIELDS]))
+    won = _winner(tasks, F.struct(ts, -F.unix_date("run_date"), *tie_break()))
     return won.select(*flat_state(won), F.col("run_date").alias("version_run_date"))
 
 
@@ -132,22 +134,19 @@ def newest_version(tasks: DataFrame) -> DataFrame:
     Associative and commutative, so arrival order never changes the result.
     """
     ts = instant_of("updated_at")
-    won = _winner(tasks, F.struct(ts, F.col("run_date"), *[F.col(c) for c in TIE_BREAK_FIELDS]))
+    won = _winner(tasks, F.struct(ts, F.col("run_date"), *tie_break()))
     return won.select(*flat_state(won), F.col("run_date").alias("version_run_date"))
 
 
 def task_version_history(tasks: DataFrame) -> DataFrame:
     """Spans of consecutive landed days over which a task kept the same version."""
     slim = tasks.select(
-        "run_date",
-        "id",
-        *TIE_BREAK_FIELDS,
+        "*",
         F.col("owner.id").alias("_owner_id"),
         F.col("project.id").alias("_project_id"),
-        "updated_at",
         row_digest(*_RECORD_FIELDS).alias("_version"),
     )
-    days = id_days(slim)
+    days = id_days(slim, keep=["status", "_owner_id", "_project_id", "updated_at", "_version"])
     version = F.col("_version")
     w = _by_id()
     marked = days.select(
@@ -179,7 +178,7 @@ def task_version_history(tasks: DataFrame) -> DataFrame:
 
 def task_deletions(tasks: DataFrame) -> DataFrame:
     """Ids present on a run day and absent on the next landed day."""
-    days = id_days(tasks).withColumn("_nxt", F.lead("day_idx").over(_by_id()))
+    days = id_days(tasks, keep=["status"]).withColumn("_nxt", F.lead("day_idx").over(_by_id()))
     nxt = F.col("_nxt")
     return days.where(
         (F.col("run_date") < F.col("last_day")) & (nxt.isNull() | (nxt != F.col("day_idx") + 1))
@@ -204,7 +203,7 @@ def _with_previous(days: DataFrame, *cols: str) -> DataFrame:
 
 
 def status_transition_counts(tasks: DataFrame) -> DataFrame:
-    d = _with_previous(id_days(tasks), "status")
+    d = _with_previous(id_days(tasks, keep=["status"]), "status")
     return (
         d.where(F.col("_had_prev") & ~F.col("prev_status").eqNullSafe(F.col("status")))
         .groupBy(
@@ -217,7 +216,7 @@ def status_transition_counts(tasks: DataFrame) -> DataFrame:
 
 
 def owner_reassignments(tasks: DataFrame) -> DataFrame:
-    d = id_days(tasks).withColumn("owner_id", F.col("owner.id"))
+    d = id_days(tasks, keep=["owner"]).withColumn("owner_id", F.col("owner.id"))
     d = _with_previous(d, "owner_id")
     return d.where(F.col("_had_prev") & ~F.col("prev_owner_id").eqNullSafe(F.col("owner_id"))).select(
         "id",
@@ -238,7 +237,7 @@ def owner_reassignment_load(tasks: DataFrame) -> DataFrame:
     of hand-offs (a triage account) collapses map-side.  Days and owners
     without an open task moving either way are left out.
     """
-    d = id_days(tasks).withColumn("owner_id", F.col("owner.id"))
+    d = id_days(tasks, keep=["status", "owner"]).withColumn("owner_id", F.col("owner.id"))
     d = _with_previous(d, "owner_id", "status")
     moved = d.where(F.col("_had_prev") & ~F.col("prev_owner_id").eqNullSafe(F.col("owner_id")))
 
@@ -273,7 +272,7 @@ def daily_flow(tasks: DataFrame) -> DataFrame:
     gone on the next landed day, one vanished count to that next day; both go
     through a single aggregation so the rows are shuffled by id only once.
     """
-    d = _with_previous(id_days(tasks), "status").withColumn("_nxt", F.lead("day_idx").over(_by_id()))
+    d = _with_previous(id_days(tasks, keep=["status"]), "status").withColumn("_nxt", F.lead("day_idx").over(_by_id()))
     nxt = F.col("_nxt")
     gone = (F.col("run_date") < F.col("last_day")) & (nxt.isNull() | (nxt != F.col("day_idx") + 1))
     one, zero = F.lit(1), F.lit(0)
@@ -314,7 +313,7 @@ def daily_flow(tasks: DataFrame) -> DataFrame:
 def reopened_tasks(tasks: DataFrame) -> DataFrame:
     """Ids seen done on one day and not done on a later one: the earliest such
     done day, the first not-done day after it and the status then."""
-    days = id_days(tasks)
+    days = id_days(tasks, keep=["status"])
     later = _by_id().rowsBetween(1, Window.unboundedFollowing)
     after = F.first(
         F.when(not_closed("status"), F.struct(F.col("run_date").alias("d"), F.col("status").alias("s"))),
@@ -343,7 +342,7 @@ def completion_lag_by_project(tasks: DataFrame) -> DataFrame:
         F.min("run_date").alias("_first_seen"),
         F.min(F.when(is_closed("status"), F.col("run_date"))).alias("_first_done"),
     ).where(F.col("_first_done").isNotNull() & (F.col("_first_done") > F.col("_first_seen")))
-    days = id_days(tasks)
+    days = id_days(tasks, keep=["project", "created_at"])
     rows = days.join(
         firsts, (days["id"] == firsts["id"]) & (days["run_date"] == firsts["_first_done"]), "inner"
     ).select(

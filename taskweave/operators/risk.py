@@ -43,7 +43,7 @@ NUMERIC = ["days_to_due", "age_days", "idle_days", "has_project", "owner_open",
 def examples(tasks: DataFrame, horizon: int = 7) -> DataFrame:
     """(id, run_date, features..., label) for open tasks not yet overdue;
     `label` is null where the horizon reaches past the last landed day."""
-    days = id_days(tasks)
+    days = id_days(tasks, keep=["status", "owner", "project", "due_date", "created_at", "updated_at"])
     due = due_date_of("due_date")
     rows = days.select(
         "id",

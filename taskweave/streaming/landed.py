@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from taskweave import schemas
 from taskweave.functions import instant_of, is_overdue, snapshot_project_id, snapshot_project_name
-from taskweave.functions.tasks import TIE_BREAK_FIELDS, TIE_BREAK_SQL
+from taskweave.functions.tasks import TIE_BREAK_SQL, tie_break
 from taskweave.functions.temporal import due_date_sql
 from taskweave.operators.history import flat_state
 from taskweave.streaming.sinks import KeyedUpsertLog, run_until_caught_up
@@ -50,7 +50,7 @@ def overdue_total_updates(stream: DataFrame) -> DataFrame:
 def newest_version_updates(stream: DataFrame) -> DataFrame:
     """Running newest row per id: latest updated_at, then latest run day."""
     row = F.struct("run_date", *_RECORD)
-    order = F.struct(instant_of("updated_at"), F.col("run_date"), *[F.col(c) for c in TIE_BREAK_FIELDS])
+    order = F.struct(instant_of("updated_at"), F.col("run_date"), *tie_break())
     return stream.groupBy("id").agg(F.max_by(row, order).alias("_r")).select("id", "_r.*")
 
 
