@@ -265,6 +265,23 @@ def owner_reassignment_load(tasks: DataFrame) -> DataFrame:
     )
 
 
+def due_date_changes(tasks: DataFrame) -> DataFrame:
+    """Every change of a task's parsed due date between consecutive landed days:
+    set, cleared, postponed or pulled in, with the shift in days when both
+    dates exist (positive means postponed).  Unparseable text counts as no date.
+    """
+    d = id_days(tasks, keep=["due_date", "project"]).withColumn("due", due_date_of("due_date"))
+    d = _with_previous(d, "due")
+    return d.where(F.col("_had_prev") & ~F.col("prev_due").eqNullSafe(F.col("due"))).select(
+        "id",
+        F.col("run_date").alias("changed_on"),
+        project_key("project").alias("project_id"),
+        F.col("prev_due").alias("from_due"),
+        F.col("due").alias("to_due"),
+        F.date_diff("due", "prev_due").alias("shift_days"),
+    )
+
+
 def daily_flow(tasks: DataFrame) -> DataFrame:
     """Per landed day: ids, open ids, new ids, newly closed ids and vanished ids.
 
@@ -416,6 +433,16 @@ SELECT run_date, owner_id, sum(g)::BIGINT AS open_gained, sum(l)::BIGINT AS open
 FROM e GROUP BY 1, 2 HAVING sum(g) + sum(l) > 0
 """
 
+DUE_DATE_CHANGES_SQL = _DAYS_SQL + f"""
+, q AS (SELECT x.*, {due_date_sql("due_date")} AS due,
+          CASE WHEN lag(idx) OVER w = idx - 1 THEN lag({due_date_sql("due_date")}) OVER w END AS prev_due,
+          coalesce(lag(idx) OVER w = idx - 1, false) AS consecutive
+        FROM x WINDOW w AS (PARTITION BY id ORDER BY run_date))
+SELECT id, run_date AS changed_on, CASE WHEN project IS NULL THEN 0 ELSE project.id END AS project_id,
+       prev_due AS from_due, due AS to_due, (due - prev_due)::INT AS shift_days
+FROM q WHERE consecutive AND prev_due IS DISTINCT FROM due
+"""
+
 DAILY_FLOW_SQL = _DAYS_SQL + """
 , g AS (SELECT next_day AS run_date, count(*) AS n FROM p
         WHERE run_date < last_day AND (nxt IS NULL OR nxt <> idx + 1) GROUP BY 1)

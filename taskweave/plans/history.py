@@ -36,6 +36,10 @@ def owner_reassignment_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.owner_reassignment_load(tables.landed_tasks(spark, tables_dir))
 
 
+def due_date_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.due_date_changes(tables.landed_tasks(spark, tables_dir))
+
+
 def daily_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.daily_flow(tables.landed_tasks(spark, tables_dir))
 

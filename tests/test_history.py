@@ -21,6 +21,7 @@ from tests.compare import assert_same_rows
         (history.status_transition_counts, H.STATUS_TRANSITION_COUNTS_SQL),
         (history.owner_reassignments, H.OWNER_REASSIGNMENTS_SQL),
         (history.owner_reassignment_load, H.OWNER_REASSIGNMENT_LOAD_SQL),
+        (history.due_date_changes, H.DUE_DATE_CHANGES_SQL),
         (history.daily_flow, H.DAILY_FLOW_SQL),
         (history.reopened_tasks, H.REOPENED_TASKS_SQL),
         (history.completion_lag_by_project, H.COMPLETION_LAG_BY_PROJECT_SQL),
@@ -69,3 +70,30 @@ def test_reassignment_load_counts_open_hand_offs_per_side(spark):
         (d4, 30): (0, 1, -1),
         (d4, 40): (1, 0, 1),
     }
+
+
+def test_due_date_changes_compare_parsed_dates_on_consecutive_days(spark):
+    def row(day, i, due, project=None):
+        d = dt.date(2026, 6, day)
+        return (d, dt.datetime.combine(d, dt.time(1)), i, "t", "", "todo", due, (1, "a@example.com", "A"), project,
+                "2026-05-01T00:00:00Z", f"2026-06-{day:02d}T00:00:00Z")
+
+    rows = [
+        row(1, 1, "2026-07-01"), row(2, 1, "2026-7-1"),  # same date, unpadded: no change
+        row(3, 1, "2026-07-04", (5, "P")),  # postponed by three days
+        row(1, 2, "2026-07-10"), row(2, 2, ""),  # empty text clears the date
+        row(3, 2, "not a date"),  # still no date: no change
+        row(4, 2, "2026-07-08"),  # set again
+        row(1, 3, "2026-07-10"), row(3, 3, "2026-07-02"),  # absent on 06-02: not consecutive
+        row(4, 3, "2026-06-30"),  # pulled in by two days
+    ]
+    got = {
+        (r["id"], r["changed_on"].day): (r["project_id"], r["from_due"], r["to_due"], r["shift_days"])
+        for r in H.due_date_changes(spark.createDataFrame(rows, schemas.LANDED_TASKS)).collect()
+    }
+    assert got == {
+        (1, 3): (5, dt.date(2026, 7, 1), dt.date(2026, 7, 4), 3),
+        (2, 2): (0, dt.date(2026, 7, 10), None, None),
+        (2, 4): (0, None, dt.date(2026, 7, 8), None),
+        (3, 4): (0, dt.date(2026, 7, 2), dt.date(2026, 6, 30), -2),
+    }
