@@ -101,14 +101,14 @@ def test_continuous_sync_loads_a_day_once_when_its_last_shard_completes(spark):
     def stream():
         return page_log_stream(spark, inbox, file_glob="*.parquet")
 
-    # Round 1: shard 0 complete, shard 1 stopped at a bad page; the day must not load.
+    # Pass 1: shard 0 complete, shard 1 stopped at a bad page; the day must not load.
     _log(spark, GOOD[:4]).write.mode("append").parquet(inbox)
     assert sync_continuously(spark, stream(), wh, run).count() == 0
-    # Round 2: shard 1's retry completes; the day loads with both shards.
+    # Pass 2: shard 1's retry completes; the day loads with both shards.
     _log(spark, GOOD).where("attempt = 2").write.mode("append").parquet(inbox)
     snap = {(r["project_id"], r["status"]): r["task_count"] for r in sync_continuously(spark, stream(), wh, run).collect()}
     assert snap == {(7, "todo"): 3, (0, "todo"): 1, (7, "done"): 1}
-    # Round 3: the same log rows again (repeated fetch ids) change nothing.
+    # Pass 3: the same log rows again (repeated fetch ids) change nothing.
     _log(spark, GOOD).write.mode("append").parquet(inbox)
     again = {(r["project_id"], r["status"]): r["task_count"] for r in sync_continuously(spark, stream(), wh, run).collect()}
     assert again == snap
