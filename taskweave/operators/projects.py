@@ -92,6 +92,8 @@ def project_name_collisions(tasks: DataFrame, day: dt.date | str) -> DataFrame:
 
 
 def unknown_project_refs(tasks: DataFrame, projects: DataFrame, day: dt.date | str) -> DataFrame:
+    """Distinct (task id, project id) of day D whose project is not in D's
+    project extract; a project without an id cannot be found, so it is listed."""
     d = as_date(day)
     t = (
         on_day(tasks, d)
@@ -162,7 +164,8 @@ FROM n, f WHERE ids + CASE WHEN project_name = '(no project)' AND free > 0 THEN
 UNKNOWN_PROJECT_REFS_SQL = """
 SELECT DISTINCT id, project.id AS project_id FROM landed_tasks
 WHERE run_date = DATE '{day}' AND project IS NOT NULL
-  AND project.id NOT IN (SELECT id FROM landed_projects WHERE run_date = DATE '{day}' AND id IS NOT NULL)
+  AND (project.id IS NULL
+       OR project.id NOT IN (SELECT id FROM landed_projects WHERE run_date = DATE '{day}' AND id IS NOT NULL))
 """
 
 TASKS_IN_ARCHIVED_PROJECTS_SQL = """

@@ -89,3 +89,23 @@ def test_gap_fill_without_stored_days_is_empty(spark):
     snaps = spark.createDataFrame([], schemas.DAILY_SNAPSHOT)
     tasks = spark.read.schema(schemas.LANDED_TASKS).parquet(os.path.join(os.environ["TEST_DATA_DIR"], "odd", "landed_tasks.parquet"))
     assert A.snapshot_gap_fill(snaps, tasks).count() == 0
+
+
+def test_unknown_project_refs_lists_missing_and_id_less_projects(spark):
+    d = dt.date(2026, 7, 14)
+
+    def task(i, project):
+        return (d, dt.datetime(2026, 7, 15), i, "t", "", "todo", None, (1, "a@example.com", "A"), project,
+                "2026-05-01T00:00:00Z", "2026-05-01T00:00:00Z")
+
+    tasks = spark.createDataFrame(
+        [task(1, (5, "Known")), task(2, (6, "Gone")), task(2, (6, "Gone")), task(3, (None, "No id")), task(4, None)],
+        schemas.LANDED_TASKS,
+    )
+    projects = spark.createDataFrame(
+        [(d, 5, "Known", None, "2026-01-01T00:00:00Z", None), (dt.date(2026, 7, 13), 6, "Gone", None,
+                                                               "2026-01-01T00:00:00Z", None)],
+        schemas.LANDED_PROJECTS,
+    )
+    got = {(r["id"], r["project_id"]) for r in P.unknown_project_refs(tasks, projects, d).collect()}
+    assert got == {(2, 6), (3, None)}
