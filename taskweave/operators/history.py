@@ -327,6 +327,61 @@ def daily_flow(tasks: DataFrame) -> DataFrame:
     )
 
 
+def daily_flow_by_project(tasks: DataFrame) -> DataFrame:
+    """Per landed day and project id (0 without project): tasks, open tasks, new
+    tasks, newly closed tasks, tasks moved in from and out to other projects,
+    and vanished tasks, each against the previous landed day.
+
+    A task's figures go to its project on the day; a move out and a vanished
+    task go to the project it had on the previous day.  Every (id, day) row
+    emits its own figures plus at most one move-out and one vanish record,
+    and all are summed in one aggregation keyed by (day, project) with
+    partial sums, so a hot project collapses map-side.  The first landed day
+    has null comparisons.
+    """
+    days = id_days(tasks, keep=["status", "project"]).withColumn("_pk", project_key("project"))
+    d = _with_previous(days, "status", "_pk").withColumn("_nxt", F.lead("day_idx").over(_by_id()))
+    nxt = F.col("_nxt")
+    gone = (F.col("run_date") < F.col("last_day")) & (nxt.isNull() | (nxt != F.col("day_idx") + 1))
+    moved = F.col("_had_prev") & (F.col("prev__pk") != F.col("_pk"))
+    one, zero = F.lit(1), F.lit(0)
+
+    def figures(day, project, total, open_, new, closed, moved_in, moved_out, vanished):
+        return F.struct(
+            day.alias("d"), project.alias("p"), total.alias("t"), open_.alias("o"), new.alias("n"),
+            closed.alias("c"), moved_in.alias("mi"), moved_out.alias("mo"), vanished.alias("g"),
+        )
+
+    own = figures(
+        F.col("run_date"),
+        F.col("_pk"),
+        one,
+        not_closed("status").cast("int"),
+        (~F.col("_had_prev")).cast("int"),
+        (F.col("_had_prev") & is_closed("status") & not_closed("prev_status")).cast("int"),
+        moved.cast("int"),
+        zero,
+        zero,
+    )
+    out = F.when(moved, figures(F.col("run_date"), F.col("prev__pk"), zero, zero, zero, zero, zero, one, zero))
+    vanished = F.when(gone, figures(F.col("next_day"), F.col("_pk"), zero, zero, zero, zero, zero, zero, one))
+    parts = d.select(F.explode(F.array(own, out, vanished)).alias("x")).where(F.col("x").isNotNull()).select("x.*")
+    sums = {"t": "total_tasks", "o": "open_tasks", "n": "new_tasks", "c": "closed", "mi": "moved_in",
+            "mo": "moved_out", "g": "gone"}
+    per = parts.groupBy(F.col("d").alias("run_date"), F.col("p").alias("project_id")).agg(
+        *[F.sum(k).cast("long").alias(v) for k, v in sums.items()]
+    )
+    first = F.col("run_date") == F.min("run_date").over(Window.partitionBy())
+    compared = ["new_tasks", "closed", "moved_in", "moved_out", "gone"]
+    return per.select(
+        "run_date",
+        "project_id",
+        "total_tasks",
+        "open_tasks",
+        *[F.when(~first, F.col(c)).alias(c) for c in compared],
+    )
+
+
 def reopened_tasks(tasks: DataFrame) -> DataFrame:
     """Ids seen done on one day and not done on a later one: the earliest such
     done day, the first not-done day after it and the status then."""
@@ -455,6 +510,31 @@ SELECT p.run_date, count(*)::BIGINT AS total_tasks,
 FROM p LEFT JOIN g USING (run_date) GROUP BY p.run_date
 """
 
+DAILY_FLOW_BY_PROJECT_SQL = _DAYS_SQL + """
+, q AS (SELECT x.*, CASE WHEN project IS NULL THEN 0 ELSE project.id END AS pk FROM x),
+r AS (SELECT q.*, coalesce(lag(idx) OVER w = idx - 1, false) AS had_prev,
+        CASE WHEN lag(idx) OVER w = idx - 1 THEN lag(status) OVER w END AS prev_status,
+        CASE WHEN lag(idx) OVER w = idx - 1 THEN lag(pk) OVER w END AS prev_pk,
+        lead(idx) OVER w AS nxt
+      FROM q WINDOW w AS (PARTITION BY id ORDER BY run_date)),
+e AS (SELECT run_date AS d, pk AS p, 1 AS t, (status IS DISTINCT FROM 'done')::INT AS o, (NOT had_prev)::INT AS n,
+             (had_prev AND status = 'done' AND prev_status IS DISTINCT FROM 'done')::INT AS c,
+             (had_prev AND prev_pk <> pk)::INT AS mi, 0 AS mo, 0 AS g FROM r
+      UNION ALL SELECT run_date, prev_pk, 0, 0, 0, 0, 0, 1, 0 FROM r WHERE had_prev AND prev_pk <> pk
+      UNION ALL SELECT next_day, pk, 0, 0, 0, 0, 0, 0, 1 FROM r
+      WHERE run_date < last_day AND (nxt IS NULL OR nxt <> idx + 1)),
+s AS (SELECT d AS run_date, p AS project_id, sum(t)::BIGINT AS total_tasks, sum(o)::BIGINT AS open_tasks,
+             sum(n)::BIGINT AS new_tasks, sum(c)::BIGINT AS closed, sum(mi)::BIGINT AS moved_in,
+             sum(mo)::BIGINT AS moved_out, sum(g)::BIGINT AS gone FROM e GROUP BY 1, 2)
+SELECT run_date, project_id, total_tasks, open_tasks,
+       CASE WHEN run_date > (SELECT min(run_date) FROM landed_tasks) THEN new_tasks END AS new_tasks,
+       CASE WHEN run_date > (SELECT min(run_date) FROM landed_tasks) THEN closed END AS closed,
+       CASE WHEN run_date > (SELECT min(run_date) FROM landed_tasks) THEN moved_in END AS moved_in,
+       CASE WHEN run_date > (SELECT min(run_date) FROM landed_tasks) THEN moved_out END AS moved_out,
+       CASE WHEN run_date > (SELECT min(run_date) FROM landed_tasks) THEN gone END AS gone
+FROM s
+"""
+
 REOPENED_TASKS_SQL = _DAYS_SQL + """
 , c AS (SELECT a.id, a.run_date AS first_done,
           (SELECT min(b.run_date) FROM x b WHERE b.id = a.id AND b.run_date > a.run_date

@@ -44,6 +44,10 @@ def daily_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.daily_flow(tables.landed_tasks(spark, tables_dir))
 
 
+def daily_flow_by_project(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.daily_flow_by_project(tables.landed_tasks(spark, tables_dir))
+
+
 def reopened_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.reopened_tasks(tables.landed_tasks(spark, tables_dir))
 

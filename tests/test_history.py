@@ -22,6 +22,7 @@ from tests.compare import assert_same_rows
         (history.owner_reassignments, H.OWNER_REASSIGNMENTS_SQL),
         (history.owner_reassignment_load, H.OWNER_REASSIGNMENT_LOAD_SQL),
         (history.due_date_changes, H.DUE_DATE_CHANGES_SQL),
+        (history.daily_flow_by_project, H.DAILY_FLOW_BY_PROJECT_SQL),
         (history.daily_flow, H.DAILY_FLOW_SQL),
         (history.reopened_tasks, H.REOPENED_TASKS_SQL),
         (history.completion_lag_by_project, H.COMPLETION_LAG_BY_PROJECT_SQL),
@@ -97,3 +98,23 @@ def test_due_date_changes_compare_parsed_dates_on_consecutive_days(spark):
         (2, 4): (0, None, dt.date(2026, 7, 8), None),
         (3, 4): (0, dt.date(2026, 7, 2), dt.date(2026, 6, 30), -2),
     }
+
+
+def test_project_flow_carries_totals_over_and_sums_to_the_daily_flow(spark, tables_dir):
+    rows = history.daily_flow_by_project(spark, tables_dir).collect()
+    days = sorted({r["run_date"] for r in rows})
+    total = {(r["run_date"], r["project_id"]): r["total_tasks"] for r in rows}
+    for r in rows:
+        if r["run_date"] == days[0]:
+            assert r["new_tasks"] is None and r["moved_in"] is None
+            continue
+        before = total.get((days[days.index(r["run_date"]) - 1], r["project_id"]), 0)
+        assert r["total_tasks"] == before + r["new_tasks"] + r["moved_in"] - r["moved_out"] - r["gone"]
+    flow = {r["run_date"]: r for r in history.daily_flow(spark, tables_dir).collect()}
+    for day in days:
+        mine = [r for r in rows if r["run_date"] == day]
+        for col in ("total_tasks", "open_tasks", "new_tasks", "closed", "gone"):
+            assert (None if day == days[0] and col not in ("total_tasks", "open_tasks")
+                    else sum(r[col] for r in mine)) == flow[day][col]
+        if day != days[0]:
+            assert sum(r["moved_in"] for r in mine) == sum(r["moved_out"] for r in mine)
