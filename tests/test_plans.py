@@ -45,7 +45,21 @@ def test_no_python_in_the_plan(spark, tables_dir, fn):
     assert not any(op in plan for op in PY_EVAL)
 
 
-@pytest.mark.parametrize("fn", [history.daily_flow, history.task_deletions, history.status_transition_counts])
+HISTORY_BY_ID = [
+    history.daily_flow, history.task_deletions, history.status_transition_counts, history.owner_reassignment_load,
+    history.due_date_changes, history.daily_flow_by_project,
+]
+
+
+@pytest.mark.parametrize("fn", HISTORY_BY_ID, ids=lambda f: f.__name__)
 def test_history_shuffles_task_rows_by_id_once(spark, tables_dir, fn):
     plan = plan_text(fn(spark, tables_dir))
     assert len(re.findall(r"hashpartitioning\(id#\d+L, \d+\), REPARTITION_BY_COL", plan)) == 1
+
+
+@pytest.mark.parametrize("fn", HISTORY_BY_ID, ids=lambda f: f.__name__)
+def test_history_keeps_python_out_and_text_out_of_the_pick(spark, tables_dir, fn):
+    plan = plan_text(fn(spark, tables_dir))
+    assert not any(op in plan for op in PY_EVAL)
+    pick = re.search(r"Functions \[1\]: \[partial_max_by\((.*)", plan).group(1)
+    assert "title#" not in pick.split("md5")[0] and "description#" not in pick.split("md5")[0]
