@@ -17,8 +17,14 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 2_000_000
 
 
-def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """`df` with a broadcast hint if it has at most `max_rows` rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
+def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, bound: DataFrame | None = None) -> DataFrame:
+    """`df` with a broadcast hint if it has at most `max_rows` rows.
+
+    `bound`, when given, is a cheaper DataFrame known to have at least as many
+    rows as `df` (say, the distinct keys `df` has one row per); counting it
+    proves the limit without computing `df` an extra time.
+    """
+    probe = df if bound is None else bound
+    if probe.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

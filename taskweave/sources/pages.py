@@ -127,9 +127,12 @@ def extract_pages(pages: DataFrame, record_type: T.DataType = T.StringType()) ->
     The chosen attempts (one row per extract shard) are size-checked and
     broadcast, so selecting their pages is a map-side semi-join even when one
     shard holds most of the log; only the selected pages are deduplicated.
+    The size check counts the log's distinct extract shards, which bound the
+    chosen attempts, so no body is parsed for it.
     """
     chosen = complete_attempts(attempt_summary(fetch_metadata(pages))).select(*ATTEMPT_KEY)
-    kept = pages.join(small_side(chosen), ATTEMPT_KEY, "left_semi")
+    shards = pages.select(*EXTRACT_KEY).distinct()
+    kept = pages.join(small_side(chosen, bound=shards), ATTEMPT_KEY, "left_semi")
     return classify(distinct_fetches(kept), record_type).where("good")
 
 
