@@ -39,6 +39,9 @@ PERCENT = 80
 # Shingles are counted in this many buckets, in slices of equal length.
 BUCKET_BITS = 19
 SLICES = 64
+# The size of the bitmap that picks texts to compare, and of the parts that it is gathered in.
+WANTED_BITS = 1 << 26
+BITMAP_BITS = 1 << 15
 
 
 def shared_needed(s: int, t: int, percent: int = PERCENT) -> int:
@@ -174,15 +177,42 @@ def _entries(counts: np.ndarray, boundary: int, width: int, percent: int):
     return run
 
 
-def _listed_sets(width: int):
-    """The shingles of the texts whose set is the wanted node."""
+class _Corpus:
+    """The texts, and one document for each distinct shingle set."""
 
+    def __init__(self, texts: DataFrame, nodes: DataFrame, width: int) -> None:
+        self.texts, self.nodes, self.width = texts, nodes, width
+
+    def sets_of(self, pairs: DataFrame) -> DataFrame:
+        """(node, shingles) for the nodes of `pairs(a, b)`, and for few others.
+
+        The wanted documents' ids are hashed into a bitmap of fixed size, so that the texts
+        are picked where they are read and never shuffled.
+        """
+        wanted = pairs.select(F.col("a").alias("node")).unionAll(pairs.select(F.col("b").alias("node"))).distinct()
+        slots = wanted.join(self.nodes, "node").select(_slot(F.col("doc_id")).alias("slot"))
+        bits = slots.groupBy((F.col("slot") / BITMAP_BITS).cast("int").alias("part")).agg(
+            F.bitmap_construct_agg(F.col("slot") % BITMAP_BITS).alias("bits")
+        )
+        bitmap = np.zeros((WANTED_BITS // BITMAP_BITS, BITMAP_BITS // 8), dtype=np.uint8)
+        for row in bits.collect():
+            bitmap[row["part"]] = np.frombuffer(row["bits"], dtype=np.uint8)
+        picked = self.texts.withColumn("slot", _slot(F.col("doc_id"))).mapInArrow(_picked_sets(bitmap.ravel(), self.width), "node long, shingles array<long>")
+        return stored(picked, "shingle_sets")
+
+
+def _slot(doc_id: Column) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(WANTED_BITS))
+
+
+def _picked_sets(bitmap: np.ndarray, width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            wanted = batch.column("node").to_pylist()
-            for first, group in blocks(texts_of(batch)):
-                sets = [(wanted[i], s.view(np.int64)) for i, s in enumerate(shingle_sets(group, width), first) if len(s) and node_of(s) == wanted[i]]
-                yield pa.record_batch([pa.array([n for n, _ in sets], pa.int64()), pa.array([s for _, s in sets], pa.list_(pa.int64()))], names=["node", "shingles"])
+            slots = np.asarray(batch.column("slot"))
+            picked = batch.filter(pa.array((bitmap[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1))
+            for _, group in blocks(texts_of(picked)):
+                sets = [s for s in shingle_sets(group, width) if len(s)]
+                yield pa.record_batch([pa.array(map(node_of, sets), pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], names=["node", "shingles"])
 
     return run
 
@@ -192,12 +222,13 @@ def _may_reach(percent: int, a: str, b: str) -> Column:
     return F.expr(f"least({a}.rest, {b}.rest) * {100 + percent} >= {percent} * ({a}.n + {b}.n)")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, corpus: _Corpus, percent: int) -> DataFrame:
     """Those of `pairs(a, b)` that reach the threshold, by their whole sets."""
+    sets = corpus.sets_of(pairs)
     a, b = (sets.select(F.col("node").alias(end), F.col("shingles").alias(f"of_{end}")) for end in "ab")
     shared = F.size(F.array_intersect("of_a", "of_b"))
     compared = pairs.join(a, "a").join(b, "b").select("a", "b", shared.alias("shared"), (F.size("of_a") + F.size("of_b")).alias("total"))
-    return compared.where(f"100 * shared >= {percent} * (total - shared)").select("a", "b")
+    return compared.where(f"100 * shared >= {percent} * (total - shared)").select("a", "b").distinct()
 
 
 def similar_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -221,12 +252,9 @@ def similar_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = P
     entries = stored(texts.mapInArrow(_entries(counts, boundary, width, percent), "key long, node long, n int, rest int, smaller int"), "entries")
     shared = entries.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     lists = stored(entries.join(shared, "key", "left_semi").distinct(), "lists")
-    listed = lists.where("smaller = 0").select("node").distinct().join(nodes, "node").select("node", F.col("doc_id").alias("first_id"))
-    sets = texts.join(listed, F.col("doc_id").eqNullSafe(F.col("first_id"))).select("node", "text")
-    sets = stored(sets.mapInArrow(_listed_sets(width), "node long, shingles array<long>").dropDuplicates(["node"]), "sets")
-
-    links = _hub_links(lists, sets, percent)
-    links = links.unionAll(_links_between_groups(lists, connected_components(links), sets, percent))
+    corpus = _Corpus(texts, nodes, width)
+    links = _hub_links(lists, corpus, percent)
+    links = links.unionAll(_links_between_groups(lists, connected_components(links), corpus, percent))
     groups = connected_components(links).join(nodes, "node").select("node", "component", "doc_id")
     groups = stored(groups, "groups")
     smallest = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -237,7 +265,7 @@ def similar_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = P
     return measured.join(known, "node", "left").select("doc_id", "n_shingles", own.alias("component_id"))
 
 
-def _hub_links(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _hub_links(lists: DataFrame, corpus: _Corpus, percent: int) -> DataFrame:
     """Links of sets with the smallest set of a list they are in.
 
     Sets under one subset key are linked if the smallest has the smaller of the key's two
@@ -248,10 +276,10 @@ def _hub_links(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     certain = met.where("smaller > 0 and hub.n = smaller").select(F.col("own.node").alias("a"), F.col("hub.node").alias("b")).distinct()
     tries = met.where("smaller = 0").where(_may_reach(percent, "own", "hub")).groupBy(F.col("own.node").alias("a"), F.col("hub.node").alias("b")).count()
     best = stored(tries.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")), "pairs")
-    return stored(certain.unionAll(_similar(best, sets, percent)), "links")
+    return stored(certain.unionAll(_similar(best, corpus, percent)), "links")
 
 
-def _links_between_groups(lists: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _links_between_groups(lists: DataFrame, groups: DataFrame, corpus: _Corpus, percent: int) -> DataFrame:
     """All links between sets that are in different groups so far.
 
     In each list the sets outside its largest group are paired with the whole list.
@@ -264,7 +292,7 @@ def _links_between_groups(lists: DataFrame, groups: DataFrame, sets: DataFrame,
     others = scans.join(largest, "key").where("component <> main")
     met = others.alias("x").join(scans.alias("y"), "key").where("x.component <> y.component and (y.component = x.main or x.node < y.node)")
     pairs = met.where(_may_reach(percent, "x", "y")).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
-    return stored(_similar(stored(pairs.distinct(), "pairs"), sets, percent), "links")
+    return stored(_similar(stored(pairs.distinct(), "pairs"), corpus, percent), "links")
 
 
 def one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:

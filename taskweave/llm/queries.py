@@ -6,8 +6,9 @@ Each function takes the session and the folder that holds `<table>.parquet`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from taskweave.llm import byte_bpe, ngram_join, token_files
+from taskweave.llm import byte_bpe, graph_search, ngram_join, packing, repeated_text, secrets, token_files, toxicity, url_rules, vector_dedup
 
 
 def corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -27,3 +28,41 @@ def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document's ids lie in the token files written for the corpus."""
     return token_files.written_token_index(corpus_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth embedding."""
+    return graph_search.nearest_neighbours(corpus_table(spark, tables_dir, "embeddings"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model trained on the labels that are not held out."""
+    docs = corpus_table(spark, tables_dir, "documents")
+    return toxicity.score(docs, toxicity.fit(docs, corpus_table(spark, tables_dir, "labels")))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each crawled page may be used, by its URL and its aliases."""
+    return url_rules.judge_urls(corpus_table(spark, tables_dir, "pages"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training sequences that the documents are packed into."""
+    return packing.pack_documents(corpus_table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The links and the group of every embedding."""
+    return vector_dedup.near_duplicates(corpus_table(spark, tables_dir, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages that earlier ones hold."""
+    found = repeated_text.remove_repeats(corpus_table(spark, tables_dir, "documents"))
+    n_bytes = F.octet_length("kept") + F.col("n_removed")
+    return found.select("doc_id", n_bytes.alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials and false findings in all documents."""
+    return secrets.scan(corpus_table(spark, tables_dir, "documents"))
