@@ -90,37 +90,31 @@ def row_digest(*cols: Column | str) -> Column:
     collision has probability about 2^-64 per comparison; it lets shuffles
     carry eight bytes instead of long text fields.
     """
-    return F.xxhash64(F.to_json(F.struct(*[_col(c) for c in cols]), {"ignoreNullFields": "false"}))
+    options = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    return F.xxhash64(F.to_json(F.struct(*[_col(c) for c in cols]), options))
 
 
-def tie_break() -> list[Column]:
+def tie_break(texts: bool = True) -> list[Column]:
     """What breaks ties between rows of one task with the same updated_at,
     greatest first (nulls lose), so the pick never depends on row order.
 
-    Title and description enter as their MD5 digests (hex of the UTF-8
-    text, the same in Spark and DuckDB): the order stays total and
-    deterministic, and an ordering key carried through a shuffle holds 32
-    characters instead of a whole description.
+    Title and description come last, as MD5 digests (hex of the UTF-8 text,
+    the same in Spark and DuckDB).  A report that shows neither leaves them
+    out (`texts=False`): the other columns of the picked row are the same,
+    and the scan need not read any text.
     """
-    return [
-        F.col("status"),
-        F.md5(F.col("title")),
-        F.md5(F.col("description")),
-        F.col("due_date"),
-        F.col("owner"),
-        F.col("project"),
-        F.col("created_at"),
-    ]
-
-
-def newest_first(updated: Column, *leading: Column) -> Column:
+    fields = [F.col(c) for c in ("status", "due_date", "owner", "project", "created_at")]
+    return fields + ([F.md5(F.col("title")), F.md5(F.col("description"))] if texts else [])
+
+
+def newest_first(updated: Column, *leading: Column, texts: bool = True) -> Column:
     """Ordering key for "the task's latest row": `leading` keys, the updated_at
     instant, then the tie-break; use with `max_by`."""
-    return F.struct(*leading, updated, *tie_break())
+    return F.struct(*leading, updated, *tie_break(texts))
 
 
 # DuckDB twin of the tie-break (without leading keys), for check SQL.
 TIE_BREAK_SQL = (
-    "status DESC NULLS LAST, md5(title) DESC NULLS LAST, md5(description) DESC NULLS LAST, "
-    "due_date DESC NULLS LAST, owner DESC NULLS LAST, project DESC NULLS LAST, created_at DESC NULLS LAST"
+    "status DESC NULLS LAST, due_date DESC NULLS LAST, owner DESC NULLS LAST, project DESC NULLS LAST, "
+    "created_at DESC NULLS LAST, md5(title) DESC NULLS LAST, md5(description) DESC NULLS LAST"
 )

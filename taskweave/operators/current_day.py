@@ -43,7 +43,7 @@ def latest_row_per_id(
     others = keep or [c for c in tasks.columns if c not in keys]
     return (
         tasks.groupBy(*keys)
-        .agg(F.max_by(F.struct(*others), newest_first(instant_of("updated_at"))).alias("_r"))
+        .agg(F.max_by(F.struct(*others), newest_first(instant_of("updated_at"), texts=not {"title", "description"}.isdisjoint(others))).alias("_r"))
         .select(*keys, "_r.*")
     )
 
@@ -167,9 +167,8 @@ def stale_open_tasks(tasks: DataFrame, day: dt.date | str, idle_days: int = 30)
     upd = whole_seconds(instant_of("updated_at"))
     midnight = utc_midnight(F.lit(d))
     idle_seconds = F.unix_seconds(midnight) - F.unix_seconds(instant_of("updated_at"))
-    return latest.where(
-        is_open("status") & (idle_seconds >= F.lit(idle_days * 86400))
-    ).select(
+    limit = F.timestamp_seconds(F.unix_seconds(midnight) - idle_days * 86400)
+    return latest.where(is_open("status") & (instant_of("updated_at") <= limit)).select(
         "id",
         F.col("owner.id").alias("owner_id"),
         F.col("project.id").alias("project_id"),

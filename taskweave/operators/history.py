@@ -64,7 +64,7 @@ def id_days(tasks: DataFrame, keep: list[str] | None = None) -> DataFrame:
     others = keep or [c for c in tasks.columns if c not in ("run_date", "id")]
     latest = (
         tasks.groupBy("run_date", "id")
-        .agg(F.max_by(F.struct(*others), newest_first(ts)).alias("_r"))
+        .agg(F.max_by(F.struct(*others), newest_first(ts, texts=not {"title", "description"}.isdisjoint(others))).alias("_r"))
         .select("run_date", "id", "_r.*")
         .repartition("id")
         .sortWithinPartitions("id", "run_date")
@@ -345,11 +345,12 @@ def daily_flow_by_project(tasks: DataFrame) -> DataFrame:
     gone = (F.col("run_date") < F.col("last_day")) & (nxt.isNull() | (nxt != F.col("day_idx") + 1))
     moved = F.col("_had_prev") & (F.col("prev__pk") != F.col("_pk"))
     one, zero = F.lit(1), F.lit(0)
+    first = F.col("day_idx") == 1
 
     def figures(day, project, total, open_, new, closed, moved_in, moved_out, vanished):
         return F.struct(
             day.alias("d"), project.alias("p"), total.alias("t"), open_.alias("o"), new.alias("n"),
-            closed.alias("c"), moved_in.alias("mi"), moved_out.alias("mo"), vanished.alias("g"),
+            closed.alias("c"), moved_in.alias("mi"), moved_out.alias("mo"), vanished.alias("g"), (first & (total == 1)).alias("f"),
         )
 
     own = figures(
@@ -369,16 +370,15 @@ def daily_flow_by_project(tasks: DataFrame) -> DataFrame:
     sums = {"t": "total_tasks", "o": "open_tasks", "n": "new_tasks", "c": "closed", "mi": "moved_in",
             "mo": "moved_out", "g": "gone"}
     per = parts.groupBy(F.col("d").alias("run_date"), F.col("p").alias("project_id")).agg(
-        *[F.sum(k).cast("long").alias(v) for k, v in sums.items()]
+        *[F.sum(k).cast("long").alias(v) for k, v in sums.items()], F.max("f").alias("first")
     )
-    first = F.col("run_date") == F.min("run_date").over(Window.partitionBy())
     compared = ["new_tasks", "closed", "moved_in", "moved_out", "gone"]
     return per.select(
         "run_date",
         "project_id",
         "total_tasks",
         "open_tasks",
-        *[F.when(~first, F.col(c)).alias(c) for c in compared],
+        *[F.when(~F.col("first"), F.col(c)).alias(c) for c in compared],
     )
 
 

@@ -15,11 +15,6 @@ from pyspark.sql import functions as F
 from taskweave.conventions import ALL_PROJECTS_LABEL, ALL_PROJECTS_VALUE
 from taskweave.functions import project_label
 
-# Upper bound on distinct statuses that may become grid columns; the status
-# axis is collected to shape the plan, so its size is checked first.
-MAX_STATUS_VALUES = 1000
-
-
 def label_status_counts(tasks: DataFrame) -> DataFrame:
     """(project_name, status, task_count): rows per label and status."""
     return tasks.groupBy(
@@ -74,64 +69,50 @@ def filter_project(counts: DataFrame, selected: str | None) -> DataFrame:
     return counts.where(F.col("project_name") == F.lit(selected))
 
 
-def status_axis(counts: DataFrame, limit: int = MAX_STATUS_VALUES) -> list:
-    """Distinct statuses of the counts, in code-point order with null first.
+def project_status_matrix(counts: DataFrame) -> DataFrame:
+    """Every observed label x every observed status, 0 where a pair has no tasks.
 
-    The list shapes the grid's columns; it is size-checked, and one status
-    value per column is all that reaches the driver.
+    The grid of pairs is the report itself; the counts are added to its zeros.
     """
-    rows = counts.select("status").distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} distinct statuses; refusing to build a grid that wide")
-    values = [r["status"] for r in rows]
-    return sorted(values, key=lambda s: (s is not None, s or ""))
+    counts = counts.select("project_name", "status", F.col("task_count").cast("long").alias("task_count"))
+    labels, statuses = counts.select("project_name").distinct(), counts.select("status").distinct()
+    cells = labels.crossJoin(statuses).withColumn("task_count", F.lit(0).cast("long")).unionByName(counts)
+    return cells.groupBy("project_name", "status").agg(F.sum("task_count").alias("task_count")).orderBy("project_name", "status")
 
 
-def _wide(counts: DataFrame, statuses: list) -> DataFrame:
-    """One row per label, one summed column per status (null where absent)."""
-    cells = [
-        F.sum(F.when(F.col("status").eqNullSafe(F.lit(s)), F.col("task_count"))).alias(f"_s{i}")
-        for i, s in enumerate(statuses)
-    ]
-    return counts.groupBy("project_name").agg(*cells)
-
+def column_names(statuses: list[str | None], taken: str = "project_name") -> list[str]:
+    """A distinct column name for each status.
 
-def project_status_matrix(counts: DataFrame) -> DataFrame:
-    """Every observed label x every observed status, 0 where a pair has no tasks.
-
-    Built as a conditional aggregation per label (a pivot) and unpivoted back
-    to long form, so no join pairs labels with statuses.
+    A null status is `(no status)`.  Column names ignore case, so a status whose
+    name is taken gets the first free number behind it: `done`, `done (2)`.
     """
-    statuses = status_axis(counts)
-    if not statuses:
-        return counts.select("project_name", "status", F.col("task_count").cast("long"))
-    wide = _wide(counts, statuses)
-    cells = F.array(
-        *[
-            F.struct(
-                F.lit(s).cast("string").alias("status"),
-                F.coalesce(F.col(f"_s{i}"), F.lit(0)).cast("long").alias("task_count"),
-            )
-            for i, s in enumerate(statuses)
-        ]
-    )
-    return wide.select("project_name", F.inline(cells)).orderBy("project_name", "status")
+    names, used = [], {taken}
+    for status in statuses:
+        base = name = "(no status)" if status is None else status
+        number = 1
+        while name.lower() in used:
+            number += 1
+            name = f"{base} ({number})"
+        used.add(name.lower())
+        names.append(name)
+    return names
 
 
 def project_status_pivot(counts: DataFrame) -> DataFrame:
     """Wide grid: one row per label, one column per observed status, zeros in gaps.
 
-    A null status becomes the column `(no status)`.
+    The statuses are the table's columns, so they are collected; they are ordered by
+    code point with null first, and named by `column_names`.
     """
-    statuses = status_axis(counts)
-    wide = _wide(counts, statuses)
-    return wide.select(
-        "project_name",
-        *[
-            F.coalesce(F.col(f"_s{i}"), F.lit(0)).cast("long").alias("(no status)" if s is None else s)
-            for i, s in enumerate(statuses)
-        ],
-    ).orderBy("project_name")
+    statuses = [r["status"] for r in counts.select("status").distinct().collect()]
+    statuses.sort(key=lambda s: (s is not None, s or ""))
+    cells = [
+        F.coalesce(F.sum(F.when(F.col("status").eqNullSafe(F.lit(s)), F.col("task_count"))), F.lit(0)).cast("long").alias(name)
+        for s, name in zip(statuses, column_names(statuses))
+    ]
+    if not cells:
+        return counts.select("project_name").distinct()
+    return counts.groupBy("project_name").agg(*cells).orderBy("project_name")
 
 
 _LABEL = "COALESCE(project.name, '(no project)')"

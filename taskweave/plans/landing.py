@@ -81,7 +81,7 @@ def infer_projects(spark: SparkSession, pages: DataFrame, staging: str) -> DataF
     """Project records typed by a schema inferred over every record.
 
     Returns run_date, shard, page_no, position and the record's columns:
-    the known ones first (missing ones as null text), then any others.
+    the known ones first, in their declared types, then any others as inferred.
     """
     project_lines(pages).write.mode("overwrite").text(staging)
     raw = spark.read.option("samplingRatio", 1.0).json(staging)
@@ -89,16 +89,15 @@ def infer_projects(spark: SparkSession, pages: DataFrame, staging: str) -> DataF
         rec_fields: list[str] = []
     else:
         rec_fields = raw.schema["record"].dataType.fieldNames()
-    cols = []
-    for name in PROJECT_COLUMNS:
-        if name in rec_fields:
-            cols.append(F.col(f"record.`{name}`").alias(name))
-        else:
-            cols.append(F.lit(None).cast("string").alias(name))
+    kinds = {name: "long" if name in ("id", "owner_id") else "string" for name in PROJECT_COLUMNS}
+    cols = [
+        (F.col(f"record.`{name}`") if name in rec_fields else F.lit(None)).cast(kind).alias(name)
+        for name, kind in kinds.items()
+    ]
     extra = [F.col(f"record.`{n}`").alias(n) for n in rec_fields if n not in PROJECT_COLUMNS]
     if "_k" not in raw.columns:
         return spark.createDataFrame(
-            [], "run_date date, shard int, page_no int, position int, " + ", ".join(f"{n} string" for n in PROJECT_COLUMNS)
+            [], "run_date date, shard int, page_no int, position int, " + ", ".join(f"{n} {kind}" for n, kind in kinds.items())
         )
     return raw.select(
         F.col("_k.run_date").cast("date").alias("run_date"),

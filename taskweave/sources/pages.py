@@ -57,8 +57,10 @@ def classify(fetches: DataFrame, record_type: T.DataType = T.StringType()) -> Da
 def bad_reason(http_status: Column, body: Column) -> Column:
     """Why a fetch is bad, the first that applies; null for a good fetch."""
     env = F.from_json(body, envelope_schema())
+    good = (http_status == 200) & env.getField("results").isNotNull()
     return (
-        F.when(http_status != 200, F.lit("http_status"))
+        F.when(good, F.lit(None).cast("string"))
+        .when(http_status != 200, F.lit("http_status"))
         .when(F.try_parse_json(body).isNull(), F.lit("unparseable"))
         .when(env.getField("results").isNull(), F.lit("no_results"))
     )

@@ -111,12 +111,13 @@ def make_transport(spec: str | None):
 
 
 class PageRange(InputPartition):
-    """Pages first..last (inclusive); last None means follow next links."""
+    """Pages first..last (inclusive); an open range goes on along the next links until there is none."""
 
-    def __init__(self, first: int, last: int | None):
-        super().__init__((first, last))
+    def __init__(self, first: int, last: int, is_open: bool):
+        super().__init__((first, last, is_open))
         self.first = first
         self.last = last
+        self.is_open = is_open
 
 
 def _checked(status: int, body: str, url: str) -> dict:
@@ -149,26 +150,24 @@ class TrackerApiReader(DataSourceReader):
         first = _checked(*t.get(url, token), url)
         count, size = first.get("count"), len(first["results"])
         if not isinstance(count, int) or size == 0:
-            return [PageRange(1, None)]
+            return [PageRange(1, 1, True)]
         pages = max(1, math.ceil(count / size))
         per = max(self.pages_per_partition, math.ceil(pages / self.max_partitions))
-        return [PageRange(p, min(p + per - 1, pages)) for p in range(1, pages + 1, per)]
+        # The count is an estimate, so the last range reads on while pages are linked.
+        return [PageRange(p, min(p + per - 1, pages), p + per > pages) for p in range(1, pages + 1, per)]
 
     def read(self, partition: PageRange):
         t, token = self._session()
-        if partition.last is None:
-            url, page = page_url(self.base_url, self.resource, 1, self.params), 1
-            while url:
-                status, body = t.get(url, token)
-                payload = _checked(status, body, url)
-                yield (page, url, status, body)
-                url, page = payload.get("next"), page + 1
-            return
-        for page in range(partition.first, partition.last + 1):
-            url = page_url(self.base_url, self.resource, page, self.params)
+        page, url = partition.first, page_url(self.base_url, self.resource, partition.first, self.params)
+        while url:
             status, body = t.get(url, token)
-            _checked(status, body, url)
+            linked = _checked(status, body, url).get("next")
             yield (page, url, status, body)
+            page += 1
+            if page <= partition.last:
+                url = page_url(self.base_url, self.resource, page, self.params)
+            else:
+                url = linked if partition.is_open else None
 
 
 class TrackerApiDataSource(DataSource):

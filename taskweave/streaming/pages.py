@@ -31,35 +31,35 @@ from taskweave.streaming.sinks import KeyedUpsertLog, run_until_caught_up
 log = logging.getLogger(__name__)
 
 
-def fetch_error_updates(stream: DataFrame, lateness: str = "2 days") -> DataFrame:
-    """Running (hour window, resource, shard) -> distinct fetches and bad fetches.
-
-    Repeated log rows are dropped within the watermark; rows later than
-    `lateness` behind the newest fetch time seen are too late to count.
-    """
-    deduped = stream.withWatermark("fetched_at", lateness).dropDuplicatesWithinWatermark(["fetch_id"])
-    classified = P.classify(deduped)
-    return classified.groupBy(F.window("fetched_at", "1 hour"), "resource", "shard").agg(
-        F.count(F.lit(1)).alias("fetches"), F.count_if(~F.col("good")).alias("bad")
-    ).select(F.col("window.start").alias("window_start"), "resource", "shard", "fetches", "bad")
+def fetch_outcomes(fetches: DataFrame) -> DataFrame:
+    """(fetch_id, window_start, resource, shard, good) of each logged fetch, by the UTC hour it was made in."""
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("fetched_at") / 3600) * 3600)
+    return P.classify(fetches).select("fetch_id", hour.alias("window_start"), "resource", "shard", "good")
 
 
-_FETCH_ERRORS = T.StructType(
+_OUTCOMES = T.StructType(
     [
+        T.StructField("fetch_id", T.LongType()),
         T.StructField("window_start", T.TimestampType()),
         T.StructField("resource", T.StringType()),
         T.StructField("shard", T.IntegerType()),
-        T.StructField("fetches", T.LongType()),
-        T.StructField("bad", T.LongType()),
+        T.StructField("good", T.BooleanType()),
     ]
 )
 
 
-def monitor_fetch_errors(spark: SparkSession, stream: DataFrame, workdir: str, lateness: str = "2 days") -> DataFrame:
-    sink = KeyedUpsertLog(f"{workdir}/fetch_errors", ["window_start", "resource", "shard"], _FETCH_ERRORS)
-    run_until_caught_up(fetch_error_updates(stream, lateness), f"{workdir}/checkpoint/fetch_errors", sink.write)
+def monitor_fetch_errors(spark: SparkSession, stream: DataFrame, workdir: str) -> DataFrame:
+    """(hour window, resource, shard) -> distinct fetches and bad fetches, however late they were logged.
+
+    The log keeps one small row per fetch id, so repeated rows count once without a
+    watermark, and no state grows in the stream.
+    """
+    sink = KeyedUpsertLog(f"{workdir}/fetch_errors", ["fetch_id"], _OUTCOMES)
+    run_until_caught_up(fetch_outcomes(stream), f"{workdir}/checkpoint/fetch_errors", sink.write)
     sink.compact(spark)
-    return sink.current(spark)
+    return sink.current(spark).groupBy("window_start", "resource", "shard").agg(
+        F.count(F.lit(1)).alias("fetches"), F.count_if(~F.col("good")).alias("bad")
+    )
 
 
 _STAGED = T.StructType(schemas.API_PAGES.fields + [T.StructField("batch_id", T.LongType())])

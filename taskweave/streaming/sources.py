@@ -17,15 +17,17 @@ def table_stream(
 ) -> DataFrame:
     """Stream the Parquet files of one table in a folder, as files arrive.
 
-    By default files are matched by name (`<table>.parquet` and further parts
-    such as `<table>-0001.parquet`), so several tables can share a landing
-    folder; pass `file_glob="*.parquet"` for a folder holding one table.
+    By default a table is what is named `<table>.parquet`, be it a file or a
+    folder of part files, and further parts such as `<table>-0001.parquet`, so
+    several tables can share a landing folder; pass `file_glob="*.parquet"` for
+    a folder holding one table.
     """
-    glob = file_glob or f"{name}*.parquet"
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    if file_glob:
+        return reader.option("pathGlobFilter", file_glob).parquet(tables_dir)
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}*.parquet")
 
 
 def landed_task_stream(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
