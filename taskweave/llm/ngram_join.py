@@ -42,6 +42,8 @@ SLICES = 64
 # The size of the bitmap that picks texts to compare, and of the parts that it is gathered in.
 WANTED_BITS = 1 << 26
 BITMAP_BITS = 1 << 15
+# How often groups are merged through hubs before the remaining pairs are compared.
+HUB_ROUNDS = 2
 
 
 def shared_needed(s: int, t: int, percent: int = PERCENT) -> int:
@@ -253,8 +255,10 @@ def similar_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = P
     shared = entries.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     lists = stored(entries.join(shared, "key", "left_semi").distinct(), "lists")
     corpus = _Corpus(texts, nodes, width)
-    links = _hub_links(lists, corpus, percent)
-    links = links.unionAll(_links_between_groups(lists, connected_components(links), corpus, percent))
+    links = _subset_links(lists)
+    for _ in range(HUB_ROUNDS):
+        links = links.unionAll(_hub_links(_Lists(lists, connected_components(links)), corpus, percent))
+    links = links.unionAll(_links_between_groups(_Lists(lists, connected_components(links)), corpus, percent))
     groups = connected_components(links).join(nodes, "node").select("node", "component", "doc_id")
     groups = stored(groups, "groups")
     smallest = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -265,32 +269,41 @@ def similar_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = P
     return measured.join(known, "node", "left").select("doc_id", "n_shingles", own.alias("component_id"))
 
 
-def _hub_links(lists: DataFrame, corpus: _Corpus, percent: int) -> DataFrame:
-    """Links of sets with the smallest set of a list they are in.
+def _subset_links(lists: DataFrame) -> DataFrame:
+    """Links of small sets: all sets under a subset key are linked to the smallest, if that has the smaller of the key's two sizes."""
+    keys = lists.where("smaller > 0")
+    hubs = keys.groupBy("key").agg(F.min(F.struct("n", "node")).alias("hub")).where("hub.n is not null")
+    met = keys.join(hubs, "key").where("hub.n = smaller and hub.node <> node")
+    return stored(met.select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct(), "links")
 
-    Sets under one subset key are linked if the smallest has the smaller of the key's two
-    sizes.  From its inverted lists each set takes the hub that it meets most often.
-    """
-    hubs = stored(lists.groupBy("key").agg(F.min(F.struct("n", "node", "rest")).alias("hub")), "hubs")
-    met = lists.alias("own").join(hubs, "key").where("own.node <> hub.node")
-    certain = met.where("smaller > 0 and hub.n = smaller").select(F.col("own.node").alias("a"), F.col("hub.node").alias("b")).distinct()
-    tries = met.where("smaller = 0").where(_may_reach(percent, "own", "hub")).groupBy(F.col("own.node").alias("a"), F.col("hub.node").alias("b")).count()
+
+class _Lists:
+    """The inverted lists that still hold sets of several groups, and the largest group (`main`) of each."""
+
+    def __init__(self, lists: DataFrame, groups: DataFrame) -> None:
+        entries = lists.where("smaller = 0").drop("smaller").join(stored(groups, "groups"), "node", "left")
+        entries = entries.withColumn("component", F.coalesce("component", "node"))
+        sizes = entries.groupBy("key", "component").agg(F.count("*").alias("size"), F.min(F.struct("node", "n", "rest")).alias("hub"))
+        largest = sizes.groupBy("key").agg(F.max(F.struct("size", "component", "hub")).alias("top"), F.count("*").alias("groups"))
+        largest = largest.where("groups > 1").select("key", F.col("top.component").alias("main"), F.col("top.hub").alias("hub"))
+        self.entries = stored(entries.join(largest, "key"), "lists")
+
+
+def _hub_links(lists: _Lists, corpus: _Corpus, percent: int) -> DataFrame:
+    """Links of sets outside the largest group of a list with one set of that group, the one that they meet most often."""
+    met = lists.entries.alias("own").where("component <> main").where(_may_reach(percent, "own", "hub"))
+    tries = met.groupBy(F.col("node").alias("a"), F.col("hub.node").alias("b")).count()
     best = stored(tries.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")), "pairs")
-    return stored(certain.unionAll(_similar(best, corpus, percent)), "links")
+    return stored(_similar(best, corpus, percent), "links")
 
 
-def _links_between_groups(lists: DataFrame, groups: DataFrame, corpus: _Corpus, percent: int) -> DataFrame:
+def _links_between_groups(lists: _Lists, corpus: _Corpus, percent: int) -> DataFrame:
     """All links between sets that are in different groups so far.
 
     In each list the sets outside its largest group are paired with the whole list.
     """
-    scans = lists.where("smaller = 0").drop("smaller").join(stored(groups, "groups"), "node", "left")
-    scans = stored(scans.withColumn("component", F.coalesce("component", "node")), "lists")
-    sizes = scans.groupBy("key", "component").count()
-    largest = sizes.groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("groups"))
-    largest = stored(largest.where("groups > 1").drop("groups"), "lists")
-    others = scans.join(largest, "key").where("component <> main")
-    met = others.alias("x").join(scans.alias("y"), "key").where("x.component <> y.component and (y.component = x.main or x.node < y.node)")
+    others = lists.entries.where("component <> main")
+    met = others.alias("x").join(lists.entries.alias("y"), "key").where("x.component <> y.component and (y.component = x.main or x.node < y.node)")
     pairs = met.where(_may_reach(percent, "x", "y")).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
     return stored(_similar(stored(pairs.distinct(), "pairs"), corpus, percent), "links")
 

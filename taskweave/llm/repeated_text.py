@@ -19,6 +19,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,8 +71,8 @@ def _find_anchors(length: int):
 def _surroundings(length: int):
     """The bytes that passages with a shared anchor can cover.
 
-    Of equal surroundings in a partition only the first document's are sent on; the later
-    ones repeat it and come back as removed at once, without bytes.
+    Of equal surroundings in a partition only the first document's carry their bytes; the later
+    ones are known to repeat it, and are dealt by document.
     """
     names = ["key", "doc_id", "version", "start", "end", "bytes"]
     types = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
@@ -87,9 +88,13 @@ def _surroundings(length: int):
                     part = text[start:end]
                     if len(part) < length:
                         continue
-                    repeated = seen.setdefault(part, doc_id) < doc_id
+                    if seen.setdefault(part, doc_id) < doc_id:
+                        if rows and rows[-1][5] is None and rows[-1][1:3] == (doc_id, version) and rows[-1][4] >= start:
+                            start = rows.pop()[3]
+                        rows.append((doc_id, doc_id, version, start, end, None))
+                        continue
                     key = int.from_bytes(blake2b(text[place : place + GRAM], digest_size=8).digest(), "little", signed=True)
-                    rows.append((key, doc_id, version, start, end, None if repeated else part))
+                    rows.append((key, doc_id, version, start, end, part))
             columns = zip(*rows) if rows else [[]] * 6
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
@@ -137,6 +142,9 @@ def _repeats(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = LevelledIndex()
         for batch in batches:
+            known = pa.compute.is_null(batch.column("bytes"))
+            yield batch.filter(known).select(names)
+            batch = batch.filter(pa.compute.invert(known))
             parts = list(texts_of(batch, "bytes"))
             counts = np.array([len(p) - length + 1 for p in parts], dtype=np.int64)
             hashes = SpanHasher(np.frombuffer(b"".join(parts), dtype=np.uint8)).windows(length)
@@ -193,10 +201,9 @@ def remove_repeats(docs: DataFrame, length: int = PASSAGE) -> DataFrame:
     shared_places = stored(places.join(shared, "key").groupBy("doc_id").agg(F.collect_list("place").alias("places")), "anchors")
 
     near = known.join(shared_places, "doc_id").sortWithinPartitions("doc_id")
-    near = stored(near.mapInArrow(_surroundings(length), "key long, doc_id long, version long, start int, end int, bytes binary"), "surroundings")
-    compared = near.where("bytes is not null").repartition("key").sortWithinPartitions("doc_id")
-    found = compared.mapInArrow(_repeats(length), "doc_id long, version long, start int, end int")
-    found = found.unionAll(near.where("bytes is null").select("doc_id", "version", "start", "end"))
+    near = near.mapInArrow(_surroundings(length), "key long, doc_id long, version long, start int, end int, bytes binary")
+    dealt = near.repartition("key").sortWithinPartitions("doc_id")
+    found = dealt.mapInArrow(_repeats(length), "doc_id long, version long, start int, end int")
     runs = stored(found.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "end")).alias("runs")), "repeats")
     schema = f"doc_id long, row {texts.schema['row'].dataType.simpleString()}, kept binary, n_removed long, n_spans long"
     return texts.join(runs, ["doc_id", "version"], "left").select("doc_id", "text", "row", "runs").mapInArrow(_without, schema)

@@ -2,8 +2,8 @@
 
 A written table cuts a long plan, is computed once however often it is read,
 and survives lost executors, because it lies in the session's shared folder.
-Spark deletes the shuffle files behind it once the driver's garbage collector has
-found them unused; asking for a collection keeps long jobs from piling them up.
+Spark deletes the shuffle files behind it once the driver's garbage collector has found
+them unused, which takes two collections; without them long jobs pile these files up.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from taskweave.storage import new_run_folder
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """`df` as a Parquet table of this run."""
-    path = new_run_folder(df.sparkSession, name)
+    spark, path = df.sparkSession, new_run_folder(df.sparkSession, name)
+    spark.sparkContext._jvm.System.gc()
     df.write.parquet(path)
-    df.sparkSession.sparkContext._jvm.System.gc()
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.schema(df.schema).parquet(path)
