@@ -181,6 +181,17 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column("doc_id"), batch.column("row"), pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())], names=["doc_id", "row", "kept", "n_removed", "n_spans"])
 
 
+def _whole_copies(texts: DataFrame, length: int) -> DataFrame:
+    """(doc_id, version, size) of texts that an earlier document equals, which need no closer look.
+
+    Documents with several texts are left to the scan.
+    """
+    sizes = texts.select("doc_id", "version", F.octet_length("text").alias("size"))
+    single = sizes.groupBy("doc_id").agg(F.min("version").alias("version"), F.max("version").alias("other"), F.max("size").alias("size"))
+    first = sizes.groupBy("version", "size").agg(F.min("doc_id").alias("first"))
+    return single.where(f"version = other and size >= {length}").join(first, ["version", "size"]).where("doc_id > first").select("doc_id", "version", "size")
+
+
 def remove_repeats(docs: DataFrame, length: int = PASSAGE) -> DataFrame:
     """Remove every byte of a `length`-byte string that also starts in a document with a smaller doc_id.
 
@@ -200,10 +211,12 @@ def remove_repeats(docs: DataFrame, length: int = PASSAGE) -> DataFrame:
     shared = stored(shared.select("key"), "anchors")
     shared_places = stored(places.join(shared, "key").groupBy("doc_id").agg(F.collect_list("place").alias("places")), "anchors")
 
-    near = known.join(shared_places, "doc_id").sortWithinPartitions("doc_id")
+    copies = stored(_whole_copies(known, length), "copies")
+    near = known.join(shared_places.join(copies, "doc_id", "left_anti"), "doc_id").sortWithinPartitions("doc_id")
     near = near.mapInArrow(_surroundings(length), "key long, doc_id long, version long, start int, end int, bytes binary")
     dealt = near.repartition("key").sortWithinPartitions("doc_id")
     found = dealt.mapInArrow(_repeats(length), "doc_id long, version long, start int, end int")
+    found = found.unionAll(copies.select("doc_id", "version", F.lit(0).alias("start"), F.col("size").alias("end")))
     runs = stored(found.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "end")).alias("runs")), "repeats")
     schema = f"doc_id long, row {texts.schema['row'].dataType.simpleString()}, kept binary, n_removed long, n_spans long"
     return texts.join(runs, ["doc_id", "version"], "left").select("doc_id", "text", "row", "runs").mapInArrow(_without, schema)

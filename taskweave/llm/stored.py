@@ -8,6 +8,8 @@ them unused, which takes two collections; without them long jobs pile these file
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame
 
 from taskweave.storage import new_run_folder
@@ -16,7 +18,8 @@ from taskweave.storage import new_run_folder
 def stored(df: DataFrame, name: str) -> DataFrame:
     """`df` as a Parquet table of this run."""
     spark, path = df.sparkSession, new_run_folder(df.sparkSession, name)
-    spark.sparkContext._jvm.System.gc()
     df.write.parquet(path)
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(2):
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(0.1)  # the first collection's finds are queued in the background
     return spark.read.schema(df.schema).parquet(path)
