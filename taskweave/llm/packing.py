@@ -1,10 +1,12 @@
 """Documents packed into training sequences of a fixed length: best fit under conflicts.
 
-A sequence (bin) should mix its content, so it takes at most one document of a source
-and one of a cluster of near copies.  Bins are kept in the order of their free space and
-carry a bitmap of their sources and one of their clusters.  A document goes to the
-tightest bin that holds it without a shared bit; the search moves on to the next larger
-bin until one is found, and opens a new bin if there is none.
+A sequence (bin) should mix its content, so it takes at most one document of a cluster of
+near copies, and of each source at most SHARE times what an even mix would hold: one
+document of a small source, several of one that makes up much of the corpus.  Bins are
+kept in the order of their free space and carry a bitmap of their sources, with as many
+bits for each as it may have documents, and one of their clusters.  A document goes to the
+tightest bin that holds it and has a free bit for it; the search moves on to the next
+larger bin until one is found, and opens a new bin if there is none.
 
 Partitions are packed on their own.  They take documents in turn, whatever their source,
 so that none is larger than DOCS_PER_PARTITION or fed by one source.
@@ -14,6 +16,7 @@ from __future__ import annotations
 
 import os
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -27,8 +30,10 @@ from taskweave.llm.stored import stored
 
 CAPACITY = 2048
 DOCS_PER_PARTITION = 10_000
-# Different sources or clusters can share a bit; that only moves the search on.
-BITS = 1024
+# How far a sequence may exceed a source's even share.
+SHARE = 2
+# Different clusters can share a bit; that only moves the search on.
+CLUSTER_BITS = 1024
 
 
 def default_tokenizer() -> str:
@@ -54,42 +59,54 @@ def measure(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     return rows.mapInArrow(run, "doc_id long, source string, n_tokens long, cluster long")
 
 
+def source_bits(sources: list[int | None], tokens: int, capacity: int) -> dict[int | None, int]:
+    """For each source a mask of its own bits, one for each document that a sequence may take of it."""
+    masks, used = {None: 0}, 0
+    for source, count in Counter(s for s in sources if s is not None).items():
+        allowed = max(1, -(-SHARE * count * capacity // tokens))
+        masks[source] = ((1 << allowed) - 1) << used
+        used += allowed
+    return masks
+
+
 def best_fit(pieces: list[tuple[int, int, int]], capacity: int) -> list[int]:
-    """The bin of each piece (size, source bits, cluster bits), longest pieces first."""
+    """The bin of each piece (size, mask of its source's bits, cluster bit), longest pieces first."""
     bins: list[int] = [0] * len(pieces)
     free: list[tuple[int, int]] = []  # free space and number of each open bin, in order
     taken: list[tuple[int, int]] = []  # source and cluster bits of each bin
     smallest = min((size for size, _, _ in pieces), default=0)
+
+    def conflicts(number: int, source: int, cluster: int) -> bool:
+        return bool(source and not source & ~taken[number][0] or taken[number][1] & cluster)
+
     for i in sorted(range(len(pieces)), key=lambda i: (-pieces[i][0], i)):
         size, source, cluster = pieces[i]
         at = bisect_left(free, (size, -1))
-        while at < len(free) and (taken[free[at][1]][0] & source or taken[free[at][1]][1] & cluster):
+        while at < len(free) and conflicts(free[at][1], source, cluster):
             at += 1
         space, number = free.pop(at) if at < len(free) else (capacity, len(taken))
         if number == len(taken):
             taken.append((0, 0))
-        taken[number] = (taken[number][0] | source, taken[number][1] | cluster)
+        left = source & ~taken[number][0]
+        taken[number] = (taken[number][0] | left & -left, taken[number][1] | cluster)
         bins[i] = number
         if space - size >= smallest:
             insort(free, (space - size, number))
     return bins
 
 
-def _bit(value) -> int:
-    return 0 if value is None else 1 << hash(value) % BITS
-
-
 def _packed(capacity: int):
     names = ["sequence_id", "doc_id", "start", "n_tokens"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "source_hash", "n_tokens", "cluster")))]
+        masks = source_bits([source for _, source, _, _ in rows], sum(size % capacity for _, _, size, _ in rows) or 1, capacity)
         pieces, places, full = [], [], []
         for doc_id, source, size, cluster in rows:
             whole = size // capacity
             full += ((doc_id, k * capacity, capacity) for k in range(whole))
             if size % capacity:
-                pieces.append((size % capacity, _bit(source), _bit(cluster)))
+                pieces.append((size % capacity, masks[source], 0 if cluster is None else 1 << cluster % CLUSTER_BITS))
                 places.append((doc_id, whole * capacity, size % capacity))
         bins = best_fit(pieces, capacity)
         first = TaskContext.get().partitionId() << 40
