@@ -9,6 +9,7 @@ rules look at whole runs of white space.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -21,11 +22,17 @@ OTHER_SPACE = re.compile(r"[^\S \n]")
 KNOWN_CHUNKS = 300_000
 LONGEST_KNOWN = 64
 BATCH = 2_000
+# New chunks are encoded for texts of this many characters at a time.
+GROUP_CHARACTERS = 1_000_000
 
 
 @lru_cache(maxsize=2)
 def encoder(definition: str) -> "ChunkEncoder":
-    """The process's encoder for a tokenizer's JSON definition."""
+    """The process's encoder for a tokenizer's JSON definition.
+
+    It keeps to one thread unless the environment says otherwise, as a Spark task has one core.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return ChunkEncoder(Tokenizer.from_str(definition))
 
 
@@ -49,12 +56,22 @@ class ChunkEncoder:
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text; a null is an empty text."""
+        group, size = [], 0
         for text in texts:
-            chunks = self.chunks(text or "")
-            if len(self.known) > KNOWN_CHUNKS:
-                self.known = {}
-            self.known.update(self._new_ids({c for c in chunks if c not in self.known}))
+            group.append(self.chunks(text or ""))
+            size += len(text or "")
+            if size >= GROUP_CHARACTERS:
+                yield from self._encode_group(group)
+                group, size = [], 0
+        yield from self._encode_group(group)
+
+    def _encode_group(self, group: list[list[str]]) -> Iterator[bytes]:
+        if len(self.known) > KNOWN_CHUNKS:
+            self.known = {}
+        new = self._new_ids({c for chunks in group for c in chunks if c not in self.known})
+        self.known.update(new)
+        for chunks in group:
             yield b"".join([self.known[c] for c in chunks])
-            for chunk in chunks:
-                if len(chunk) > LONGEST_KNOWN:
-                    self.known.pop(chunk, None)
+        for chunk in new:
+            if len(chunk) > LONGEST_KNOWN:
+                del self.known[chunk]
