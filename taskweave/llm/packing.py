@@ -14,17 +14,20 @@ so that none is larger than DOCS_PER_PARTITION or fed by one source.
 
 from __future__ import annotations
 
+import json
 import os
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taskweave.llm.chunk_encoder import encoder
+from taskweave.llm.byte_bpe import SPLIT_PATTERN, byte_characters
 from taskweave.llm.hashing import blocks, shingle_sets, texts_of
 from taskweave.llm.stored import stored
 
@@ -40,6 +43,16 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+@lru_cache(maxsize=1)
+def token_encoding(definition: str) -> tiktoken.Encoding:
+    """The encoding of a byte-level BPE tokenizer's JSON definition, whose ids follow the order of its merges."""
+    parsed = json.loads(definition)
+    special = {t["content"] for t in parsed["added_tokens"]}
+    byte = {c: b for b, c in enumerate(byte_characters())}
+    ranks = {bytes(byte[c] for c in token): i for token, i in parsed["model"]["vocab"].items() if token not in special}
+    return tiktoken.Encoding("byte_level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 def measure(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """doc_id, source, n_tokens (with the token that ends a document) and cluster.
 
@@ -51,7 +64,7 @@ def measure(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = [len(ids) // 4 + 1 for ids in encoder(definition).encode(t.as_py() for t in batch.column("text"))]
+            sizes = [len(token_encoding(definition).encode_ordinary(t.as_py() or "")) + 1 for t in batch.column("text")]
             clusters = [int(s[0]) >> 1 if len(s) else None for _, group in blocks(texts_of(batch)) for s in shingle_sets(group)]
             yield pa.record_batch([batch.column("doc_id"), batch.column("source"), pa.array(sizes, pa.int64()), pa.array(clusters, pa.int64())], names=["doc_id", "source", "n_tokens", "cluster"])
 
