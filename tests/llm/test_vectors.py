@@ -46,8 +46,7 @@ def test_search_finds_the_nearest(spark):
     assert hits >= 0.9 * 10 * len(found)
 
 
-def test_dedup_equals_a_comparison_of_all_pairs(spark):
-    rows = made_up_vectors()
+def groups_by_brute_force(rows):
     ids, vectors = np.array([i for i, _ in rows]), np.array([v for _, v in rows], dtype=np.float64)
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = units @ units.T >= 0.9
@@ -58,12 +57,31 @@ def test_dedup_equals_a_comparison_of_all_pairs(spark):
         if (least == component).all():
             break
         component = least
-    expected = {i: (n, c, i == c) for i, n, c in zip(ids.tolist(), linked.sum(axis=1).tolist(), component.tolist())}
-    expected |= {i: (0, i, True) for i, _ in ODD}
+    return {i: (n, c, i == c) for i, n, c in zip(ids.tolist(), linked.sum(axis=1).tolist(), component.tolist())}
+
+
+def test_dedup_equals_a_comparison_of_all_pairs(spark):
+    rows = made_up_vectors()
+    expected = groups_by_brute_force(rows) | {i: (0, i, True) for i, _ in ODD}
     found = near_duplicates(table(spark, rows + ODD)).collect()
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in found} == expected and len(found) == len(expected)
 
 
+def test_dense_groups_next_to_each_other_are_linked(spark):
+    rng = np.random.default_rng(4)
+    vectors = list(rng.normal(size=(500, 24)))
+    for size in (30, 400):
+        centre, aside = rng.normal(size=(2, 24))
+        aside -= centre * (aside @ centre) / (centre @ centre)
+        aside *= np.linalg.norm(centre) / np.linalg.norm(aside)
+        for angle in (0, 0.42):  # a cosine of 0.913 between the centres
+            vectors += [np.cos(angle) * centre + np.sin(angle) * aside + rng.normal(size=24) * 0.03 for _ in range(size)]
+    rows = [(int(i), [float(x) for x in np.float32(v)]) for i, v in zip(rng.permutation(len(vectors)), vectors)]
+    expected = groups_by_brute_force(rows)
+    assert len({c for _, c, _ in expected.values()}) == 502
+    assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_duplicates(table(spark, rows)).collect()} == expected
+
+
 def test_few_rows(spark):
     for rows in ([], ODD, [(0, [1.0, 2.0])]):
         assert nearest_neighbours(table(spark, rows)).collect() == []
