@@ -244,6 +244,26 @@ def similar_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = P
     doc_id are judged each by its own text.  A group without any doc_id has a null
     component_id.
     """
+    measured, nodes, groups = _linked_sets(docs, width, percent)
+    groups = stored(groups.join(nodes, "node").select("node", "component", "doc_id"), "groups")
+    smallest = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    linked = stored(groups.join(smallest, "component").select("node", "component_id"), "groups")
+    alone = nodes.join(linked, "node", "left_anti").select("node", F.col("doc_id").alias("component_id"))
+    known = stored(linked.unionAll(alone), "groups")
+    own = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
+    return measured.join(known, "node", "left").select("doc_id", "n_shingles", own.alias("component_id"))
+
+
+def linked_sets(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+    """(node, component) of every shingle set in `docs` (see `node_of`) that is similar to another one.
+
+    The groups are those of `similar_groups`, for rows that their doc_id does not tell apart.
+    """
+    return _linked_sets(docs, width, percent)[2]
+
+
+def _linked_sets(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row's (doc_id, n_shingles, node), each node's smallest doc_id, and the (node, component) of linked nodes."""
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     measured = stored(texts.mapInArrow(_measure(width), "doc_id long, n_shingles long, node long, slice int, counts binary"), "shingle_sets")
     counts = _shingle_counts(measured)
@@ -259,14 +279,7 @@ def similar_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = P
     for _ in range(HUB_ROUNDS):
         links = links.unionAll(_hub_links(_Lists(lists, connected_components(links)), corpus, percent))
     links = links.unionAll(_links_between_groups(_Lists(lists, connected_components(links)), corpus, percent))
-    groups = connected_components(links).join(nodes, "node").select("node", "component", "doc_id")
-    groups = stored(groups, "groups")
-    smallest = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    linked = stored(groups.join(smallest, "component").select("node", "component_id"), "groups")
-    alone = nodes.join(linked, "node", "left_anti").select("node", F.col("doc_id").alias("component_id"))
-    known = stored(linked.unionAll(alone), "groups")
-    own = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return measured.join(known, "node", "left").select("doc_id", "n_shingles", own.alias("component_id"))
+    return measured, nodes, connected_components(links)
 
 
 def _subset_links(lists: DataFrame) -> DataFrame:
