@@ -66,18 +66,46 @@ def _tag(kind: str, name: str, value: str) -> str:
     return rf"(?is)<{kind}\b(?=[^>]*\b{name}\s*=\s*[\"']?{value}\b)[^>]*>"
 
 
+def _without_dots(path: Column) -> Column:
+    """A path that starts with a slash, with its `.` and `..` segments applied."""
+    path = F.when(path.rlike(r"/\.\.?$"), F.concat(path, F.lit("/"))).otherwise(path)
+    up = lambda kept: F.slice(kept, F.lit(1), F.greatest(F.size(kept) - 1, F.lit(1)))
+    step = lambda kept, part: F.when(part == "..", up(kept)).when(part == ".", kept).otherwise(F.array_append(kept, part))
+    return F.array_join(F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), step), "/")
+
+
+def resolved(link: Column, url: Column) -> Column:
+    """The URL, without a fragment, that a link in the HTML of the page at `url` leads to.
+
+    Null for an empty link, one that only names a fragment, and one that is no web address.
+    """
+    link = F.split_part(F.regexp_replace(link, "(?i)&(amp|#38|#x26);", "&"), F.lit("#"), F.lit(1))
+    site, path = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0), url_path(url)
+    folder = F.concat(site, F.when(path == "", F.lit("/")).otherwise(F.regexp_extract(path, "(?s)^.*/", 0)))
+    whole = (
+        F.when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), link)
+        .when((link == "") | (site == "") | link.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), F.lit(None))
+        .when(link.startswith("//"), F.concat(F.regexp_extract(site, "(?s)^.*?:", 0), link))
+        .when(link.startswith("/"), F.concat(site, link))
+        .when(link.startswith("?"), F.concat(site, path, link))
+        .otherwise(F.concat(folder, link))
+    )
+    query = F.regexp_extract(whole, r"(?s)\?.*$", 0)
+    return F.concat(F.regexp_extract(whole, r"(?s)^.*?://[^/?#]*", 0), _without_dots(url_path(whole)), query)
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """(a, b): each page's URL and where its canonical link or its refresh leads, and its URL without the fragment.
 
-    A link that starts with a slash is completed by the page's scheme and host; other
-    relative links are left out, as are empty ones.
+    Relative links are completed by the page's URL.
     """
     canonical = F.regexp_extract(F.regexp_extract("html", _tag("link", "rel", "canonical"), 0), r"(?is)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)
     refresh = F.regexp_extract(F.regexp_extract("html", _tag("meta", "http-equiv", "refresh"), 0), r"(?is)\burl\s*=\s*['\"]?([^\"'\s>]+)", 1)
-    site = F.regexp_extract("url", r"(?s)^.*?://[^/?#]*", 0)
-    links = pages.where("url is not null").select("url", site.alias("site"), F.explode(F.array(canonical, refresh, F.split_part("url", F.lit("#"), F.lit(1)))).alias("to"))
-    target = F.when(F.col("to").rlike("^/[^/]"), F.concat("site", "to")).when(F.col("to").contains("://"), F.col("to"))
-    return links.select(F.col("url").alias("a"), target.alias("b")).where("a <> b").distinct()
+    page = F.split_part("url", F.lit("#"), F.lit(1))
+    found = pages.where("url is not null").select("url", F.explode(F.array(canonical, refresh)).alias("link"))
+    led = found.where("link <> ''").select(F.col("url").alias("a"), resolved(F.col("link"), F.col("url")).alias("b"))
+    own = pages.select(F.col("url").alias("a"), F.when(page.contains("://"), page).alias("b"))
+    return led.unionAll(own).where("a <> b").distinct()
 
 
 def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, redirects: DataFrame | None = None) -> DataFrame:
