@@ -12,6 +12,9 @@ Each operator is a DataFrame -> DataFrame function in a module of its own:
     vector_dedup  near-duplicate embeddings through neighbour descent
     repeated_text byte runs that an earlier document already holds
     secrets       credentials in text, without the false findings
+    backtrack_bpe byte-level BPE by backtracking over longest matches
+    token_alignment  which tokens of two tokenizers cover the same bytes
+    spelling      rare spellings grouped under the usual one
 
 `queries` applies them to whole corpus tables.  Nothing outside this package
 imports it.

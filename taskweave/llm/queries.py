@@ -8,7 +8,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taskweave.llm import byte_bpe, graph_search, ngram_join, packing, repeated_text, secrets, token_files, toxicity, url_rules, vector_dedup
+from taskweave.llm import (
+    backtrack_bpe,
+    byte_bpe,
+    graph_search,
+    ngram_join,
+    packing,
+    repeated_text,
+    secrets,
+    token_alignment,
+    token_files,
+    toxicity,
+    url_rules,
+    vector_dedup,
+)
 
 
 def corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -66,3 +79,13 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials and false findings in all documents."""
     return secrets.scan(corpus_table(spark, tables_dir, "documents"))
+
+
+def backtracked_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's ids, found by backtracking over longest matches, and of the text decoded from them."""
+    return backtrack_bpe.round_trip_digests(corpus_table(spark, tables_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    return token_alignment.alignment_digests(corpus_table(spark, tables_dir, "documents"))
