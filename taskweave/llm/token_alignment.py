@@ -33,6 +33,9 @@ from taskweave.llm.stored import stored
 SPACE = "▁"  # stands for a space in the pieces of B
 # New chunks are encoded in one text of about this many characters.
 JOINED_CHARACTERS = 20_000
+# What a task keeps in memory: the characters of one block, and the chunks whose tokens are known.
+BLOCK_CHARACTERS = 1_000_000
+KNOWN_CHUNKS = 250_000
 SPANS = "doc_id long, block long, a array<int>, a_bytes array<int>, b array<int>, b_bytes array<int>"
 PAIRS = "block long, a int, b int, docs long"
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
@@ -82,7 +85,7 @@ class Aligner:
                 raise ValueError("pieces with a space behind another character are not supported")
             self.bytes_b.append(bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace(SPACE, " ").encode())
         self.sizes_a, self.sizes_b = (np.array([len(t) for t in tokens]) for tokens in (self.bytes_a, self.bytes_b))
-        self.chunks = ChunkTable(self._encode_chunks)
+        self.chunks = ChunkTable(self._encode_chunks, KNOWN_CHUNKS)
 
     def _tokens(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
         """Ids and ends of the tokens of a text that starts with a space; none if they stand for other bytes."""
@@ -167,7 +170,7 @@ def token_spans(docs: DataFrame, files: tuple[bytes, bytes]) -> DataFrame:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for first, group in text_groups(batch.column("text")):
+            for first, group in text_groups(batch.column("text"), BLOCK_CHARACTERS):
                 doc_ids = batch.column("doc_id")[first : first + len(group)]
                 yield pa.record_batch([doc_ids, pa.array([block] * len(group)), *aligner(files).encode(group)], names=["doc_id", "block", "a", "a_bytes", "b", "b_bytes"])
                 block += 1
