@@ -36,8 +36,7 @@ JOINED_CHARACTERS = 20_000
 # What a task keeps in memory: the characters of one block, and the chunks whose tokens are known.
 BLOCK_CHARACTERS = 1_000_000
 KNOWN_CHUNKS = 250_000
-SPANS = "doc_id long, block long, a array<int>, a_bytes array<int>, b array<int>, b_bytes array<int>"
-PAIRS = "block long, a int, b int, docs long"
+SPANS = "doc_id long, block long, a array<int>, a_bytes array<int>, b array<int>, b_bytes array<int>, held array<struct<a: int, b: int, docs: int>>"
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
 
 
@@ -163,7 +162,8 @@ def token_spans(docs: DataFrame, files: tuple[bytes, bytes]) -> DataFrame:
     """For each row of `docs` the ids of both tokenizers for a space and the text, and the bytes that each token covers.
 
     Null and empty texts, and texts whose tokens stand for other bytes, have no tokens.
-    `block` numbers groups of rows of bounded size.  Other columns are ignored.
+    `block` numbers groups of rows of bounded size; `held`, in the first row of each, has the
+    pairs of ids linked in it and how many of its rows hold each.  Other columns are ignored.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,7 +172,10 @@ def token_spans(docs: DataFrame, files: tuple[bytes, bytes]) -> DataFrame:
         for batch in batches:
             for first, group in text_groups(batch.column("text"), BLOCK_CHARACTERS):
                 doc_ids = batch.column("doc_id")[first : first + len(group)]
-                yield pa.record_batch([doc_ids, pa.array([block] * len(group)), *aligner(files).encode(group)], names=["doc_id", "block", "a", "a_bytes", "b", "b_bytes"])
+                spans = pa.record_batch(aligner(files).encode(group), names=["a", "a_bytes", "b", "b_bytes"])
+                held = Links(spans).rows_holding()
+                held = pa.ListArray.from_arrays(pa.array([0] + [len(held)] * len(group), pa.int32()), held)
+                yield pa.record_batch([doc_ids, pa.array([block] * len(group)), *spans.columns, held], names=["doc_id", "block", *spans.schema.names, "held"])
                 block += 1
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, SPANS)
@@ -202,12 +205,13 @@ class Links:
         sums = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
         return np.diff(sums[self.limits])
 
-    def rows_holding(self) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs, and in how many rows each occurs."""
+    def rows_holding(self) -> pa.StructArray:
+        """The distinct pairs of a and b, and in how many rows (`docs`) each occurs."""
         pairs, places = np.unique(self.pairs, return_inverse=True)
         rows = np.repeat(np.arange(len(self.limits) - 1), np.diff(self.limits))
         held = np.unique(places * np.int64(len(self.limits)) + rows) // len(self.limits)
-        return pairs, np.bincount(held, minlength=len(pairs))
+        columns = (pairs >> 32, pairs & 0xFFFFFFFF, np.bincount(held, minlength=len(pairs)))
+        return pa.StructArray.from_arrays([pa.array(c.astype(np.int32)) for c in columns], names=["a", "b", "docs"])
 
     def groups(self) -> tuple[np.ndarray, pa.Array]:
         """The number of groups of each row, and the groups as text: `a1,a2|b1;a3|b2,b3`."""
@@ -232,23 +236,9 @@ def _id_texts(n: int) -> pa.Array:
     return pa.array([f"{i}{sign}" for i in range(n) for sign in ",|;"], pa.large_string())
 
 
-def held_pairs(spans: DataFrame) -> DataFrame:
-    """For each block the pairs of ids linked in it, and how many of its documents hold each."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            blocks = np.asarray(batch.column("block"))
-            starts = np.flatnonzero(np.diff(blocks, prepend=-1))
-            for first, end in zip(starts, [*starts[1:], len(blocks)]):
-                pairs, docs = Links(batch.slice(first, end - first)).rows_holding()
-                columns = [np.full(len(pairs), blocks[first]), (pairs >> 32).astype(np.int32), (pairs & 0xFFFFFFFF).astype(np.int32), docs]
-                yield pa.record_batch([pa.array(c) for c in columns], names=["block", "a", "b", "docs"])
-
-    return spans.mapInArrow(run, PAIRS)
-
-
-def pair_counts(held: DataFrame) -> DataFrame:
-    """`held` with `docs` summed over the corpus, and `best`: whether no other id of B meets this id of A in more documents."""
+def pair_counts(spans: DataFrame) -> DataFrame:
+    """For each block and pair linked in it: `docs`, how many documents of the corpus hold it, and `best`, whether no other id of B meets this id of A in more."""
+    held = spans.select("block", F.explode("held").alias("pair")).select("block", "pair.*")
     counted = stored(held.withColumn("docs", F.sum("docs").over(Window.partitionBy("a", "b"))), "pair_counts")
     highest = counted.groupBy("a").agg(F.max("docs").alias("most"))  # at most a row for each id of A's vocabulary
     return counted.join(F.broadcast(highest), "a").select("block", "a", "b", "docs", (F.col("docs") == F.col("most")).alias("best"))
@@ -276,8 +266,8 @@ def align_tokens(docs: DataFrame, path_a: str | None = None, path_b: str | None
     Texts without tokens (see `token_spans`) have zeros and an empty `groups`.
     """
     spans = stored(token_spans(docs, read_tokenizers(path_a, path_b)), "token_spans")
-    counts = pair_counts(held_pairs(spans))
-    return spans.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(_score_block, ALIGNED)
+    counts = pair_counts(spans)
+    return spans.drop("held").groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(_score_block, ALIGNED)
 
 
 def alignment_digests(docs: DataFrame) -> DataFrame:
