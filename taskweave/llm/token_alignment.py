@@ -7,8 +7,8 @@ part of a character is given the whole of it (A), or nothing until the character
 tell where each token ends.  Places where tokens of both end cut the text into groups.
 
 How often an id of A meets an id of B in a corpus shows which tokens correspond.  Documents are
-dealt with in blocks, so that pairs are added up over blocks, not over links, and the sums
-return to a block once for each of its pairs.
+dealt with in blocks: pairs are added up over blocks, not over links, and the sums return to a
+block once for each of its pairs.
 """
 
 from __future__ import annotations
@@ -36,8 +36,11 @@ JOINED_CHARACTERS = 20_000
 # What a task keeps in memory: the characters of one block, and the chunks whose tokens are known.
 BLOCK_CHARACTERS = 1_000_000
 KNOWN_CHUNKS = 250_000
-SPANS = "doc_id long, block long, a array<int>, a_bytes array<int>, b array<int>, b_bytes array<int>, held array<struct<a: int, b: int, docs: int>>"
-ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
+ALIGNED = (
+    "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, "
+    "block long, places array<int>, times array<int>, held array<struct<a: int, b: int, docs: int>>"
+)
+HELPERS = ["block", "places", "times", "held"]
 
 
 def default_tokenizers() -> tuple[str, str]:
@@ -158,35 +161,11 @@ def aligner(files: tuple[bytes, bytes]) -> Aligner:
     return Aligner(*files)
 
 
-def token_spans(docs: DataFrame, files: tuple[bytes, bytes]) -> DataFrame:
-    """For each row of `docs` the ids of both tokenizers for a space and the text, and the bytes that each token covers.
-
-    Null and empty texts, and texts whose tokens stand for other bytes, have no tokens.
-    `block` numbers groups of rows of bounded size; `held`, in the first row of each, has the
-    pairs of ids linked in it and how many of its rows hold each.  Other columns are ignored.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
-        block = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            for first, group in text_groups(batch.column("text"), BLOCK_CHARACTERS):
-                doc_ids = batch.column("doc_id")[first : first + len(group)]
-                spans = pa.record_batch(aligner(files).encode(group), names=["a", "a_bytes", "b", "b_bytes"])
-                held = Links(spans).rows_holding()
-                held = pa.ListArray.from_arrays(pa.array([0] + [len(held)] * len(group), pa.int32()), held)
-                yield pa.record_batch([doc_ids, pa.array([block] * len(group)), *spans.columns, held], names=["doc_id", "block", *spans.schema.names, "held"])
-                block += 1
-
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, SPANS)
-
-
 class Links:
-    """All pairs of an A token and a B token that share bytes, over the rows of a batch of spans."""
+    """All pairs of an A token and a B token that share bytes, over a group of texts."""
 
-    def __init__(self, batch: pa.RecordBatch | pa.Table) -> None:
-        lists = [batch.column(name) for name in ("a", "a_bytes", "b", "b_bytes")]
-        lists = [c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in lists]
+    def __init__(self, lists: list[pa.ListArray]) -> None:
+        """`lists` has a, a_bytes, b and b_bytes of each text."""
         self.a, sizes_a, self.b, sizes_b = (np.asarray(c.flatten()).astype(np.int64) for c in lists)
         self.limits_a, self.limits_b = (np.asarray(c.offsets).astype(np.int64) - c.offsets[0].as_py() for c in (lists[0], lists[2]))
         # Both tokenizations of a text have the same bytes, so all rows can stand on one line.
@@ -200,18 +179,16 @@ class Links:
         self.pairs = (self.a[self.of_a] << 32) | self.b[of_b]
         self.limits = self.links[self.limits_a]  # of the links of each row
 
-    def per_row(self, values: np.ndarray) -> np.ndarray:
-        """Sums of a value of each link over the links of each row."""
-        sums = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
-        return np.diff(sums[self.limits])
-
-    def rows_holding(self) -> pa.StructArray:
-        """The distinct pairs of a and b, and in how many rows (`docs`) each occurs."""
+    def held(self) -> tuple[pa.StructArray, pa.ListArray, pa.ListArray]:
+        """The distinct pairs of a and b with the number of rows (`docs`) that hold each; per row the places of its pairs among them, and how many links each has there."""
         pairs, places = np.unique(self.pairs, return_inverse=True)
         rows = np.repeat(np.arange(len(self.limits) - 1), np.diff(self.limits))
-        held = np.unique(places * np.int64(len(self.limits)) + rows) // len(self.limits)
-        columns = (pairs >> 32, pairs & 0xFFFFFFFF, np.bincount(held, minlength=len(pairs)))
-        return pa.StructArray.from_arrays([pa.array(c.astype(np.int32)) for c in columns], names=["a", "b", "docs"])
+        cells, times = np.unique(rows * np.int64(len(pairs)) + places, return_counts=True)
+        rows, places = np.divmod(cells, max(len(pairs), 1))
+        columns = (pairs >> 32, pairs & 0xFFFFFFFF, np.bincount(places, minlength=len(pairs)))
+        held = pa.StructArray.from_arrays([pa.array(c.astype(np.int32)) for c in columns], names=["a", "b", "docs"])
+        sizes = np.bincount(rows, minlength=len(self.limits) - 1)
+        return held, list_column(places, sizes), list_column(times, sizes)
 
     def groups(self) -> tuple[np.ndarray, pa.Array]:
         """The number of groups of each row, and the groups as text: `a1,a2|b1;a3|b2,b3`."""
@@ -236,41 +213,67 @@ def _id_texts(n: int) -> pa.Array:
     return pa.array([f"{i}{sign}" for i in range(n) for sign in ",|;"], pa.large_string())
 
 
-def pair_counts(spans: DataFrame) -> DataFrame:
-    """For each block and pair linked in it: `docs`, how many documents of the corpus hold it, and `best`, whether no other id of B meets this id of A in more."""
-    held = spans.select("block", F.explode("held").alias("pair")).select("block", "pair.*")
+def align_tokens(docs: DataFrame, path_a: str | None = None, path_b: str | None = None) -> DataFrame:
+    """The groups of tokens that cover the same bytes of a space and each text.
+
+    Per row of `docs`: doc_id, the numbers of A tokens, B tokens, groups and links (pairs of an
+    A token and a B token that share bytes), and `groups`, the ids as `a1,a2|b1;a3|b2,b3`.  Null
+    and empty texts, and texts whose tokens stand for other bytes, have zeros and an empty
+    `groups`.  Other columns are ignored.  The columns behind `groups` are for `score_links`:
+    the block of rows, in its first row the pairs of ids linked in it, and in each row
+    the places of its pairs among these and how many links each has.
+    """
+    files = read_tokenizers(path_a, path_b)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
+        block = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for first, texts in text_groups(batch.column("text"), BLOCK_CHARACTERS):
+                links = Links(aligner(files).encode(texts))
+                held, places, times = links.held()
+                n_groups, groups = links.groups()
+                numbers = [np.diff(links.limits_a), np.diff(links.limits_b), n_groups, np.diff(links.limits)]
+                held = pa.ListArray.from_arrays(pa.array([0] + [len(held)] * len(texts), pa.int32()), held)
+                columns = [batch.column("doc_id")[first : first + len(texts)], *map(pa.array, numbers), groups, pa.array([block] * len(texts)), places, times, held]
+                yield pa.record_batch(columns, names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", *HELPERS])
+                block += 1
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, ALIGNED)
+
+
+def pair_counts(aligned: DataFrame) -> DataFrame:
+    """For each block and place of a pair in it: `docs`, how many documents of the corpus hold the pair, and `best`, whether no other id of B meets this id of A in more."""
+    held = aligned.select("block", F.posexplode("held").alias("place", "pair")).select("block", "place", "pair.*")
     counted = stored(held.withColumn("docs", F.sum("docs").over(Window.partitionBy("a", "b"))), "pair_counts")
     highest = counted.groupBy("a").agg(F.max("docs").alias("most"))  # at most a row for each id of A's vocabulary
-    return counted.join(F.broadcast(highest), "a").select("block", "a", "b", "docs", (F.col("docs") == F.col("most")).alias("best"))
+    return counted.join(F.broadcast(highest), "a").select("block", "place", "docs", (F.col("docs") == F.col("most")).alias("best"))
 
 
-def _score_block(spans: pa.Table, counts: pa.Table) -> pa.Table:
-    links = Links(spans)
-    keys = (np.asarray(counts.column("a")).astype(np.int64) << 32) | np.asarray(counts.column("b"))
-    order = np.argsort(keys)
-    at = order[np.searchsorted(keys, links.pairs, sorter=order)] if len(keys) else np.zeros(0, np.int64)
-    docs, best = (np.asarray(counts.column(name)) for name in ("docs", "best"))
-    n_groups, groups = links.groups()
-    columns = [np.diff(links.limits_a), np.diff(links.limits_b), n_groups, np.diff(links.limits), links.per_row(best[at]), links.per_row(docs[at])]
-    names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]
-    return pa.table([spans.column("doc_id"), *(pa.array(c.astype(np.int64)) for c in columns), groups], names=names)
+def _score_block(aligned: pa.Table, counts: pa.Table) -> pa.Table:
+    order = np.argsort(np.asarray(counts.column("place")))
+    places, times = (aligned.column(name).combine_chunks() for name in ("places", "times"))
+    limits = np.asarray(places.offsets) - places.offsets[0].as_py()
+    for name, column in (("n_best", "best"), ("count_sum", "docs")):
+        values = np.asarray(counts.column(column)).astype(np.int64)[order][np.asarray(places.flatten())] * np.asarray(times.flatten())
+        aligned = aligned.append_column(name, pa.array(np.diff(np.concatenate([[0], np.cumsum(values)])[limits])))
+    return aligned.drop_columns(["block", "places", "times"])
 
 
-def align_tokens(docs: DataFrame, path_a: str | None = None, path_b: str | None = None) -> DataFrame:
-    """The groups of tokens that cover the same bytes of each text, and how usual their links are in the corpus.
+def score_links(aligned: DataFrame) -> DataFrame:
+    """Rows of `align_tokens` with how usual their links are in the whole table.
 
-    A link is a pair of an A token and a B token that share bytes; its count is the number of
-    documents (rows) in which these two ids are linked.  Per row of `docs`: doc_id, the numbers
-    of A tokens, B tokens, groups and links, n_best (links whose count no other link of the
-    same A id exceeds), count_sum (over the links) and `groups`, the ids as `a1,a2|b1;a3|b2,b3`.
-    Texts without tokens (see `token_spans`) have zeros and an empty `groups`.
+    A link's count is the number of documents (rows) in which its two ids are linked.  n_best
+    has the links whose count no other link of the same A id exceeds, and count_sum the sum of
+    the counts.  `aligned` is read twice, so it should be a written table; it may lack columns
+    or have more.
     """
-    spans = stored(token_spans(docs, read_tokenizers(path_a, path_b)), "token_spans")
-    counts = pair_counts(spans)
-    return spans.drop("held").groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(_score_block, ALIGNED)
+    schema = aligned.drop(*HELPERS).schema.add("n_best", "long").add("count_sum", "long")
+    return aligned.drop("held").groupBy("block").cogroup(pair_counts(aligned).groupBy("block")).applyInArrow(_score_block, schema)
 
 
 def alignment_digests(docs: DataFrame) -> DataFrame:
-    """`align_tokens` with a SHA-256 digest in place of the groups; it is empty where there are no tokens."""
+    """The numbers of `align_tokens` and `score_links`, and a SHA-256 digest of the groups, which is empty where there are no tokens."""
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    return align_tokens(docs).withColumn("groups_sha256", digest).drop("groups")
+    scored = score_links(stored(align_tokens(docs).withColumn("groups_sha256", digest).drop("groups"), "aligned"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from taskweave.llm import backtrack_bpe, token_alignment
 from taskweave.llm.byte_bpe import byte_characters
+from taskweave.llm.stored import stored
 
 TEXTS = [
     "", None, "plain words and more", "  two  spaces\n\n\nlines \n x\n", "tab\t\tand\t word  nbsp", "don't we'll 'tis ''s 12345 67",
@@ -70,7 +71,7 @@ def tokens_of(names, ids, text):
 
 
 def aligned_by_hand(rows):
-    """The rows of `align_tokens`, by walking over the tokens of one text after the other."""
+    """The rows of `score_links`, by walking over the tokens of one text after the other."""
     path_a, path_b = token_alignment.default_tokenizers()
     a, b = Tokenizer.from_file(path_a), SentencePieceProcessor(model_file=path_b)
     a.encode_special_tokens = True
@@ -98,7 +99,7 @@ def aligned_by_hand(rows):
     most = defaultdict(int)
     for (i, _), n in counts.items():
         most[i] = max(most[i], n)
-    return [(i, n_a, n_b, n, len(links), sum(counts[p] == most[p[0]] for p in links), sum(counts[p] for p in links), g) for i, n_a, n_b, n, links, g in found]
+    return [(i, n_a, n_b, n, len(links), g, sum(counts[p] == most[p[0]] for p in links), sum(counts[p] for p in links)) for i, n_a, n_b, n, links, g in found]
 
 
 def test_alignment(spark, small_dir):
@@ -106,7 +107,7 @@ def test_alignment(spark, small_dir):
     corpus = [(r.doc_id, (r.text or "")[:3000]) for r in spark.read.parquet(f"{small_dir}/documents.parquet").limit(60).collect()]
     for rows in (odd, corpus):
         docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, a int").repartition(3)
-        found = sorted(map(tuple, token_alignment.align_tokens(docs).collect()), key=str)
+        found = sorted(map(tuple, token_alignment.score_links(stored(token_alignment.align_tokens(docs), "aligned")).collect()), key=str)
         assert found == sorted(aligned_by_hand(rows), key=str)
 
 
