@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskweave import schemas, storage
@@ -47,10 +47,17 @@ def record_pages(pages: DataFrame, folder: str) -> None:
     ).json(folder)
 
 
-def typed_task_pages(raw: DataFrame) -> DataFrame:
+def shard_of(params: str) -> Column:
+    """The shard that a list's query string names; null without one."""
+    return F.expr(f"try_cast(regexp_extract({params}, '(^|&)shard=([0-9]+)', 2) as int)")
+
+
+def typed_task_pages(raw: DataFrame, day: dt.date) -> DataFrame:
     """Type the records of raw API pages by the declared task schema."""
     env = F.from_json("body", P.envelope_schema(schemas.TASK_RECORD))
-    return raw.select("page_no", F.posexplode(env.getField("results")).alias("position", "record")).select(
+    return raw.select("list", "page_no", F.posexplode(env.getField("results")).alias("position", "record")).select(
+        F.lit(day).alias("run_date"),
+        shard_of("list").alias("shard"),
         "page_no",
         F.col("position").cast("int").alias("position"),
         *[F.col("record").getField(f.name).alias(f.name) for f in schemas.TASK_RECORD.fields],
@@ -67,22 +74,15 @@ def rest_paged_scan(
     log = tables.api_pages(spark, tables_dir).where((F.col("run_date") == F.lit(d)) & (F.col("resource") == resource))
     folder = storage.new_run_folder(spark, "api_recording")
     record_pages(log, folder)
-    shards = sorted(r["shard"] for r in log.select("shard").distinct().collect())
-    parts = []
-    for shard in shards:
-        # Made-up credentials: the recorded transport accepts any login.
-        raw = read_api_pages(
-            spark, base_url, resource, params=f"shard={shard}", transport=f"recorded:{folder}",
-            email="reader@example.com", password="not-a-real-password",
-        )
-        parts.append(typed_task_pages(raw).select(F.lit(d).alias("run_date"), F.lit(shard).alias("shard"), "*"))
-    if not parts:
-        empty = typed_task_pages(spark.createDataFrame([], rest.PAGE_SCHEMA))
-        return empty.select(F.lit(d).alias("run_date"), F.lit(None).cast("int").alias("shard"), "*")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    shards = [r["shard"] for r in log.select("shard").distinct().collect()]
+    if not shards:
+        return typed_task_pages(spark.createDataFrame([], rest.PAGE_SCHEMA), d)
+    # Made-up credentials: the recorded transport accepts any login.
+    raw = read_api_pages(
+        spark, base_url, resource, lists="\n".join(f"shard={s}" for s in sorted(shards)), transport=f"recorded:{folder}",
+        email="reader@example.com", password="not-a-real-password",
+    )
+    return typed_task_pages(raw, d)
 
 
 def api_page_log(
@@ -94,32 +94,23 @@ def api_page_log(
     **options: str,
 ) -> DataFrame:
     """Fetch a resource through the API source as page-log rows (one attempt
-    per shard), in the layout of the recorded page log."""
+    per shard), in the layout of the recorded page log.  A page's number is its
+    place among the linked pages."""
     d = as_date(run_date)
-    parts = []
-    for shard in shards if shards is not None else [None]:
-        opts = dict(options)
-        if shard is not None:
-            opts["params"] = "&".join(p for p in [opts.get("params", ""), f"shard={shard}"] if p)
-        raw = read_api_pages(spark, base_url, resource, **opts)
-        parts.append(
-            raw.select(
-                F.xxhash64(F.lit(d.isoformat()), F.col("url")).alias("fetch_id"),
-                F.lit(d).alias("run_date"),
-                F.lit(resource).alias("resource"),
-                F.lit(shard if shard is not None else 0).cast("int").alias("shard"),
-                F.lit(1).alias("attempt"),
-                F.col("page_no"),
-                F.col("url").alias("request_url"),
-                F.current_timestamp().alias("fetched_at"),
-                F.col("http_status"),
-                F.col("body"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*schemas.API_PAGES.fieldNames())
+    if shards:
+        options["lists"] = "\n".join(f"shard={s}" for s in shards)
+    return read_api_pages(spark, base_url, resource, **options).select(
+        F.xxhash64(F.lit(d.isoformat()), F.col("url")).alias("fetch_id"),
+        F.lit(d).alias("run_date"),
+        F.lit(resource).alias("resource"),
+        F.coalesce(shard_of("list"), F.lit(0)).alias("shard"),
+        F.lit(1).alias("attempt"),
+        F.col("page_no"),
+        F.col("url").alias("request_url"),
+        F.current_timestamp().alias("fetched_at"),
+        F.col("http_status"),
+        F.col("body"),
+    )
 
 
 def sync_from_api(

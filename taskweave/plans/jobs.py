@@ -129,6 +129,12 @@ def land_task_pages(spark: SparkSession, tables_dir: str, day: dt.date = SYNC_DA
     return landed.drop("landed_at")
 
 
+def linked_page_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the task records of each run day by following the next links of all its lists."""
+    run = storage.new_run_folder(spark, "linked_page_landing")
+    return landing.land_linked_tasks(spark, tables.api_responses(spark, tables_dir), run)
+
+
 def land_project_pages(spark: SparkSession, tables_dir: str, day: dt.date = SYNC_DAY) -> DataFrame:
     run = storage.new_run_folder(spark, "land_project_pages")
     return landing.land_projects(

@@ -18,7 +18,9 @@ from pyspark.sql import types as T
 
 from taskweave import schemas
 from taskweave.dates import as_date
+from taskweave.sources import linked_pages as L
 from taskweave.sources import pages as P
+from taskweave.storage import written
 
 # Columns of the landed project extract, in order; further keys follow.
 PROJECT_COLUMNS = ["id", "name", "owner_id", "created_at", "archived_at"]
@@ -120,3 +122,25 @@ def land_projects(
     path = day_path(landing_root, "projects", d)
     typed.write.mode("overwrite").parquet(path)
     return spark.read.schema(typed.schema).parquet(path).select(F.lit(d).alias("run_date"), *typed.columns)
+
+
+def land_linked_tasks(spark: SparkSession, responses: DataFrame, landing_root: str) -> DataFrame:
+    """Land the task records of every run day whose lists all reach their end, and return them.
+
+    Each such day replaces an earlier landing of it, also when it has no records; days with a
+    broken list keep theirs.  The broken lists are written to `<landing_root>/broken_lists`
+    with the URL where each broke.
+    """
+    on_list = L.list_pages(responses)
+    report = f"{landing_root.rstrip('/')}/broken_lists"
+    broken = L.broken_lists(responses, on_list)
+    broken.write.mode("overwrite").parquet(report)
+    broken = spark.read.schema(broken.schema).parquet(report)
+    records = written(L.linked_task_records(responses, on_list, broken), "linked_records")
+    root = f"{landing_root.rstrip('/')}/linked_tasks"
+    records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(root)
+    complete = responses.select("run_date").distinct().join(broken, "run_date", "left_anti")
+    for day in complete.join(records, "run_date", "left_anti").collect():
+        records.drop("run_date").limit(0).write.mode("overwrite").parquet(f"{root}/run_date={day['run_date'].isoformat()}")
+    landed = spark.read.schema(records.schema).parquet(root).join(F.broadcast(complete), "run_date", "left_semi")
+    return landed.select(*records.columns)

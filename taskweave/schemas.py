@@ -65,6 +65,19 @@ API_PAGES = T.StructType(
     ]
 )
 
+# Answers of a list that is held together by the pages' next links alone.
+API_RESPONSES = T.StructType(
+    [
+        T.StructField("response_id", T.LongType()),
+        T.StructField("run_date", T.DateType()),
+        T.StructField("start_url", T.StringType()),
+        T.StructField("request_url", T.StringType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("http_status", T.IntegerType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
 # The page envelope; records stay raw JSON text until typed per resource.
 PAGE_ENVELOPE = T.StructType(
     [

@@ -2,15 +2,16 @@
 
 `spark.read.format("tracker_api")` logs in with a JSON email and password,
 sends the returned `access` token as a bearer header, and reads every page
-of one resource.  Planning fetches page 1 once to learn the record `count`
-and the page size, then splits the page numbers into ranges; each range is
-an input partition fetched on an executor.  When the API gives no count,
-one partition follows the `next` links instead.  Any HTTP error or page
-without `results` fails the task (and, after Spark's retries, the job).
-
-Rows are raw pages (`page_no`, `url`, `http_status`, `body`); typing the
-records is left to `taskweave.sources.pages`, the same code that types the
-recorded page log.  Land the pages once, since a retried task refetches
+of one resource along the `next` links.  Only these links say which pages
+there are: a page's `count` may be wrong and page numbers may skip.  A
+resource is served in lists (one for each shard), and each list is an input
+partition that an executor reads from its first page to its last.  Any HTTP
+error, page without `results` or link back to a page already read fails the
+task (and, after Spark's retries, the job).
+
+Rows are raw pages (`list`, `page_no`: the page's place in its list, `url`,
+`http_status`, `body`); typing the records is left to
+`taskweave.sources.pages`, the same code that types the recorded page log.  Land the pages once, since a retried task refetches
 from a source that may have changed.
 
 Options:
@@ -18,41 +19,38 @@ Options:
     resource            tasks or projects
     email, password     login credentials (kept out of the rows)
     params              extra query string for every page, e.g. shard=0
-    pages_per_partition pages fetched by one task (default 8)
-    max_partitions      upper bound on concurrent fetch tasks (default 64)
+    lists               extra query strings, one a line, each of which starts
+                        a list of its own, e.g. "shard=0\\nshard=1"
     transport           "http" (default) or "recorded:<folder>" to replay
                         pages written by `record_pages`
 
-This module imports only the standard library and PySpark so that it can
-be shipped to executors by value.
+This module imports only the standard library, PySpark and pyarrow so that it
+can be shipped to executors by value.
 """
 
 from __future__ import annotations
 
-import glob
 import hashlib
 import json
-import math
-import os
 import urllib.error
 import urllib.parse
 import urllib.request
 
+from pyarrow import fs
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 TIMEOUT_SECONDS = 10
-PAGE_SCHEMA = "page_no int, url string, http_status int, body string"
+PAGE_SCHEMA = "list string, page_no int, url string, http_status int, body string"
 
 
 class ApiError(RuntimeError):
     pass
 
 
-def page_url(base_url: str, resource: str, page: int, params: str = "") -> str:
-    query = [] if page == 1 else [("page", str(page))]
-    query += urllib.parse.parse_qsl(params or "")
-    q = urllib.parse.urlencode(query)
-    return f"{base_url.rstrip('/')}/api/{resource}/" + (f"?{q}" if q else "")
+def list_url(base_url: str, resource: str, *params: str) -> str:
+    """The URL of a list's first page."""
+    query = urllib.parse.urlencode([pair for p in params for pair in urllib.parse.parse_qsl(p)])
+    return f"{base_url.rstrip('/')}/api/{resource}/" + (f"?{query}" if query else "")
 
 
 def url_key(url: str) -> str:
@@ -86,19 +84,18 @@ class RecordedTransport:
     """Serves pages recorded by `record_pages`, one small file per URL."""
 
     def __init__(self, folder: str):
-        self.folder = folder.removeprefix("file:")
+        self.store, self.folder = fs.FileSystem.from_uri(folder)
 
     def login(self, base_url: str, email: str, password: str) -> str:
         return "recorded"
 
     def get(self, url: str, token: str) -> tuple[int, str]:
-        files = sorted(glob.glob(os.path.join(self.folder, f"page_key={url_key(url)}", "*.json")))
-        for path in files:
-            with open(path, encoding="utf-8") as fh:
-                line = fh.readline()
-                if line.strip():
-                    rec = json.loads(line)
-                    return int(rec["http_status"]), rec["body"]
+        pages = fs.FileSelector(f"{self.folder}/page_key={url_key(url)}", allow_not_found=True)
+        for file in sorted(self.store.get_file_info(pages), key=lambda f: f.path):
+            if file.path.endswith(".json") and file.size:
+                with self.store.open_input_stream(file.path) as stream:
+                    rec = json.loads(stream.read().splitlines()[0])
+                return int(rec["http_status"]), rec["body"]
         return 404, '{"detail": "Not found."}'
 
 
@@ -110,14 +107,8 @@ def make_transport(spec: str | None):
     raise ValueError(f"unknown transport {spec!r}")
 
 
-class PageRange(InputPartition):
-    """Pages first..last (inclusive); an open range goes on along the next links until there is none."""
-
-    def __init__(self, first: int, last: int, is_open: bool):
-        super().__init__((first, last, is_open))
-        self.first = first
-        self.last = last
-        self.is_open = is_open
+class PageList(InputPartition):
+    """A list of pages, given by the query string that starts it."""
 
 
 def _checked(status: int, body: str, url: str) -> dict:
@@ -136,38 +127,24 @@ class TrackerApiReader(DataSourceReader):
         self.email = options.get("email", "")
         self.password = options.get("password", "")
         self.params = options.get("params", "")
-        self.pages_per_partition = int(options.get("pages_per_partition", 8))
-        self.max_partitions = int(options.get("max_partitions", 64))
+        self.lists = options.get("lists", "").split("\n")
         self.transport = options.get("transport", "http")
 
-    def _session(self):
-        t = make_transport(self.transport)
-        return t, t.login(self.base_url, self.email, self.password)
-
     def partitions(self):
-        t, token = self._session()
-        url = page_url(self.base_url, self.resource, 1, self.params)
-        first = _checked(*t.get(url, token), url)
-        count, size = first.get("count"), len(first["results"])
-        if not isinstance(count, int) or size == 0:
-            return [PageRange(1, 1, True)]
-        pages = max(1, math.ceil(count / size))
-        per = max(self.pages_per_partition, math.ceil(pages / self.max_partitions))
-        # The count is an estimate, so the last range reads on while pages are linked.
-        return [PageRange(p, min(p + per - 1, pages), p + per > pages) for p in range(1, pages + 1, per)]
-
-    def read(self, partition: PageRange):
-        t, token = self._session()
-        page, url = partition.first, page_url(self.base_url, self.resource, partition.first, self.params)
+        return [PageList(params) for params in self.lists]
+
+    def read(self, partition: PageList):
+        t = make_transport(self.transport)
+        token = t.login(self.base_url, self.email, self.password)
+        url, read = list_url(self.base_url, self.resource, self.params, partition.value), set()
         while url:
+            if url in read:
+                raise ApiError(f"a next link leads back to {url}")
+            read.add(url)
             status, body = t.get(url, token)
-            linked = _checked(status, body, url).get("next")
-            yield (page, url, status, body)
-            page += 1
-            if page <= partition.last:
-                url = page_url(self.base_url, self.resource, page, self.params)
-            else:
-                url = linked if partition.is_open else None
+            following = _checked(status, body, url).get("next")
+            yield (partition.value, len(read), url, status, body)
+            url = following
 
 
 class TrackerApiDataSource(DataSource):

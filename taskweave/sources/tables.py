@@ -37,3 +37,7 @@ def snapshot_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def api_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "api_pages", schemas.API_PAGES)
+
+
+def api_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "api_responses", schemas.API_RESPONSES)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class SharedFolderMissing(RuntimeError):
@@ -36,3 +36,10 @@ def new_run_folder(spark: SparkSession, kind: str) -> str:
 
 def new_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, kind: str) -> DataFrame:
+    """`df` written to a fresh run folder and read back, so it is computed once and survives lost executors."""
+    path = new_run_folder(df.sparkSession, kind)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

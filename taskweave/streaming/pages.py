@@ -123,10 +123,12 @@ class PageStage:
         ones) that shares a `scope` key with the batch: by default the extract
         shards it touched, or e.g. whole run days for day-level decisions."""
         scope = scope or P.EXTRACT_KEY
-        fresh = batch.dropDuplicates(["fetch_id"])
-        self.pages.write(fresh, batch_id)
-        touched = fresh.select(*scope).distinct()
-        return self.pages.upto(batch_id).drop("batch_id").join(touched, scope, "left_semi")
+        self.pages.write(batch.dropDuplicates(["fetch_id"]), batch_id)
+        staged = self.pages.upto(batch_id)
+        touched = staged.where(F.col("batch_id") == batch_id).select(*scope).distinct()
+        # Staged pages lie in a folder for each run day, so naming the days limits the scan to theirs.
+        days = [r["run_date"] for r in touched.select("run_date").distinct().collect()]
+        return staged.where(F.col("run_date").isin(days)).drop("batch_id").join(touched, scope, "left_semi")
 
 
 class PageLanding:
@@ -167,15 +169,25 @@ def land_pages_continuously(spark: SparkSession, stream: DataFrame, workdir: str
     return landing.landed()
 
 
+_SYNCED_DAYS = T.StructType(
+    [T.StructField("run_date", T.DateType()), T.StructField("attempts", T.LongType()), T.StructField("batch_id", T.LongType())]
+)
+_STORED_BEFORE = T.StructType(schemas.DAILY_SNAPSHOT.fields + [T.StructField("batch_id", T.LongType())])
+
+
 class ContinuousSync:
-    """Loads each run day as soon as every shard's task extract is complete.
-
-    Per micro-batch: stage fetches, find run days whose task shards are all
-    complete and whose chosen attempts differ from what was loaded before,
-    land those days (dynamic partition overwrite), replace their snapshot
-    days in one write, and replace the current-state table with the newest
-    loaded day.  The ledger records the attempts loaded per day, so a
-    restart never loads the same extract twice.
+    """Keeps each run day loaded for as long as every shard's task extract is complete.
+
+    Per micro-batch: stage the fetches and judge the run days they touch.  A day that has
+    become complete, or is complete with other attempts than before, is landed and replaces
+    its snapshot day; a complete day without records leaves none.  A day that is no longer
+    complete, because a further shard has turned up, gets back the snapshot rows that were
+    stored before its first load.  The current-state table holds the newest loaded day.
+
+    The ledger has the digest of the attempts loaded per day (null once taken back), so a
+    restart never loads the same extract twice.  Stored rows are put aside, and marked as
+    saved, before anything of the day is replaced; a replayed batch keeps the first copy.
+    What the driver holds is one value a run day.
     """
 
     def __init__(self, spark: SparkSession, warehouse: Warehouse, workdir: str):
@@ -183,11 +195,45 @@ class ContinuousSync:
         self.warehouse = warehouse
         self.landing_root = f"{workdir}/landed/tasks"
         self.stage = PageStage(spark, workdir)
-
-    def _landed_schema(self) -> T.StructType:
-        return T.StructType(
-            [T.StructField("landed_at", T.TimestampType())] + schemas.TASK_RECORD.fields + [T.StructField("run_date", T.DateType())]
+        self.ledger = _BatchStore(spark, f"{workdir}/synced_days", _SYNCED_DAYS)
+        self.stored_before = _BatchStore(spark, f"{workdir}/stored_before", _STORED_BEFORE)
+        self.saved = _BatchStore(spark, f"{workdir}/saved_days", _SYNCED_DAYS)
+
+    def _landed(self) -> DataFrame:
+        fields = [T.StructField("landed_at", T.TimestampType())] + schemas.TASK_RECORD.fields + [T.StructField("run_date", T.DateType())]
+        return self.spark.read.schema(T.StructType(fields)).parquet(self.landing_root)
+
+    def _days(self, days: dict) -> DataFrame:
+        return self.spark.createDataFrame([(d, a) for d, a in days.items()], "run_date date, attempts long")
+
+    def _keep_stored(self, days: set, batch_id: int) -> None:
+        """Put aside the snapshot rows of days that are replaced for the first time."""
+        new = days - {r["run_date"] for r in self.saved.upto(batch_id).collect()}
+        if new:
+            self.stored_before.write(self.warehouse.snapshots().where(F.col("snapshot_date").isin(list(new))), batch_id)
+            self.saved.write(self._days(dict.fromkeys(new)), batch_id)
+
+    def _load(self, pages: DataFrame, chosen: DataFrame, empty: set, days: set) -> None:
+        kept = pages.join(small_side(chosen.where(F.col("run_date").isin(list(days))).select(*P.ATTEMPT_KEY)), P.ATTEMPT_KEY, "left_semi")
+        records = P.classify(P.distinct_fetches(kept), schemas.TASK_RECORD).select(
+            "run_date", F.posexplode("_env.results").alias("_pos", "record")
+        ).select(
+            F.current_timestamp().alias("landed_at"),
+            *[F.col("record").getField(f.name).alias(f.name) for f in schemas.TASK_RECORD.fields],
+            "run_date",
         )
+        self.warehouse.check_raw_tasks(flatten_tasks(records), SYNC_REQUIRED)
+        records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(self.landing_root)
+        for day in empty:
+            records.drop("run_date").limit(0).write.mode("overwrite").parquet(f"{self.landing_root}/run_date={day.isoformat()}")
+            self.warehouse.drop_snapshot_day(day)
+        self.warehouse.replace_snapshot_days(snapshot_by_run_date(self._landed().where(F.col("run_date").isin(list(days)))))
+
+    def _restore(self, days: set) -> None:
+        for day in days:
+            self.warehouse.drop_snapshot_day(day)
+        rows = self.stored_before.upto(1 << 62).where(F.col("snapshot_date").isin(list(days)))
+        self.warehouse.replace_snapshot_days(rows.drop("batch_id"))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         # A day is loadable only when all of its shards are complete, so every
@@ -195,39 +241,28 @@ class ContinuousSync:
         staged = self.stage.stage(batch.where(F.col("resource") == "tasks"), batch_id, ["run_date", "resource"])
         summary = P.attempt_summary(P.fetch_metadata(staged))
         chosen = P.complete_attempts(summary)
-        shards = summary.select(*P.EXTRACT_KEY).distinct()
-        per_day = shards.join(chosen.select(*P.EXTRACT_KEY, "attempt"), P.EXTRACT_KEY, "left").groupBy("run_date").agg(
-            F.count(F.lit(1)).alias("_shards"), F.count("attempt").alias("_complete")
-        )
-        loadable = per_day.where(F.col("_shards") == F.col("_complete")).select("run_date")
-        candidate = chosen.join(loadable, "run_date", "left_semi").select(*P.ATTEMPT_KEY)
-        before = self.stage.ledger.before(batch_id).drop("batch_id")
-        changed_days = candidate.join(before, P.ATTEMPT_KEY, "left_anti").select("run_date").distinct()
-        to_load = candidate.join(changed_days, "run_date", "left_semi")
-        days = sorted(r["run_date"] for r in changed_days.collect())
-        if days:
-            kept = staged.join(small_side(to_load), P.ATTEMPT_KEY, "left_semi")
-            pages = P.classify(P.distinct_fetches(kept), schemas.TASK_RECORD)
-            records = pages.select("run_date", F.posexplode("_env.results").alias("_pos", "record")).select(
-                F.current_timestamp().alias("landed_at"),
-                *[F.col("record").getField(f.name).alias(f.name) for f in schemas.TASK_RECORD.fields],
-                "run_date",
-            )
-            flat_check = flatten_tasks(records)
-            self.warehouse.check_raw_tasks(flat_check, SYNC_REQUIRED)
-            records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(
-                self.landing_root
-            )
-            landed = self.spark.read.schema(self._landed_schema()).parquet(self.landing_root)
-            fresh = landed.where(F.col("run_date").isin(days))
+        judged = summary.select(*P.EXTRACT_KEY).distinct().join(chosen, P.EXTRACT_KEY, "left").groupBy("run_date").agg(
+            (F.count(F.lit(1)) == F.count("attempt")).alias("complete"),
+            F.bit_xor(F.xxhash64("shard", "attempt")).alias("attempts"),
+            F.sum("records").alias("records"),
+        ).collect()
+        newest = self.ledger.before(batch_id).groupBy("run_date").agg(F.max_by("attempts", "batch_id").alias("attempts"))
+        before = {r["run_date"]: r["attempts"] for r in newest.collect() if r["attempts"] is not None}
+        loads = {r["run_date"]: r["attempts"] for r in judged if r["complete"] and before.get(r["run_date"]) != r["attempts"]}
+        ended = {r["run_date"] for r in judged if not r["complete"]} & before.keys()
+        if loads or ended:
             self.warehouse.ensure_tables()
-            self.warehouse.replace_snapshot_days(snapshot_by_run_date(fresh))
-            newest_loaded = before.agg(F.max("run_date")).first()[0]
-            if newest_loaded is None or days[-1] >= newest_loaded:
-                latest = landed.where(F.col("run_date") == F.lit(days[-1]))
-                self.warehouse.replace_raw_tasks(flatten_tasks(latest), SYNC_REQUIRED)
-            log.info("continuous sync loaded %s", days)
-        self.stage.ledger.write(to_load, batch_id)
+        if loads:
+            self._keep_stored(set(loads), batch_id)
+            self._load(staged, chosen, {r["run_date"] for r in judged if r["run_date"] in loads and not r["records"]}, set(loads))
+        if ended:
+            self._restore(ended)
+        last = max((before.keys() | loads.keys()) - ended, default=None)
+        if last in loads or (ended and max(ended) >= max(before)):
+            self.warehouse.replace_raw_tasks(flatten_tasks(self._landed().where(F.col("run_date") == F.lit(last))), SYNC_REQUIRED)
+        if loads or ended:
+            log.info("continuous sync loaded %s and took back %s", sorted(loads), sorted(ended))
+        self.ledger.write(self._days(loads | dict.fromkeys(ended)), batch_id)
 
 
 def sync_continuously(spark: SparkSession, stream: DataFrame, warehouse: Warehouse, workdir: str) -> DataFrame:

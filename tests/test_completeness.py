@@ -44,8 +44,8 @@ def test_rest_scan_reads_on_when_the_count_is_too_low(monkeypatch):
             return 200, json.dumps({"count": 2, "next": f"http://api/tasks/?page={number + 1}" if number < 5 else None, "results": [{"id": number}]})
 
     monkeypatch.setattr("taskweave.sources.rest.make_transport", lambda spec: Pages())
-    reader = TrackerApiReader({"base_url": "http://api", "pages_per_partition": "1"})
-    assert [row[0] for part in reader.partitions() for row in reader.read(part)] == [1, 2, 3, 4, 5]
+    reader = TrackerApiReader({"base_url": "http://api"})
+    assert [row[1] for part in reader.partitions() for row in reader.read(part)] == [1, 2, 3, 4, 5]
 
 
 def test_status_grid_and_pivot_take_any_statuses(spark):

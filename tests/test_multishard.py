@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from taskweave import schemas, storage
 from taskweave.plans import landing
@@ -115,6 +116,48 @@ def test_continuous_sync_loads_a_day_once_when_its_last_shard_completes(spark):
     assert sorted(r[0] for r in spark_rows(wh.raw_tasks())) == [1, 2, 3, 10, 11]
 
 
+def test_continuous_sync_gives_stored_rows_back_and_clears_days_without_records(spark):
+    from taskweave.streaming.pages import sync_continuously
+    from taskweave.streaming.sources import page_log_stream
+
+    run = storage.new_run_folder(spark, "test_continuous")
+    wh = Warehouse(spark, storage.new_name("t"), run)
+    earlier = D - dt.timedelta(days=1)
+    stored = [(day, 7, "Seven", 1, "old@example.com", status, n, 0) for day, status, n in [(D, "todo", 40), (D, "done", 2), (earlier, "todo", 30)]]
+    wh.append_snapshots(spark.createDataFrame(stored, schemas.DAILY_SNAPSHOT))
+
+    def after(log):
+        log.write.mode("append").parquet(f"{run}/inbox")
+        rows = sync_continuously(spark, page_log_stream(spark, f"{run}/inbox", file_glob="*.parquet"), wh, run).collect()
+        return {(r["snapshot_date"], r["status"], r["task_count"]) for r in rows}, sorted(r[0] for r in spark_rows(wh.raw_tasks()))
+
+    def on_earlier_day(log):
+        return log.selectExpr("fetch_id + 100000 as fetch_id", f"date'{earlier}' as run_date", *log.columns[2:])
+
+    others = {(earlier, "todo", 30)}
+    assert after(_log(spark, GOOD[:2])) == ({(D, "todo", 1), (D, "done", 1)} | others | {(D, "todo", 1)}, [1, 2, 3])
+    # A complete day without records leaves no rows; it is not the newest day.
+    assert after(on_earlier_day(_log(spark, [(0, 1, 1, 200, _page([], None))]))) == ({(D, "todo", 1), (D, "done", 1)}, [1, 2, 3])
+    # A second shard turns up, not complete: the day gets its stored rows back.
+    assert after(_log(spark, GOOD[2:4])) == ({(D, "todo", 40), (D, "done", 2)}, [])
+    # Its retry completes the day again.
+    snapshot, tasks = after(_log(spark, GOOD[4:]))
+    assert tasks == [1, 2, 3, 10, 11] and snapshot == {(D, "todo", 3), (D, "todo", 1), (D, "done", 1)}
+
+
+def test_staged_pages_are_read_for_the_touched_days_only(spark):
+    from taskweave.streaming.pages import PageStage
+    from tests.test_plans import plan_text
+
+    stage = PageStage(spark, storage.new_run_folder(spark, "test_stage"))
+    other_day = _log(spark, GOOD).withColumn("run_date", F.lit(D - dt.timedelta(days=9))).withColumn("fetch_id", F.col("fetch_id") + 5000)
+    stage.stage(other_day, 0)
+    staged = stage.stage(_log(spark, GOOD[:1]), 1)
+    assert [r["run_date"] for r in staged.collect()] == [D]
+    partition_filters = [line for line in plan_text(staged).splitlines() if "PartitionFilters" in line]
+    assert any("run_date" in line and str(D) in line for line in partition_filters)
+
+
 def test_page_landing_releases_an_attempt_only_when_complete(spark):
     from taskweave.streaming.pages import land_pages_continuously
     from taskweave.streaming.sources import page_log_stream
