@@ -9,7 +9,7 @@ ascending by code point, which is Spark's binary string order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taskweave.conventions import ALL_PROJECTS_LABEL, ALL_PROJECTS_VALUE
@@ -40,16 +40,13 @@ def distinct_labels(tasks: DataFrame) -> DataFrame:
 def project_options(tasks: DataFrame) -> DataFrame:
     """Filter choices: `All projects` at position 0, then each label in order.
 
-    The numbering window runs over the distinct labels only (one row per
-    project name), never over task rows.
+    The distinct labels are sorted by range and numbered where they lie, each partition
+    starting behind those before it, so no task sees all of them.
     """
     spark = tasks.sparkSession
-    labels = tasks.select(project_label("project").alias("label")).distinct()
-    numbered = labels.select(
-        F.row_number().over(Window.orderBy("label")).alias("position"),
-        F.col("label"),
-        F.col("label").alias("value"),
-    )
+    labels = tasks.select(project_label("project").alias("label")).distinct().orderBy("label")
+    places = labels.rdd.zipWithIndex().map(lambda row: (row[1] + 1, row[0][0], row[0][0]))
+    numbered = spark.createDataFrame(places, "position long, label string, value string")
     first = spark.createDataFrame(
         [(0, ALL_PROJECTS_LABEL, ALL_PROJECTS_VALUE)], "position int, label string, value string"
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taskweave.operators import history
+from taskweave.operators import durations, history
 from taskweave.sources import tables
 
 
@@ -56,6 +56,18 @@ def completion_lag_by_project(spark: SparkSession, tables_dir: str) -> DataFrame
     return history.completion_lag_by_project(tables.landed_tasks(spark, tables_dir))
 
 
+def completion_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return durations.completion_survival(tables.landed_tasks(spark, tables_dir))
+
+
+def time_in_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return durations.time_in_status(tables.landed_tasks(spark, tables_dir))
+
+
+def backlog_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return durations.backlog_forecast(tables.landed_tasks(spark, tables_dir))
+
+
 def overdue_risk_model(spark: SparkSession, tables_dir: str, horizon: int = 7) -> DataFrame:
     """Risk that each open task of the latest landed day becomes overdue
     within `horizon` days, from a model fitted on the earlier days."""
