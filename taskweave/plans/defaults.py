@@ -17,3 +17,5 @@ RELOAD_DAY = dt.date(2026, 6, 2)
 DROP_DAY = dt.date(2026, 6, 1)
 # Project label selected by the project filter report.
 FILTER_LABEL = "Support Inbox"
+# Owners whose email and name are erased.
+ERASED_OWNERS = (2, 3)

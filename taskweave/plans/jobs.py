@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from taskweave import storage
 from taskweave.functions.temporal import due_date_sql
 from taskweave.operators.snapshot import daily_task_snapshot, flatten_tasks, on_day
-from taskweave.plans import landing
+from taskweave.plans import erasure, landing
 from taskweave.plans.export import JdbcTarget, export_raw_tasks, export_snapshot_days
-from taskweave.plans.defaults import DROP_DAY, RELOAD_DAY, REPORT_DAY, SYNC_DAY
+from taskweave.plans.defaults import DROP_DAY, ERASED_OWNERS, RELOAD_DAY, REPORT_DAY, SYNC_DAY
 from taskweave.plans.sync import DailySync, SyncInterrupted, backfill_snapshots
 from taskweave.plans.warehouse import LoadRejected, Warehouse
 from taskweave.sources import pages as P
@@ -103,6 +103,15 @@ def daily_sync_rerun(spark: SparkSession, tables_dir: str, day: dt.date = SYNC_D
     return wh.snapshots()
 
 
+def erase_owner_data(spark: SparkSession, tables_dir: str, owners: tuple[int, ...] = ERASED_OWNERS) -> DataFrame:
+    """Erase owners' emails and names from a store that holds the folder's tables; returns the snapshot table after it."""
+    wh, run = seeded_warehouse(spark, tables_dir, "erase_owner_data")
+    for name, schema in erasure.STORED.items():
+        tables.read_table(spark, tables_dir, name, schema).write.partitionBy("run_date").parquet(tables.table_path(run, name))
+    erasure.erase_owners(wh, run, list(owners))
+    return wh.snapshots()
+
+
 def warehouse_export(spark: SparkSession, tables_dir: str, day: dt.date = REPORT_DAY) -> DataFrame:
     """Export the current tasks of `day` and every stored snapshot day into a
     SQL warehouse over JDBC, twice (a rerun must not double a day), and read
