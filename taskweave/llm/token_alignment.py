@@ -35,7 +35,7 @@ SPACE = "▁"  # stands for a space in the pieces of B
 JOINED_CHARACTERS = 20_000
 # What a task keeps in memory: the characters of one block, and the chunks whose tokens are known.
 BLOCK_CHARACTERS = 1_000_000
-KNOWN_CHUNKS = 250_000
+KNOWN_CHUNKS = 600_000
 ALIGNED = (
     "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, "
     "block long, places array<int>, times array<int>, held array<struct<a: int, b: int, docs: int>>"
