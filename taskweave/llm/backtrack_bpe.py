@@ -33,7 +33,7 @@ from taskweave.llm.chunk_table import ChunkTable, joined_lists, list_column, spa
 NEVER = 1 << 40
 PAIR_SLOTS = 1 << 20
 # Texts are encoded in groups of this many characters.
-GROUP_CHARACTERS = 4_000_000
+GROUP_CHARACTERS = 2_000_000
 
 
 def default_tokenizer() -> str:
