@@ -382,6 +382,35 @@ def daily_flow_by_project(tasks: DataFrame) -> DataFrame:
     )
 
 
+def overdue_change_breakdown(tasks: DataFrame) -> DataFrame:
+    """Per landed day but the first, why the overdue total differs from the landed day before.
+
+    Newly overdue tasks were `added`, `reopened`, `fell_due` with the due date they had, or
+    were `redated_in` by a new one; the others are `gone`, `closed` or `redated_out`.  Each
+    task gives a day at most one reason, and a task that vanishes gives its next day one.
+    """
+    newest = tasks.groupBy("run_date", "id").agg(F.max(F.struct(instant_of("updated_at").alias("at"), "status", "due_date")).alias("r"))
+    days = newest.select("run_date", "id", "r.status", due_date_of("r.due_date").alias("due")).join(F.broadcast(run_day_index(tasks)), "run_date")
+    days = days.withColumn("open", is_open("status")).withColumn("overdue", F.coalesce(F.col("open") & (F.col("due") < F.col("run_date")), F.lit(False)))
+    d = _with_previous(days, "open", "due", "overdue").withColumn("_nxt", F.lead("day_idx").over(_by_id()))
+    was, now, nxt = F.coalesce("prev_overdue", F.lit(False)), F.col("overdue"), F.col("_nxt")
+    reason = F.when(now & ~was, (
+        F.when(~F.col("_had_prev"), "added").when(~F.col("prev_open"), "reopened").when(F.col("prev_due").eqNullSafe(F.col("due")), "fell_due").otherwise("redated_in")
+    )).when(was & ~now, F.when(~F.col("open"), "closed").otherwise("redated_out"))
+    vanished = now & (F.col("run_date") < F.col("last_day")) & (nxt.isNull() | (nxt != F.col("day_idx") + 1))
+    own = F.struct(F.col("run_date").alias("day"), reason.alias("reason"), was.cast("int").alias("before"), now.cast("int").alias("after"))
+    gone = F.when(vanished, F.struct(F.col("next_day").alias("day"), F.lit("gone").alias("reason"), F.lit(1).alias("before"), F.lit(0).alias("after")))
+    parts = d.select(F.explode(F.array(own, gone)).alias("x")).where("x is not null").select("x.*")
+    total = lambda name: F.sum(name).cast("long")
+    per_day = parts.groupBy(F.col("day").alias("run_date")).agg(
+        total("before").alias("overdue_before"),
+        *[F.count_if(F.col("reason") == r).alias(r) for r in ("added", "reopened", "fell_due", "redated_in", "gone", "closed", "redated_out")],
+        total("after").alias("overdue_after"),
+    )
+    first = run_day_index(tasks).where("day_idx = 1").select("run_date")
+    return per_day.join(F.broadcast(first), "run_date", "left_anti")
+
+
 def reopened_tasks(tasks: DataFrame) -> DataFrame:
     """Ids seen done on one day and not done on a later one: the earliest such
     done day, the first not-done day after it and the status then."""
@@ -568,3 +597,22 @@ SELECT id, min(run_date) AS valid_from, max(run_date) AS valid_to, any_value(sta
        any_value(date_trunc('second', ts)) AS updated_at
 FROM s GROUP BY id, span
 """
+
+OVERDUE_CHANGE_BREAKDOWN_SQL = f"""
+WITH n AS (SELECT run_date, id, status, {due_date_sql('due_date')} AS due FROM landed_tasks
+           QUALIFY row_number() OVER (PARTITION BY run_date, id ORDER BY {instant_sql('updated_at')} DESC NULLS LAST,
+                                      status DESC NULLS LAST, due_date DESC NULLS LAST) = 1),
+o AS (SELECT *, coalesce(status <> 'done', false) AS open, coalesce(status <> 'done' AND due < run_date, false) AS overdue FROM n),
+d AS (SELECT run_date AS r, lag(run_date) OVER (ORDER BY run_date) AS p FROM (SELECT DISTINCT run_date FROM landed_tasks)),
+k AS (SELECT r, p, id FROM d JOIN o ON o.run_date IN (r, p) WHERE p IS NOT NULL GROUP BY r, p, id),
+x AS (SELECT k.r, a.id IS NOT NULL AS here, b.id IS NOT NULL AS there, coalesce(a.overdue, false) AS now, coalesce(b.overdue, false) AS was,
+             a.open AS open_now, b.open AS open_then, a.due IS NOT DISTINCT FROM b.due AS same_due
+      FROM k LEFT JOIN o a ON a.run_date = k.r AND a.id = k.id LEFT JOIN o b ON b.run_date = k.p AND b.id = k.id)
+SELECT r AS run_date, count(*) FILTER (was) AS overdue_before,
+       count(*) FILTER (now AND NOT was AND NOT there) AS added, count(*) FILTER (now AND NOT was AND there AND NOT open_then) AS reopened,
+       count(*) FILTER (now AND NOT was AND there AND open_then AND same_due) AS fell_due,
+       count(*) FILTER (now AND NOT was AND there AND open_then AND NOT same_due) AS redated_in,
+       count(*) FILTER (was AND NOT now AND NOT here) AS gone, count(*) FILTER (was AND NOT now AND here AND NOT open_now) AS closed,
+       count(*) FILTER (was AND NOT now AND here AND open_now) AS redated_out, count(*) FILTER (now) AS overdue_after
+FROM x GROUP BY r
+"""

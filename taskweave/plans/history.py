@@ -56,6 +56,10 @@ def completion_lag_by_project(spark: SparkSession, tables_dir: str) -> DataFrame
     return history.completion_lag_by_project(tables.landed_tasks(spark, tables_dir))
 
 
+def overdue_change_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.overdue_change_breakdown(tables.landed_tasks(spark, tables_dir))
+
+
 def completion_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
     return durations.completion_survival(tables.landed_tasks(spark, tables_dir))
 

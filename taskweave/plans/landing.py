@@ -55,10 +55,14 @@ def land_tasks(spark: SparkSession, pages: DataFrame, landing_root: str, day: dt
     """Validate completeness, write the day's landed task extract, return it."""
     d = as_date(day)
     require_complete(pages, "tasks", d)
-    extract = task_extract(pages, d).drop("run_date").withColumn("landed_at", F.current_timestamp())
-    extract.select("landed_at", *[f.name for f in schemas.TASK_RECORD.fields]).write.mode("overwrite").parquet(
-        day_path(landing_root, "tasks", d)
-    )
+    return land_extract(spark, task_extract(pages, d), landing_root, d)
+
+
+def land_extract(spark: SparkSession, extract: DataFrame, landing_root: str, day: dt.date | str) -> DataFrame:
+    """Make the typed records of `extract` the landed day, replacing an earlier landing."""
+    d = as_date(day)
+    stamped = extract.withColumn("landed_at", F.current_timestamp())
+    stamped.select("landed_at", *schemas.TASK_RECORD.fieldNames()).write.mode("overwrite").parquet(day_path(landing_root, "tasks", d))
     return read_landed_tasks(spark, landing_root, d)
 
 

@@ -9,6 +9,7 @@ import numpy as np
 
 from taskweave import schemas
 from taskweave.operators import durations, reports
+from taskweave.operators import history as operators_history
 from taskweave.plans import history, reporting
 from taskweave.plans.defaults import REPORT_DAY
 from tests.compare import assert_same_rows, spark_rows
@@ -28,6 +29,7 @@ def _tasks(spark, rows):
 
 def test_recorded_history_matches_sql(spark, tables_dir, duck):
     assert_same_rows(history.completion_survival(spark, tables_dir), duck, durations.COMPLETION_SURVIVAL_SQL)
+    assert_same_rows(history.overdue_change_breakdown(spark, tables_dir), duck, operators_history.OVERDUE_CHANGE_BREAKDOWN_SQL)
     assert_same_rows(history.time_in_status(spark, tables_dir), duck, durations.TIME_IN_STATUS_SQL)
 
 

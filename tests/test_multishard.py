@@ -90,6 +90,27 @@ def test_sync_loads_all_shards_and_rejects_bad_owner(spark):
     assert sorted(r[0] for r in spark_rows(wh.raw_tasks())) == [1, 2, 3, 10, 11]
 
 
+def test_a_write_that_breaks_off_leaves_the_stored_day(spark):
+    run = storage.new_run_folder(spark, "test_multishard")
+    wh = Warehouse(spark, storage.new_name("t"), run)
+    day = spark.range(200).selectExpr(
+        f"date'{D}' as snapshot_date", "id as project_id", "'p' as project_name", "1L as owner_id", "'u' as owner_email", "'todo' as status", "1L as task_count", "0L as overdue_count"
+    )
+    wh.append_snapshots(day)
+    wh.replace_raw_tasks(spark.createDataFrame([], schemas.RAW_TASKS))
+    # The last rows fail while they are written, when others are written already.
+    broken = day.withColumn("task_count", F.expr("if(project_id > 190, raise_error('lost'), 7L)"))
+    with pytest.raises(Exception, match="lost"):
+        wh.replace_snapshot_day(broken, D, reject_nulls=False)
+    assert [tuple(r) for r in wh.snapshots().groupBy("task_count").count().collect()] == [(1, 200)]
+    tasks = spark.range(200).selectExpr("id", "if(id > 190, raise_error('lost'), 't') as title")
+    with pytest.raises(Exception, match="lost"):
+        wh.replace_raw_tasks(tasks, ["id"])
+    assert wh.raw_tasks().count() == 0
+    wh.replace_snapshot_day(day.withColumn("task_count", F.lit(7)), D)
+    assert [tuple(r) for r in wh.snapshots().groupBy("task_count").count().collect()] == [(7, 200)]
+
+
 def test_continuous_sync_loads_a_day_once_when_its_last_shard_completes(spark):
     from taskweave.streaming.pages import sync_continuously
     from taskweave.streaming.sources import page_log_stream
