@@ -158,7 +158,7 @@ WITH n AS (SELECT run_date, id, lower(trim(status, ' ')) AS status, project.id A
 d AS (SELECT run_date, row_number() OVER (ORDER BY run_date) AS day FROM (SELECT DISTINCT run_date FROM landed_tasks)),
 x AS (SELECT n.*, day FROM n JOIN d USING (run_date)),
 g AS (SELECT *, day - row_number() OVER (PARTITION BY id, status ORDER BY day) AS run FROM x),
-s AS (SELECT id, status, min(day) AS first_day, max(day) AS last_day, min(run_date) AS start, arg_min(project, day) AS project FROM g GROUP BY id, status, run),
+s AS (SELECT id, status, min(day) AS first_day, max(day) AS last_day, min(run_date) AS start, first(project ORDER BY day) AS project FROM g GROUP BY id, status, run),
 t AS (SELECT coalesce(s.project, 0) AS project_id, s.status, x.run_date - s.start AS days
       FROM s JOIN x ON x.id = s.id AND x.day = s.last_day + 1 WHERE s.first_day > 1)
 SELECT project_id, status, count(*) AS stays, avg(days) AS avg_days,
