@@ -4,7 +4,8 @@ The distinct vectors are dealt to shards by hash.  Each shard starts from a rand
 Greedy searches through it propose neighbours for every vector, and pruning keeps a
 neighbour only if none kept before is much closer to it, so edges point in different
 directions and some lead far.  Repeating this with the better graph converges quickly.
-A beam search answers each query in every shard, and the shards' answers are merged.
+A beam search answers each query in every shard, and the shards' answers are merged.  The
+searches compare in single precision, so the whole beam is measured again in double.
 """
 
 from __future__ import annotations
@@ -139,9 +140,11 @@ def _search_shards(neighbours: int):
                 points, found = vectors.astype(np.float32), []
                 for at in range(0, len(queries), SEARCH_BATCH):
                     part = queries[at : at + SEARCH_BATCH]
-                    ends = beam_search(points, graph, part.astype(np.float32), QUERY_BEAM)[:, : 2 * neighbours]
-                    scores = np.sqrt(((vectors[ends] - part[:, None]) ** 2).sum(axis=2))
-                    found += ((query_ids[at + q], i, float(scores[q, k])) for q, own in enumerate(ends) for k, end in enumerate(own) if end >= 0 for i in vec_ids[end])
+                    ends = beam_search(points, graph, part.astype(np.float32), QUERY_BEAM)
+                    scores = np.where(ends < 0, np.inf, np.sqrt(((vectors[ends] - part[:, None]) ** 2).sum(axis=2)))
+                    last = np.sort(scores, axis=1)[:, : neighbours + 1][:, -1:]  # the query itself may be one of them
+                    for q, k in np.argwhere((scores <= last) & (ends >= 0)):
+                        found += ((query_ids[at + q], i, float(scores[q, k])) for i in vec_ids[ends[q, k]])
                 columns = zip(*found) if found else [[]] * 3
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))], names=names)
 

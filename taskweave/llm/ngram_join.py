@@ -27,7 +27,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taskweave.llm.components import connected_components
@@ -39,9 +39,13 @@ PERCENT = 80
 # Shingles are counted in this many buckets, in slices of equal length.
 BUCKET_BITS = 19
 SLICES = 64
+# Marks an entry that is a link between two small sets.
+LINK = -1
 # The size of the bitmap that picks texts to compare, and of the parts that it is gathered in.
 WANTED_BITS = 1 << 26
 BITMAP_BITS = 1 << 15
+# A list of more sets than this is dealt to several tasks.
+SETS_IN_TASK = 10_000
 # How often groups are merged through hubs before the remaining pairs are compared.
 HUB_ROUNDS = 2
 
@@ -72,13 +76,15 @@ def _measure(width: int):
                 sizes += map(len, sets)
                 nodes += (node_of(s) if len(s) else None for s in sets)
                 counts += np.bincount(_buckets(np.concatenate(sets)), minlength=len(counts))
-            yield measured_rows(batch.column("doc_id"), sizes, nodes, [None] * len(sizes), [None] * len(sizes))
+            none = [None] * len(sizes)
+            yield measured_rows(batch.column("doc_id"), batch.column("text_hash"), sizes, nodes, none, none)
         none = [None] * SLICES
-        yield measured_rows(none, none, none, range(SLICES), [part.tobytes() for part in np.split(counts, SLICES)])
+        yield measured_rows(none, none, none, none, range(SLICES), [part.tobytes() for part in np.split(counts, SLICES)])
 
     def measured_rows(*columns) -> pa.RecordBatch:
-        types = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
-        return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=["doc_id", "n_shingles", "node", "slice", "counts"])
+        types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
+        names = ["doc_id", "text_hash", "n_shingles", "node", "slice", "counts"]
+        return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
     return run
 
@@ -145,10 +151,12 @@ def _entries(counts: np.ndarray, boundary: int, width: int, percent: int):
 
     Sets little smaller than the boundary have both, as their partners may lie on either
     side.  `smaller` marks a subset key; `rest` says how many shingles follow in the
-    common order, the listed one included.
+    common order, the listed one included.  `part` splits the lists of very frequent
+    shingles; it is 0 for all others.
     """
-    names = ["key", "node", "n", "rest", "smaller"]
-    types = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32())
+    names = ["key", "node", "n", "rest", "smaller", "part"]
+    types = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int32())
+    splits = np.maximum(counts - 2 * counts.sum() // len(counts), 0) // SETS_IN_TASK
 
     def of_set(shingles: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
         n = len(shingles)
@@ -173,12 +181,44 @@ def _entries(counts: np.ndarray, boundary: int, width: int, percent: int):
                 if found:
                     keys, nodes, sizes, rest, smaller = zip(*found)
                     lengths = [len(k) for k in keys]
-                    columns = [np.concatenate(keys).view(np.int64), np.repeat(nodes, lengths), np.repeat(sizes, lengths), np.concatenate(rest), np.repeat(smaller, lengths)]
+                    keys, nodes, smaller = np.concatenate(keys), np.repeat(nodes, lengths), np.repeat(smaller, lengths)
+                    sizes, split = np.repeat(sizes, lengths), np.where(smaller == 0, splits[_buckets(keys)], 0)
+                    part = np.where(split > 0, 1 + nodes % (split + 1), 0)
+                    keys, smaller, part = _met_in_block(keys.view(np.int64), nodes, sizes, smaller, part)
+                    columns = [keys, nodes, sizes, np.concatenate(rest), smaller, part]
                     yield pa.record_batch([pa.array(c).cast(t) for c, t in zip(columns, types)], names=names)
 
     return run
 
 
+def _met_in_block(keys: np.ndarray, nodes: np.ndarray, sizes: np.ndarray, smaller: np.ndarray, part: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys, `smaller` and `part` after linking the small sets that already meet among these entries.
+
+    One set stays under each subset key.  The entries of those linked to it become links:
+    `smaller` is LINK and the key is the other node.  So few entries of a subset that very
+    many sets share are left to shuffle.
+    """
+    hubs = np.flatnonzero((smaller > 0) & (sizes == smaller))
+    if not len(hubs):
+        return keys, smaller, part
+    known, first = np.unique(keys[hubs], return_index=True)
+    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    hub = nodes[hubs[first[at]]]
+    met = (smaller > 0) & (known[at] == keys) & (hub != nodes)
+    return np.where(met, hub, keys), np.where(met, LINK, smaller), np.where(met, 1, part)
+
+
+def _shared_lists(entries: DataFrame) -> DataFrame:
+    """The entries under keys that several sets have, each once, after a single shuffle.
+
+    Split lists are long, so they stay whole without a look at their other parts.
+    """
+    own = Window.partitionBy("key", "part").orderBy("node")
+    whole = own.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    seen = entries.withColumns({"low": F.min("node").over(whole), "high": F.max("node").over(whole), "before": F.lag("node").over(own)})
+    return seen.where("(part > 0 or low < high) and (before is null or before <> node)").drop("part", "low", "high", "before")
+
+
 class _Corpus:
     """The texts, and one document for each distinct shingle set."""
 
@@ -244,36 +284,33 @@ def similar_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = P
     doc_id are judged each by its own text.  A group without any doc_id has a null
     component_id.
     """
+    return _groups(docs, width, percent).select("doc_id", "n_shingles", "component_id")
+
+
+def _groups(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """`similar_groups` with each text's hash and its group's node, which is null without words."""
     measured, nodes, groups = _linked_sets(docs, width, percent)
     groups = stored(groups.join(nodes, "node").select("node", "component", "doc_id"), "groups")
     smallest = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    linked = stored(groups.join(smallest, "component").select("node", "component_id"), "groups")
-    alone = nodes.join(linked, "node", "left_anti").select("node", F.col("doc_id").alias("component_id"))
+    linked = stored(groups.join(smallest, "component").select("node", "component_id", "component"), "groups")
+    alone = nodes.join(linked, "node", "left_anti").select("node", F.col("doc_id").alias("component_id"), F.col("node").alias("component"))
     known = stored(linked.unionAll(alone), "groups")
     own = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return measured.join(known, "node", "left").select("doc_id", "n_shingles", own.alias("component_id"))
-
-
-def linked_sets(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """(node, component) of every shingle set in `docs` (see `node_of`) that is similar to another one.
-
-    The groups are those of `similar_groups`, for rows that their doc_id does not tell apart.
-    """
-    return _linked_sets(docs, width, percent)[2]
+    return measured.join(known, "node", "left").select("doc_id", "n_shingles", own.alias("component_id"), "text_hash", "component")
 
 
 def _linked_sets(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Each row's (doc_id, n_shingles, node), each node's smallest doc_id, and the (node, component) of linked nodes."""
+    """Each row's (doc_id, text_hash, n_shingles, node), each node's smallest doc_id, and the (node, component) of linked nodes."""
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    measured = stored(texts.mapInArrow(_measure(width), "doc_id long, n_shingles long, node long, slice int, counts binary"), "shingle_sets")
+    hashed = texts.withColumn("text_hash", F.xxhash64("text"))
+    measured = stored(hashed.mapInArrow(_measure(width), "doc_id long, text_hash long, n_shingles long, node long, slice int, counts binary"), "shingle_sets")
     counts = _shingle_counts(measured)
     boundary = size_boundary(counts, percent)
-    measured = measured.where("slice is null").select("doc_id", "n_shingles", "node")
+    measured = measured.where("slice is null").select("doc_id", "text_hash", "n_shingles", "node")
     nodes = stored(measured.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "nodes")
 
-    entries = stored(texts.mapInArrow(_entries(counts, boundary, width, percent), "key long, node long, n int, rest int, smaller int"), "entries")
-    shared = entries.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    lists = stored(entries.join(shared, "key", "left_semi").distinct(), "lists")
+    entries = texts.mapInArrow(_entries(counts, boundary, width, percent), "key long, node long, n int, rest int, smaller int, part int")
+    lists = stored(_shared_lists(entries), "lists")
     corpus = _Corpus(texts, nodes, width)
     links = _subset_links(lists)
     for _ in range(HUB_ROUNDS):
@@ -287,7 +324,8 @@ def _subset_links(lists: DataFrame) -> DataFrame:
     keys = lists.where("smaller > 0")
     hubs = keys.groupBy("key").agg(F.min(F.struct("n", "node")).alias("hub")).where("hub.n is not null")
     met = keys.join(hubs, "key").where("hub.n = smaller and hub.node <> node")
-    return stored(met.select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct(), "links")
+    links = met.select(F.col("node").alias("a"), F.col("hub.node").alias("b")).unionAll(lists.where(f"smaller = {LINK}").select("node", "key"))
+    return stored(links.distinct(), "links")
 
 
 class _Lists:
@@ -321,10 +359,17 @@ def _links_between_groups(lists: _Lists, corpus: _Corpus, percent: int) -> DataF
     return stored(_similar(stored(pairs.distinct(), "pairs"), corpus, percent), "links")
 
 
-def one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rows of `docs` whose doc_id is its group's component_id, one row each.
+def without_near_copies(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+    """The rows of `docs` without near copies: of each group of `similar_groups` the one with the smallest doc_id.
 
-    Rows without a doc_id cannot be told apart and all stay.
+    Rows that share a doc_id are told apart by their texts, so a different text under the
+    same doc_id stays.  Texts without words have no near copies; repeated rows of them leave
+    one.  Rows without a doc_id cannot be told apart and all stay.
     """
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+    groups = _groups(docs, width, percent).where("doc_id is not null")
+    row = F.struct("doc_id", "text_hash")
+    best = groups.where("component is not null").groupBy("component").agg(F.min(row).alias("row")).select("row.*")
+    best = stored(best.unionAll(groups.where("component is null").select("doc_id", "text_hash")).distinct(), "kept")
+    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long"), F.xxhash64(F.col("text").cast("string")).alias("text_hash"))
+    kept = rows.join(best, ["doc_id", "text_hash"], "left_semi").dropDuplicates(["doc_id", "text_hash"])
+    return kept.select("doc").unionAll(rows.where("doc_id is null").select("doc")).select("doc.*")

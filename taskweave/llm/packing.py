@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 
 from taskweave.llm.byte_bpe import SPLIT_PATTERN, byte_characters
 from taskweave.llm.hashing import blocks, shingle_sets, texts_of
-from taskweave.llm.ngram_join import linked_sets, node_of
+from taskweave.llm.ngram_join import node_of
+from taskweave.llm.signatures import band_keys, clusters
 from taskweave.llm.stored import stored
 
 CAPACITY = 2048
@@ -57,8 +58,7 @@ def token_encoding(definition: str) -> tiktoken.Encoding:
 def measure(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """doc_id, source, n_tokens (with the token that ends a document) and cluster.
 
-    Texts have the same cluster exactly if links between near copies connect them (see
-    `ngram_join.similar_groups`); it is null without words.
+    Near copies share a cluster (see `signatures`); it is null without words.
     """
     with open(tokenizer_path or default_tokenizer(), encoding="utf-8") as file:
         definition = file.read()
@@ -66,13 +66,14 @@ def measure(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = [len(token_encoding(definition).encode_ordinary(t.as_py() or "")) + 1 for t in batch.column("text")]
-            nodes = [node_of(s) if len(s) else None for _, group in blocks(texts_of(batch)) for s in shingle_sets(group)]
-            yield pa.record_batch([batch.column("doc_id"), batch.column("source"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64())], names=["doc_id", "source", "n_tokens", "node"])
+            signed = [(node_of(s), band_keys(s)) if len(s) else (None, None) for _, group in blocks(texts_of(batch)) for s in shingle_sets(group)]
+            nodes, bands = zip(*signed) if signed else ((), ())
+            columns = [batch.column("doc_id"), batch.column("source"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(bands, pa.list_(pa.int64()))]
+            yield pa.record_batch(columns, names=["doc_id", "source", "n_tokens", "node", "bands"])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), F.col("text").cast("string"))
-    measured = rows.mapInArrow(run, "doc_id long, source string, n_tokens long, node long")
-    groups = stored(linked_sets(rows), "groups")
-    return measured.join(groups, "node", "left").select("doc_id", "source", "n_tokens", F.coalesce("component", "node").alias("cluster"))
+    measured = stored(rows.mapInArrow(run, "doc_id long, source string, n_tokens long, node long, bands array<long>"), "signatures")
+    return measured.join(clusters(measured), "node", "left").select("doc_id", "source", "n_tokens", F.coalesce("component", "node").alias("cluster"))
 
 
 def source_bits(sources: list[int | None], tokens: int, capacity: int) -> dict[int | None, int]:

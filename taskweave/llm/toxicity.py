@@ -11,10 +11,12 @@ as its worst passage, and training soon keeps only the worst passages of toxic d
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -196,13 +198,23 @@ def is_held_out(doc_id: Column) -> Column:
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> Model:
-    """Train on up to TRAINING_DOCUMENTS documents of each label that are not held out."""
+    """Train on up to TRAINING_DOCUMENTS documents of each label that are not held out.
+
+    One task trains; only the weights reach the driver.
+    """
     known = labels.where("toxic is not null").where(~is_held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     order = F.xxhash64("doc_id")
     chosen = [known.where(f"toxic = {label}").orderBy(order, "doc_id").limit(TRAINING_DOCUMENTS) for label in (0, 1)]
     rows = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(chosen[0].unionAll(chosen[1])), "doc_id")
-    rows = sorted((r["doc_id"], r["text"] or "", r["toxic"]) for r in rows.collect())
-    return train([text.encode() for _, text, _ in rows], [label for _, _, label in rows])
+    fitted = rows.repartition(1).mapInArrow(_train_rows, "weights binary, bias double").first()
+    return Model(np.frombuffer(fitted["weights"], dtype=np.float32), fitted["bias"]) if fitted else train([], [])
+
+
+def _train_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The model trained on all rows, as one row."""
+    rows = sorted((r["doc_id"], r["text"] or "", r["toxic"]) for batch in batches for r in batch.to_pylist())
+    model = train([text.encode() for _, text, _ in rows], [label for _, _, label in rows])
+    yield pa.record_batch([pa.array([model.weights.astype(np.float32).tobytes()]), pa.array([float(model.bias)])], names=["weights", "bias"])
 
 
 def toxicity_of(model: Model):

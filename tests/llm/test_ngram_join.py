@@ -7,7 +7,8 @@ import re
 
 import pytest
 
-from taskweave.llm.ngram_join import one_per_group, similar_groups
+from taskweave.llm import ngram_join
+from taskweave.llm.ngram_join import similar_groups, without_near_copies
 
 
 def shingles(text: str | None) -> set[tuple[str, ...]]:
@@ -65,10 +66,33 @@ def test_odd_rows(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, node int")
     found = sorted(((r.doc_id, r.n_shingles, r.component_id) for r in similar_groups(docs).collect()), key=str)
     assert found == sorted([(7, 8, 3), (7, 8, 3), (3, 8, 3), (None, 8, 3), (None, 0, None), (9, 0, 9)], key=str)
-    kept = one_per_group(docs, similar_groups(docs)).collect()
+    kept = without_near_copies(docs).collect()
     assert sorted(str(r.doc_id) for r in kept) == ["3", "9", "None", "None"]
 
 
+def test_other_texts_under_a_doc_id_stay(spark):
+    one, two = (" ".join(f"{w}{i}" for i in range(30)) for w in "xy")
+    rows = [(4, one, "a"), (4, two, "b"), (4, two, "b"), (5, two + " end", "c"), (3, one + " end", "d"), (6, "", "e"), (6, " ", "f"), (6, " ", "f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, component string")
+    assert sorted(r.component for r in without_near_copies(docs).collect()) == ["b", "d", "e", "f"]
+
+
+def test_short_texts_that_share_a_subset(spark):
+    # All but the last word are equal, in more texts than one block or partition holds.
+    rows = [(i, " ".join(f"w{k}" for k in range(13)) + f" last{i}") for i in range(600)]
+    groups = similar_groups(spark.createDataFrame(rows, "doc_id long, text string").repartition(6)).collect()
+    assert {r.component_id for r in groups} == {0}
+
+
+@pytest.mark.parametrize("sets_in_task", [1, 5])
+def test_split_lists_lose_no_link(spark, monkeypatch, sets_in_task):
+    monkeypatch.setattr(ngram_join, "SETS_IN_TASK", sets_in_task)
+    rows = made_up_rows(3)
+    found = [tuple(r) for r in similar_groups(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()]
+    assert sorted(found) == sorted(brute_force(rows))
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert similar_groups(docs).collect() == []
+    assert without_near_copies(docs).collect() == []

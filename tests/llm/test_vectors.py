@@ -46,6 +46,21 @@ def test_search_finds_the_nearest(spark):
     assert hits >= 0.9 * 10 * len(found)
 
 
+def test_search_tells_very_close_vectors_apart(spark):
+    rng = np.random.default_rng(4)
+    vectors = np.concatenate([rng.normal(size=24) + rng.normal(size=(1500, 24)) * 0.001 for _ in range(4)]).astype(np.float32)
+    rows = list(enumerate(vectors.tolist()))  # more than one shard holds
+    found: dict[int, set] = {}
+    for r in nearest_neighbours(table(spark, rows)).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    exact, hits = vectors.astype(float), 0
+    for query, own in found.items():
+        distances = ((exact - exact[query]) ** 2).sum(axis=1)
+        distances[query] = np.inf
+        hits += len(own & set(np.argsort(distances)[:10].tolist()))
+    assert len(found) == 60 and hits >= 0.95 * 600
+
+
 def groups_by_brute_force(rows):
     ids, vectors = np.array([i for i, _ in rows]), np.array([v for _, v in rows], dtype=np.float64)
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
