@@ -15,6 +15,11 @@ Comparing all pairs of a list would be quadratic in a group of near copies.  So
 set is first compared with one hub of its lists; the links found merge most groups.
 Then a list only has to pair the sets that are still in different groups.  A pair left
 out is in one group already, so the groups are exact.
+
+Sets that share a passage or are near copies just below the threshold stay in different
+groups and meet in long lists.  A bitmap of each set, in which every shingle flips one bit,
+tells them apart inside the join: two bitmaps differ in no more bits than the sets differ in
+shingles, so a pair whose bitmaps differ in too many cannot be similar.
 """
 
 from __future__ import annotations
@@ -46,6 +51,8 @@ WANTED_BITS = 1 << 26
 BITMAP_BITS = 1 << 15
 # A list of more sets than this is dealt to several tasks.
 SETS_IN_TASK = 10_000
+# A set's bitmap has 64 bits in each of so many numbers.  It tells sets of up to about 2,200 shingles apart.
+FLIPPED = [f"flipped_{i}" for i in range(16)]
 # How often groups are merged through hubs before the remaining pairs are compared.
 HUB_ROUNDS = 2
 
@@ -64,26 +71,34 @@ def _buckets(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
 
+def flipped_bits(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap in which every shingle flips the bit that its hash names."""
+    size = 64 * len(FLIPPED)
+    return np.packbits(np.bincount((shingles % np.uint64(size)).astype(np.int64), minlength=size) & 1).view(np.int64)
+
+
 def _measure(width: int):
-    """Each text's set size and node; then, per partition, the counts of all its shingles by bucket."""
+    """Each text's set size, node and bitmap; then, per partition, the counts of all its shingles by bucket."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << BUCKET_BITS, dtype=np.int64)
         for batch in batches:
-            sizes, nodes = [], []
+            sizes, nodes, bits = [], [], []
             for _, group in blocks(texts_of(batch)):
                 sets = shingle_sets(group, width)
                 sizes += map(len, sets)
                 nodes += (node_of(s) if len(s) else None for s in sets)
+                bits += map(flipped_bits, sets)
                 counts += np.bincount(_buckets(np.concatenate(sets)), minlength=len(counts))
             none = [None] * len(sizes)
-            yield measured_rows(batch.column("doc_id"), batch.column("text_hash"), sizes, nodes, none, none)
+            flipped = np.array(bits, dtype=np.int64).reshape(-1, len(FLIPPED)).T
+            yield measured_rows(batch.column("doc_id"), batch.column("text_hash"), sizes, nodes, none, none, *flipped)
         none = [None] * SLICES
-        yield measured_rows(none, none, none, none, range(SLICES), [part.tobytes() for part in np.split(counts, SLICES)])
+        yield measured_rows(none, none, none, none, range(SLICES), [part.tobytes() for part in np.split(counts, SLICES)], *[none] * len(FLIPPED))
 
     def measured_rows(*columns) -> pa.RecordBatch:
-        types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
-        names = ["doc_id", "text_hash", "n_shingles", "node", "slice", "counts"]
+        types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary(), *[pa.int64()] * len(FLIPPED))
+        names = ["doc_id", "text_hash", "n_shingles", "node", "slice", "counts", *FLIPPED]
         return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
     return run
@@ -264,6 +279,12 @@ def _may_reach(percent: int, a: str, b: str) -> Column:
     return F.expr(f"least({a}.rest, {b}.rest) * {100 + percent} >= {percent} * ({a}.n + {b}.n)")
 
 
+def _may_be_near(percent: int, a: str, b: str) -> Column:
+    """Whether the bitmaps of two sets differ in no more bits than similar sets of these sizes may differ in shingles."""
+    differing = " + ".join(f"bit_count({a}.{name} ^ {b}.{name})" for name in FLIPPED)
+    return F.expr(f"({differing}) * {100 + percent} <= {100 - percent} * ({a}.n + {b}.n)")
+
+
 def _similar(pairs: DataFrame, corpus: _Corpus, percent: int) -> DataFrame:
     """Those of `pairs(a, b)` that reach the threshold, by their whole sets."""
     sets = corpus.sets_of(pairs)
@@ -303,11 +324,13 @@ def _linked_sets(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame,
     """Each row's (doc_id, text_hash, n_shingles, node), each node's smallest doc_id, and the (node, component) of linked nodes."""
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     hashed = texts.withColumn("text_hash", F.xxhash64("text"))
-    measured = stored(hashed.mapInArrow(_measure(width), "doc_id long, text_hash long, n_shingles long, node long, slice int, counts binary"), "shingle_sets")
+    columns = ["doc_id long", "text_hash long", "n_shingles long", "node long", "slice int", "counts binary", *(f"{name} long" for name in FLIPPED)]
+    measured = stored(hashed.mapInArrow(_measure(width), ", ".join(columns)), "shingle_sets")
     counts = _shingle_counts(measured)
     boundary = size_boundary(counts, percent)
-    measured = measured.where("slice is null").select("doc_id", "text_hash", "n_shingles", "node")
-    nodes = stored(measured.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "nodes")
+    measured = measured.where("slice is null").drop("slice", "counts")
+    nodes = stored(measured.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), *(F.min(name).alias(name) for name in FLIPPED)), "nodes")
+    measured = measured.drop(*FLIPPED)
 
     entries = texts.mapInArrow(_entries(counts, boundary, width, percent), "key long, node long, n int, rest int, smaller int, part int")
     lists = stored(_shared_lists(entries), "lists")
@@ -351,11 +374,13 @@ def _hub_links(lists: _Lists, corpus: _Corpus, percent: int) -> DataFrame:
 def _links_between_groups(lists: _Lists, corpus: _Corpus, percent: int) -> DataFrame:
     """All links between sets that are in different groups so far.
 
-    In each list the sets outside its largest group are paired with the whole list.
+    In each list the sets outside its largest group are paired with those of the whole list
+    that their bitmaps allow.
     """
-    others = lists.entries.where("component <> main")
-    met = others.alias("x").join(lists.entries.alias("y"), "key").where("x.component <> y.component and (y.component = x.main or x.node < y.node)")
-    pairs = met.where(_may_reach(percent, "x", "y")).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+    entries = stored(lists.entries.drop("hub").join(corpus.nodes.drop("doc_id"), "node"), "lists")
+    others = entries.where("component <> main")
+    met = others.alias("x").join(entries.alias("y"), "key").where("x.component <> y.component and (y.component = x.main or x.node < y.node)")
+    pairs = met.where(_may_reach(percent, "x", "y") & _may_be_near(percent, "x", "y")).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
     return stored(_similar(stored(pairs.distinct(), "pairs"), corpus, percent), "links")
 
 
