@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from taskweave.llm import ngram_join
@@ -92,6 +93,15 @@ def test_split_lists_lose_no_link(spark, monkeypatch, sets_in_task):
     assert sorted(found) == sorted(brute_force(rows))
 
 
+@pytest.mark.parametrize("size, changed", [(1, 1), (40, 3), (400, 60), (5000, 900)])
+def test_bitmaps_differ_in_no_more_bits_than_sets_in_shingles(size, changed):
+    hashes = np.random.default_rng(size).integers(0, 2**64, size + changed, dtype=np.uint64)
+    one, two = hashes[:size], hashes[changed:]
+    differing = sum(int(x).bit_count() for x in (ngram_join.flipped_bits(one) ^ ngram_join.flipped_bits(two)).view(np.uint64))
+    assert differing <= len(set(one.tolist()) ^ set(two.tolist()))
+    assert not ngram_join.flipped_bits(one[:0]).any()
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert similar_groups(docs).collect() == []
