@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 
 from taskweave.llm.backtrack_bpe import text_groups
 from taskweave.llm.byte_bpe import byte_characters
-from taskweave.llm.chunk_table import ChunkTable, list_column, space_chunks
+from taskweave.llm.chunk_table import CUT, ChunkTable, list_column, space_chunks
 from taskweave.llm.stored import stored
 
 SPACE = "▁"  # stands for a space in the pieces of B
@@ -68,6 +68,11 @@ def refined_ends(starts: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> np.
     return total + np.where(last >= 0, (ends - total)[last], 0)
 
 
+def word_chunks(text: str) -> list[str]:
+    """The chunks of a text for both tokenizers; B joins neighbouring spaces to one token, so these stay together."""
+    return CUT.split(text) if "  " in text else space_chunks(text)
+
+
 class Aligner:
     """The tokens of both tokenizers for texts, with the number of bytes that each covers."""
 
@@ -147,7 +152,7 @@ class Aligner:
 
     def encode(self, texts: list[str]) -> list[pa.ListArray]:
         """a, a_bytes, b and b_bytes of each text; all are empty for a text that is empty or not rendered truly."""
-        *columns, untrue = self.chunks.lookup([space_chunks(" " + t) if t else [] for t in texts])
+        *columns, untrue = self.chunks.lookup([word_chunks(" " + t) if t else [] for t in texts])
         bad = np.flatnonzero(np.diff(np.asarray(untrue.offsets)))
         if len(bad):
             rows = np.arange(len(texts))

@@ -111,6 +111,13 @@ def test_alignment(spark, small_dir):
         assert found == sorted(aligned_by_hand(rows), key=str)
 
 
+def test_neighbouring_spaces(spark):
+    texts = [" lead", " erthea", "one.  Two  three", "S  <  Ā", "a\n  b", "a \n b  c"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = token_alignment.score_links(stored(token_alignment.align_tokens(docs), "aligned")).collect()
+    assert sorted(map(tuple, found)) == aligned_by_hand(enumerate(texts))
+
+
 def test_spans_that_cut_characters():
     # a character of three bytes in three tokens: A gives each the whole character, B only the last
     sizes = backtrack_bpe.np.array([2, 1, 1, 1, 4])
