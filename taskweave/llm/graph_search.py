@@ -161,7 +161,8 @@ def search(index: DataFrame, queries: DataFrame, neighbours: int = 10) -> DataFr
     block = F.pmod(F.xxhash64("vec_id"), F.lit(max(1, -(-queries.count() // QUERY_BLOCK))))
     blocks = queries.groupBy(block.alias("block")).agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
     asked = blocks.select(F.col("queries.vec_id").alias("query_ids"), F.col("queries.vector").alias("query_vectors"), F.explode(F.sequence(F.lit(0), F.lit(last))).alias("shard"))
-    found = asked.join(index, "shard").mapInArrow(_search_shards(neighbours), "query_id long, vec_id long, score double")
+    # Every shard gets every query, far too much for a broadcast although `queries` is small.
+    found = asked.join(index.hint("merge"), "shard").mapInArrow(_search_shards(neighbours), "query_id long, vec_id long, score double")
     nearest = Window.partitionBy("query_id").orderBy("score", "vec_id")
     ranked = found.where("query_id <> vec_id").withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= neighbours)
     return ranked.select("query_id", "rank", "vec_id", "score")

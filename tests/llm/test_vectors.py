@@ -6,6 +6,7 @@ import numpy as np
 
 from taskweave.llm.graph_search import nearest_neighbours
 from taskweave.llm.vector_dedup import near_duplicates
+from tests.test_plans import plan_text
 
 SCHEMA = "vec_id long, embedding array<float>, label int, node long, score double"
 
@@ -104,3 +105,10 @@ def test_few_rows(spark):
     pair = table(spark, [(0, [1.0, 2.0]), (0, [1.0, 2.0]), (5, [1.0, 2.0])])
     assert [(r.query_id, r["rank"], r.vec_id, r.score) for r in nearest_neighbours(pair).collect()] == [(0, 1, 5, 0.0)]
     assert {(r.vec_id, r.n_links, r.component_id) for r in near_duplicates(pair).collect()} == {(0, 1, 0), (5, 1, 0)}
+
+
+def test_queries_are_not_broadcast_to_all_shards(spark):
+    values = np.random.default_rng(3).normal(size=(400, 4)).tolist()
+    found = nearest_neighbours(spark.createDataFrame(list(enumerate(values)), "vec_id long, embedding array<double>"))
+    assert found.count() == 40
+    assert "BroadcastHashJoin" not in plan_text(found)
