@@ -71,7 +71,8 @@ def _rewrite(spark: SparkSession, folder: str, name: str, column: str, change: C
     days = _days(before.where(~F.col("_before").eqNullSafe(F.col(column))), "run_date")
     if days:
         changed = written(change(stored.where(F.col("run_date").isin(days))), "erased")
-        changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(table_path(folder, name))
+        # Writing by day sorts all rows of a partition, so partitions get a bounded size and few days each.
+        changed.hint("rebalance", "run_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(table_path(folder, name))
 
 
 def erase_owners(warehouse: Warehouse, folder: str, owners: list[int]) -> None:

@@ -62,3 +62,14 @@ def test_no_stored_file_holds_an_erased_value(spark, tables_dir, duck, monkeypat
     assert sorted(spark_rows(stored.select(*key)), key=str) == sorted(spark_rows(original.select(*key)), key=str)
     kept = ~F.col("owner.id").isin(*ERASED_OWNERS)
     assert sorted(spark_rows(stored.where(kept).select(*original.columns)), key=str) == sorted(spark_rows(original.where(kept)), key=str)
+
+
+def test_rewritten_days_have_one_file_each(spark):
+    fields = {"run_date": "date_add(DATE'2024-01-01', CAST(id % 5 AS INT))", "body": """'{"owner": {"id": 2, "email": "a@example.com"}}'"""}  # made up
+    columns = [F.expr(fields.get(f.name, "null")).cast(f.dataType).alias(f.name) for f in schemas.API_RESPONSES]
+    folder = storage.new_run_folder(spark, "test_erasure")
+    spark.range(400).repartition(8).select(*columns).write.partitionBy("run_date").parquet(tables.table_path(folder, "api_responses"))
+    erasure._rewrite(spark, folder, "api_responses", "body", lambda rows: rows.withColumn("body", erasure.erased_body(F.col("body"), [2])))
+    stored = tables.read_table(spark, folder, "api_responses", schemas.API_RESPONSES)
+    assert stored.where("body LIKE '%erased%'").count() == 400
+    assert len(stored.inputFiles()) == 5
