@@ -54,19 +54,18 @@ def id_days(tasks: DataFrame, keep: list[str] | None = None) -> DataFrame:
     day (ties: any one), with its `keep` columns (default: all) and the
     run-day index columns attached.
 
-    The pick is an aggregation (`max_by`), so repeated copies of a task
-    collapse map-side before any shuffle, however many there are; only
-    `keep` and the ordering key (digests in place of free text) travel
-    through it.  The result is then hash-partitioned by id and sorted by
-    (id, run_date), which every per-task window downstream reuses.
+    The rows are shuffled by id first and picked by an aggregation (`max_by`) afterwards.
+    Its sort then holds one shuffle partition, whose size Spark keeps to, instead of a
+    whole input split, which well compressed files make very large.  Every per-task window
+    downstream reuses the partitioning by id and the order by (id, run_date).
     """
     ts = instant_of("updated_at")
     others = keep or [c for c in tasks.columns if c not in ("run_date", "id")]
     latest = (
-        tasks.groupBy("run_date", "id")
+        tasks.repartition("id")
+        .groupBy("id", "run_date")
         .agg(F.max_by(F.struct(*others), newest_first(ts, texts=not {"title", "description"}.isdisjoint(others))).alias("_r"))
         .select("run_date", "id", "_r.*")
-        .repartition("id")
         .sortWithinPartitions("id", "run_date")
     )
     return latest.join(F.broadcast(run_day_index(tasks)), "run_date")

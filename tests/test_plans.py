@@ -63,3 +63,11 @@ def test_history_keeps_python_out_and_text_out_of_the_pick(spark, tables_dir, fn
     assert not any(op in plan for op in PY_EVAL)
     pick = re.search(r"Functions \[1\]: \[partial_max_by\((.*)", plan).group(1)
     assert "title#" not in pick.split("md5")[0] and "description#" not in pick.split("md5")[0]
+
+
+@pytest.mark.parametrize("fn", [history.task_version_history], ids=lambda f: f.__name__)
+def test_rows_are_shuffled_before_the_pick_sorts_them(spark, tables_dir, fn):
+    plan = plan_text(fn(spark, tables_dir))
+    shuffle = re.search(r"^\((\d+)\) Exchange\n.*\nArguments: hashpartitioning\(id#\d+L, \d+\), REPARTITION_BY_COL", plan, re.M)
+    picks = re.findall(r"^\((\d+)\) SortAggregate\n.*\nKeys.*\nFunctions.*partial_max_by", plan, re.M)
+    assert picks and all(int(shuffle.group(1)) < int(pick) for pick in picks)
