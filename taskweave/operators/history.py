@@ -96,9 +96,9 @@ _RECORD_FIELDS = ["title", "description", "status", "due_date", "owner", "projec
 
 
 def _winner(tasks: DataFrame, order: Column) -> DataFrame:
-    """Per id, the row that maximises `order` (a struct), as one aggregation."""
+    """Per id, the row that maximises `order` (a struct), as one aggregation over rows shuffled by id."""
     row = F.struct("run_date", "id", *_RECORD_FIELDS)
-    return tasks.groupBy("id").agg(F.max_by(row, order).alias("_r")).select("_r.*")
+    return tasks.repartition("id").groupBy("id").agg(F.max_by(row, order).alias("_r")).select("_r.*")
 
 
 def task_current_state(tasks: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ def test_history_keeps_python_out_and_text_out_of_the_pick(spark, tables_dir, fn
     assert "title#" not in pick.split("md5")[0] and "description#" not in pick.split("md5")[0]
 
 
-@pytest.mark.parametrize("fn", [history.task_version_history], ids=lambda f: f.__name__)
+@pytest.mark.parametrize("fn", [history.task_current_state, history.task_version_history, history.incremental_task_upsert], ids=lambda f: f.__name__)
 def test_rows_are_shuffled_before_the_pick_sorts_them(spark, tables_dir, fn):
     plan = plan_text(fn(spark, tables_dir))
     shuffle = re.search(r"^\((\d+)\) Exchange\n.*\nArguments: hashpartitioning\(id#\d+L, \d+\), REPARTITION_BY_COL", plan, re.M)
