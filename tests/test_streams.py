@@ -80,3 +80,14 @@ def test_upsert_log_fold_keeps_the_newest_row_per_key_and_skips_old_batches(spar
     read = plan_text(log.current(spark))
     assert "batch_id#" in read and "> 2)" in read  # folders up to the base are pruned at the scan
     assert not log.compact(spark, min_batches=2)
+
+
+def test_a_micro_batch_is_limited_by_bytes(spark):
+    from taskweave.streaming.sinks import run_until_caught_up
+    from taskweave.streaming.sources import table_stream
+
+    folder, batches = storage.new_run_folder(spark, "test_batches"), []
+    spark.range(30).repartition(3).write.parquet(f"{folder}/numbers.parquet")
+    stream = table_stream(spark, folder, "numbers", "id long", max_bytes_per_trigger=1)
+    run_until_caught_up(stream, f"{folder}/checkpoint", lambda rows, _: batches.append(rows.count()), "append")
+    assert len(batches) == 3 and sum(batches) == 30
