@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from taskweave.llm import ngram_join
@@ -85,6 +86,16 @@ def test_short_texts_that_share_a_subset(spark):
     assert {r.component_id for r in groups} == {0}
 
 
+def test_entries_of_many_short_texts_are_handed_on_in_parts():
+    rng = random.Random(4)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(22)) for _ in range(400)]
+    counts = np.ones(1 << ngram_join.BUCKET_BITS, dtype=np.int64)
+    parts = list(ngram_join._entries(counts, 18, 5, 80)(iter([pa.record_batch([texts], names=["text"])])))
+    of_a_text = sum(p.num_rows for p in parts) // len(texts)
+    assert of_a_text > 1000 and len({n for p in parts for n in p.column("node").to_pylist()}) == len(texts)
+    assert max(p.num_rows for p in parts) < 250_000 + of_a_text + 1
+
+
 @pytest.mark.parametrize("sets_in_task", [1, 5])
 def test_split_lists_lose_no_link(spark, monkeypatch, sets_in_task):
     monkeypatch.setattr(ngram_join, "SETS_IN_TASK", sets_in_task)
