@@ -8,7 +8,7 @@ of its chunks, one after the other.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from itertools import chain, islice
 
 import numpy as np
@@ -18,6 +18,8 @@ import pyarrow as pa
 SPACE_IN_RUN = re.compile(r"\s (?:\s|\Z)")
 CUT = re.compile(r"(?<=\S)(?= )")
 MOST_CHUNKS = 400_000
+# Chunks may have so many characters on average; texts without spaces are one chunk each.
+CHARACTERS = 32
 
 
 def space_chunks(text: str) -> list[str]:
@@ -38,25 +40,31 @@ class _Places(dict):
 class ChunkTable:
     """List columns that `compute` gives for new chunks.
 
-    The table starts anew once it holds more than `limit` chunks, so its memory is bounded.
+    The table starts anew once it holds more than `limit` chunks, or as many characters as
+    `limit` usual chunks at most have, so its memory is bounded.
     """
 
     def __init__(self, compute: Callable[[list[str]], list[pa.ListArray]], limit: int = MOST_CHUNKS) -> None:
         self.compute, self.limit = compute, limit
-        self.places = _Places()
+        self.places, self.characters = _Places(), 0
         self.columns = compute([])
 
     def lookup(self, texts: list[list[str]]) -> list[pa.ListArray]:
         """The columns of texts given as chunks: per text the joined lists of its chunks."""
-        if len(self.places) > self.limit:
-            self.places, self.columns = _Places(), [c[:0] for c in self.columns]
-        known = len(self.places)
         limits = np.cumsum([0, *map(len, texts)])
-        rows = pa.array(np.fromiter(map(self.places.__getitem__, chain.from_iterable(texts)), np.int64, limits[-1]))
+        return [joined_lists(column, limits) for column in self.lists(chain.from_iterable(texts))]
+
+    def lists(self, chunks: Iterable[str]) -> list[pa.ListArray]:
+        """The columns of chunks, a list for each."""
+        if len(self.places) > self.limit or self.characters > CHARACTERS * self.limit:
+            self.places, self.characters, self.columns = _Places(), 0, [c[:0] for c in self.columns]
+        known = len(self.places)
+        rows = pa.array(np.fromiter(map(self.places.__getitem__, chunks), np.int64))
         if len(self.places) > known:
-            new = self.compute(list(islice(self.places, known, None)))
-            self.columns = [pa.concat_arrays(c) for c in zip(self.columns, new)]
-        return [joined_lists(column.take(rows), limits) for column in self.columns]
+            new = list(islice(self.places, known, None))
+            self.characters += sum(map(len, new))
+            self.columns = [pa.concat_arrays(c) for c in zip(self.columns, self.compute(new))]
+        return [column.take(rows) for column in self.columns]
 
 
 def joined_lists(lists: pa.ListArray, limits: np.ndarray) -> pa.ListArray:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taskweave.llm.chunk_encoder import encoder
+from taskweave.llm.stored import stored
 from taskweave.storage import new_run_folder
 
 END_ID = 1
@@ -69,7 +70,7 @@ def token_file_index(spark: SparkSession, path: str) -> DataFrame:
     list of files.  Rows that repeat a doc_id follow each other.
     """
     rows = read_token_files(spark, path).withColumn("file", F.input_file_name())
-    rows = rows.mapInArrow(_checksums, "doc_id long, file string, n_tokens long, ids_crc32 long")
+    rows = stored(rows.mapInArrow(_checksums, "doc_id long, file string, n_tokens long, ids_crc32 long"), "token_counts")
     files = rows.groupBy("file").agg(F.min("doc_id").alias("first"), F.sum("n_tokens").alias("total"))
     in_order = Window.orderBy(F.col("first").asc_nulls_first(), "file").rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("file", F.coalesce(F.sum("total").over(in_order), F.lit(0)).alias("offset"))

@@ -43,6 +43,36 @@ def test_ids_equal_the_reference_encoder(own, reference, text):
     assert np.frombuffer(next(own.encode([text])), "<u4").tolist() == reference.encode_ordinary(text)
 
 
+@pytest.fixture(scope="module")
+def word_tokenizer():
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+@pytest.fixture(scope="module")
+def word_encoder(word_tokenizer):
+    return ChunkEncoder(word_tokenizer)
+
+
+@settings(max_examples=400, deadline=None)
+@given(st.one_of(st.text(), st.text(alphabet="aB ,.!'\n\t\0\x01sé漢1İΣ\u0301\u0958"), st.sampled_from(["Stop, <|endoftext|>, now.", "İ, क़. É, x!?"])))
+def test_word_ids_equal_the_reference_encoder(word_encoder, word_tokenizer, text):
+    expected = word_tokenizer.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(next(word_encoder.encode([text])), "<u4").tolist() == expected
+
+
+def test_new_words_are_encoded_together(word_tokenizer):
+    class Counting:
+        texts = 0
+
+        def encode_batch_fast(self, texts, **options):
+            self.texts += len(texts)
+            return word_tokenizer.encode_batch_fast(texts, **options)
+
+    counting, text = Counting(), " ".join(f"word{i}," for i in range(3000))
+    assert np.frombuffer(next(ChunkEncoder(counting).encode([text])), "<u4").tolist() == word_tokenizer.encode(text).ids
+    assert counting.texts < 20
+
+
 def test_digests(spark, reference, tables_dir):
     rows = [(i, t, "x") for i, t in enumerate(TEXTS)] + [(None, "no id", None), (3, "repeated", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string").repartition(3)
